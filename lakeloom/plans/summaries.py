@@ -92,7 +92,7 @@ def customer_product_summary_history(orders: DataFrame) -> DataFrame:
                   .groupBy(*keys, "quantity").agg(F.min("extract_date").alias("extract_date"))
                   .groupBy(*keys, "extract_date").agg(F.sum("quantity").alias("_new_qty")))
     cond = (daily["customer_key"].eqNullSafe(first_seen["customer_key"])
-            & (daily["product_cd"] == first_seen["product_cd"])
+            & daily["product_cd"].eqNullSafe(first_seen["product_cd"])
             & (daily["extract_date"] == first_seen["extract_date"]))
     days = daily.join(first_seen, cond, "left").select(daily["*"], first_seen["_new_qty"])
     w = Window.partitionBy(*keys).orderBy("extract_date").rowsBetween(Window.unboundedPreceding, 0)
