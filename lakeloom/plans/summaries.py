@@ -36,7 +36,7 @@ def customer_product_summary(orders: DataFrame) -> DataFrame:
                     "customer_order_cnt", "customer_order_amt"))
 
 
-def _orders_by_code(orders: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+def orders_by_code(orders: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Order totals per raw product code (and extra keys), aggregated before any join."""
     return (orders.groupBy("product_cd", *extra_keys)
             .agg(F.sum("quantity").cast("long").alias("_qty"),
@@ -62,7 +62,11 @@ def product_summary(catalog: DataFrame, orders: DataFrame) -> DataFrame:
     multiply sums; a row without orders keeps NULL sums and a NULL period. Orders are summed
     per code before the join, which keeps the join as small as the catalogue.
     """
-    by_code = _orders_by_code(orders)
+    return product_summary_from_totals(catalog, orders_by_code(orders))
+
+
+def product_summary_from_totals(catalog: DataFrame, by_code: DataFrame) -> DataFrame:
+    """The product summary from the catalogue and order totals per raw code (``orders_by_code``)."""
     groups = _catalogue_groups(catalog)
     joined = groups.join(by_code, groups["_code"] == by_code["product_cd"], "left")
     summary = (joined.groupBy("_group_cd", "_group_name")
@@ -119,7 +123,7 @@ def product_summary_history(catalog: DataFrame, orders: DataFrame) -> DataFrame:
     effective = _first_load_on_or_after(groups.select("extract_date").distinct(), load_days)
     rows = (groups.join(effective, "extract_date")
             .select("_code", "_group_cd", "_group_name", "_name", F.col("_load").alias("_eff")))
-    daily = _orders_by_code(orders, ("extract_date",))
+    daily = orders_by_code(orders, ("extract_date",))
     contrib = (rows.join(daily, rows["_code"] == daily["product_cd"], "inner")
                .select("_group_cd", "_group_name",
                        F.greatest("_eff", "extract_date").alias("_day"),
