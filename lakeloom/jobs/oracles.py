@@ -279,6 +279,8 @@ REFERENCE_SQL: dict[str, str] = {
                                                select="SELECT * FROM profile"),
     "customer_profile_from_history": with_ctes(*PIPELINE, HISTORIES, marts("cust_history", "prod_history", False),
                                                select="SELECT * FROM profile"),
+    "retail_warehouse_run": with_ctes(*PIPELINE, marts("cust_summary", "prod_summary", False),
+                                      select="SELECT * FROM profile"),
     "publish_customer_profile": with_ctes(*PIPELINE, marts("cust_summary", "prod_summary", False),
                                           select="SELECT * FROM profile"),
     "duplicate_order_ids": "SELECT id, count(*) AS row_count FROM raw_orders WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1",

@@ -69,14 +69,17 @@ def with_descriptions(df: DataFrame, columns: dict[str, str] | None) -> DataFram
 
 def publish_table(df: DataFrame, path: str | None = None, *, name: str | None = None,
                   description: str | None = None,
-                  column_descriptions: dict[str, str] | None = None) -> DataFrame:
+                  column_descriptions: dict[str, str] | None = None,
+                  version: str | None = None) -> DataFrame:
     """Replace a lake table with ``df`` so that readers switch only after a complete write.
 
     ``path`` is the table's folder of versions. ``name`` (``catalog.database.table`` or
     ``database.table``) also registers the table in a catalog: on the session catalog as an
     external Parquet table whose location moves to the new version after it is committed, on
-    any other catalog through ``writeTo(...).createOrReplace()``. Returns the published table
-    read back.
+    any other catalog through ``writeTo(...).createOrReplace()``. ``version`` names the
+    version (e.g. after a run id): if that version is already committed, nothing is written, so
+    a run that is restarted after a stop resumes without rewriting finished tables. Returns the
+    published table read back.
     """
     spark = df.sparkSession
     df = with_descriptions(df, column_descriptions)
@@ -88,8 +91,15 @@ def publish_table(df: DataFrame, path: str | None = None, *, name: str | None =
         return spark.table(name)
     if path is None:
         raise ValueError("a path is needed to publish on the session catalog")
-    version = f"{path.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(version)
+    if version is not None:
+        target = f"{path.rstrip('/')}/{VERSION_PREFIX}{version}"
+        if path_exists(spark, f"{target}/_SUCCESS"):
+            return spark.read.parquet(target)
+        df.write.mode("overwrite").parquet(target)
+        version = target
+    else:
+        version = f"{path.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(version)
     if name:
         _point_catalog_table(spark, name, version, df, description)
         return spark.table(name)

@@ -9,7 +9,7 @@ import pytest
 from lakeloom.jobs.oracles import reference_sql
 from tests.conftest import duck, rows_of
 
-JOB_MODULES = ["staging", "keys", "discovery", "summaries", "marts", "quality", "history"]
+JOB_MODULES = ["staging", "keys", "discovery", "summaries", "marts", "quality", "history", "warehouse"]
 
 
 def job(name: str):
