@@ -148,7 +148,7 @@ def _latest_extract_rows(df: DataFrame, key: str, day: str = "extract_date") ->
     """
     latest = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(day).alias("_latest"))
     kept = df.join(latest, [key], "left")
-    return kept.where(F.col(key).isNull() | (F.col(day) == F.col("_latest"))).drop("_latest")
+    return kept.where(F.col(key).isNull() | (F.col(day) == F.col("_latest"))).select(*df.columns)
 
 
 def upsert_orders_by_extract(spark: SparkSession, root: str) -> DataFrame:
