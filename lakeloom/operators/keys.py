@@ -87,12 +87,11 @@ def issue_keys(store: KeyStore, sources: Sequence[tuple[KeySpec, DataFrame]], ru
     spark = store.spark
     with store.lock():
         keys = store.read()
-        if keys.where(F.col("customer_key") == UNKNOWN_KEY).limit(1).count() == 0:
-            store.append(unknown_member(spark, run_ts))
-            keys = store.read()
-        candidates = key_candidates(keys, sources)
-        current_max = keys.agg(F.max("customer_key")).first()[0]
-        new_keys = number_candidates(candidates, current_max, run_ts)
+        stats = keys.agg(F.max("customer_key").alias("m"),
+                         F.max((F.col("customer_key") == UNKNOWN_KEY).cast("int")).alias("u")).first()
+        new_keys = number_candidates(key_candidates(keys, sources), stats["m"], run_ts)
+        if not stats["u"]:
+            new_keys = new_keys.unionByName(unknown_member(spark, run_ts))
         store.append(new_keys)
     return store.read()
 

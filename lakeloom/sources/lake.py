@@ -77,9 +77,10 @@ def publish_table(df: DataFrame, path: str | None = None, *, name: str | None =
     ``database.table``) also registers the table in a catalog: on the session catalog as an
     external Parquet table whose location moves to the new version after it is committed, on
     any other catalog through ``writeTo(...).createOrReplace()``. ``version`` names the
-    version (e.g. after a run id): if that version is already committed, nothing is written, so
-    a run that is restarted after a stop resumes without rewriting finished tables. Returns the
-    published table read back.
+    version (e.g. after a run id): if an attempt at that version is already committed, nothing is
+    written, so a run restarted after a stop resumes without rewriting finished tables; an
+    interrupted attempt is left alone and a new attempt folder is written. Returns the published
+    table read back.
     """
     spark = df.sparkSession
     df = with_descriptions(df, column_descriptions)
@@ -92,14 +93,14 @@ def publish_table(df: DataFrame, path: str | None = None, *, name: str | None =
     if path is None:
         raise ValueError("a path is needed to publish on the session catalog")
     if version is not None:
-        target = f"{path.rstrip('/')}/{VERSION_PREFIX}{version}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            return spark.read.parquet(target)
-        df.write.mode("overwrite").parquet(target)
-        version = target
+        done = [v for v in committed_versions(spark, path)
+                if v.rsplit("/", 1)[-1].startswith(f"{VERSION_PREFIX}{version}.")]
+        if done:
+            return spark.read.parquet(done[0])
+        version = f"{path.rstrip('/')}/{VERSION_PREFIX}{version}.{uuid.uuid4().hex[:8]}"
     else:
         version = f"{path.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(version)
+    df.write.parquet(version)
     if name:
         _point_catalog_table(spark, name, version, df, description)
         return spark.table(name)

@@ -122,3 +122,12 @@ def test_payment_control_upsert_keeps_latest_extract_rows(spark, data_dir):
     expected = payments.join(latest, "id").where(F.col("extract_date") == F.col("d")).count()
     assert upserted.count() == expected
     assert upserted.select("source_system_payment_id").distinct().count() == latest.count()
+
+
+def test_named_version_is_written_once_and_resumes(spark):
+    path = scratch() + "/table"
+    first = publish_table(spark.range(3), path, version="run-1")
+    again = publish_table(spark.range(9), path, version="run-1")
+    assert first.count() == again.count() == 3
+    assert publish_table(spark.range(9), path, version="run-2").count() == 9
+    assert read_published(spark, path).count() == 9
