@@ -131,3 +131,15 @@ def test_named_version_is_written_once_and_resumes(spark):
     assert first.count() == again.count() == 3
     assert publish_table(spark.range(9), path, version="run-2").count() == 9
     assert read_published(spark, path).count() == 9
+
+
+def test_warehouse_rerun_gives_one_runs_result(spark, data_dir):
+    from lakeloom.jobs.warehouse import RetailWarehouse
+
+    root = f"{data_dir}/sf0.001"
+    warehouse = RetailWarehouse(spark, scratch() + "/warehouse")
+    first = sorted(map(tuple, warehouse.run(root).collect()), key=repr)
+    keys = sorted(map(tuple, warehouse.keys.read().collect()), key=repr)
+    again = sorted(map(tuple, RetailWarehouse(spark, warehouse.path).run(root).collect()), key=repr)
+    assert again == first
+    assert sorted(map(tuple, warehouse.keys.read().collect()), key=repr) == keys
