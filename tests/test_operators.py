@@ -31,6 +31,7 @@ def test_natural_key_keeps_positions_of_null_parts(spark):
 
 
 def test_mask_email(spark):
+    # Made-up addresses for the test.
     rows = [("alice@x.io",), ("abc@x.io",), ("al@x.io",), ("noat",), (None,), ("",), ("abcd@e@f",)]
     got = [r[0] for r in spark.createDataFrame(rows, "e string").select(C.mask_email("e")).collect()]
     assert got == ["ali***@x.io", "abc***@x.io", "al@x.io", "noat", None, "", "abc***@e@f"]
