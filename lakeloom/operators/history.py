@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.columns import END_OF_TIME, at
+from lakeloom.session import ensure_checkpoint_dir
+
+_RANGE = "_time_range"
 
 
 def valid_at(df: DataFrame, instant: str | Column, start: str = "valid_from",
@@ -41,13 +44,22 @@ def resolve_change_points(events: DataFrame, keys: Sequence[str], ts: str,
 
 
 def timeline(change_points: DataFrame, keys: Sequence[str], ts: str, payload: Sequence[str],
-             start: str = "valid_from", end: str = "valid_to") -> DataFrame:
+             start: str = "valid_from", end: str = "valid_to", split_keys: bool = False,
+             num_ranges: int | None = None) -> DataFrame:
     """Turn change points into non-overlapping periods, merging neighbours with equal payloads.
 
     Per key, in time order, a change point whose payload equals the previous one (NULLs equal)
     continues that period. Each period ends where the next begins; the last is open until
     ``9999-12-31 23:59:59.999999``.
+
+    By default each key's change points are ordered in one window partition, which suits keys
+    whose change points are bounded (e.g. one per landing day). With ``split_keys`` the points
+    are range-partitioned on (key, time) so that a key holding a large share of all points is
+    spread over many tasks; neighbours across range boundaries are stitched through a small
+    per-range summary.
     """
+    if split_keys:
+        return _timeline_by_ranges(change_points, keys, ts, payload, start, end, num_ranges)
     w = Window.partitionBy(*keys).orderBy(ts)
     same = F.lit(True)
     for p in payload:
@@ -59,6 +71,49 @@ def timeline(change_points: DataFrame, keys: Sequence[str], ts: str, payload: Se
                           F.coalesce(F.lead(F.col(ts)).over(w2), at(END_OF_TIME)).alias(end)))
 
 
+def _same_keys(left: DataFrame, right: DataFrame, cols: Sequence[str]):
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def _timeline_by_ranges(change_points: DataFrame, keys: Sequence[str], ts: str, payload: Sequence[str],
+                        start: str, end: str, num_ranges: int | None) -> DataFrame:
+    ensure_checkpoint_dir(change_points.sparkSession)
+    n = num_ranges or max(1, int(change_points.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    points = (change_points.select(*keys, ts, *payload).repartitionByRange(n, *keys, ts)
+              .withColumn(_RANGE, F.spark_partition_id()).checkpoint())
+    part = [_RANGE, *keys]
+    # Neighbours inside each range.
+    w = Window.partitionBy(*part).orderBy(ts)
+    local = points.select(*part, ts, *payload, F.row_number().over(w).alias("_i"),
+                          *[F.lag(p).over(w).alias(f"_prev_{p}") for p in payload])
+    # The previous range's last point of the same key: at most one row per key and range.
+    last = points.groupBy(*part).agg(F.max(F.struct(F.col(ts).alias("_t"), *[F.col(p) for p in payload]))
+                                     .alias("_last"))
+    by_range = Window.partitionBy(*keys).orderBy(_RANGE)
+    carry = last.select(*part, F.lag("_last").over(by_range).alias("_carry"))
+    joined = local.join(carry, _same_keys(local, carry, part), "left").select(local["*"], carry["_carry"])
+    same_first = F.col("_carry").isNotNull()
+    same_next = F.lit(True)
+    for p in payload:
+        same_first = same_first & F.col(f"_carry.{p}").eqNullSafe(F.col(p))
+        same_next = same_next & F.col(f"_prev_{p}").eqNullSafe(F.col(p))
+    continues = F.when(F.col("_i") == 1, same_first).otherwise(same_next)
+    starts = joined.where(~continues).select(*part, ts, *payload)
+    # The next start of the same key: inside the range, else the first start of a later range.
+    w2 = Window.partitionBy(*part).orderBy(ts)
+    local_next = starts.withColumn("_next", F.lead(ts).over(w2))
+    firsts = starts.groupBy(*part).agg(F.min(ts).alias("_first"))
+    after = firsts.select(*part, F.lead("_first").over(by_range).alias("_after"))
+    stitched = local_next.join(after, _same_keys(local_next, after, part), "left")
+    return stitched.select(*[local_next[k] for k in keys], *[local_next[p] for p in payload],
+                           local_next[ts].alias(start),
+                           F.coalesce(local_next["_next"], after["_after"], at(END_OF_TIME)).alias(end))
+
+
 def touched(df: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Rows of ``df`` whose key occurs (``left_semi``) or not (``left_anti``) in ``batch``.
 
@@ -75,7 +130,8 @@ def touched(df: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> D
 def merge_change_points(changes: DataFrame, batch: DataFrame, keys: Sequence[str], ts: str,
                         winner: Sequence[str | Column], payload: Sequence[str],
                         history: DataFrame | None = None,
-                        start: str = "valid_from", end: str = "valid_to") -> tuple[DataFrame, DataFrame]:
+                        start: str = "valid_from", end: str = "valid_to",
+                        split_keys: bool = False) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of change points into stored change points and history.
 
     Only keys present in the batch are rebuilt: their stored change points are combined with the
@@ -90,9 +146,9 @@ def merge_change_points(changes: DataFrame, batch: DataFrame, keys: Sequence[str
     new_points = _resolve_keeping(combined, keys, ts, winner, payload, cols)
     kept_points = touched(changes.select(*cols), batch, keys, "left_anti")
     new_changes = kept_points.unionByName(new_points)
-    rebuilt = timeline(new_points, keys, ts, payload, start, end)
+    rebuilt = timeline(new_points, keys, ts, payload, start, end, split_keys)
     if history is None:
-        return new_changes, timeline(new_changes, keys, ts, payload, start, end)
+        return new_changes, timeline(new_changes, keys, ts, payload, start, end, split_keys)
     kept_history = touched(history, batch, keys, "left_anti").select(*rebuilt.columns)
     return new_changes, kept_history.unionByName(rebuilt)
 

@@ -40,7 +40,9 @@ def status_timeline(events: DataFrame) -> DataFrame:
 
 
 def _status_history(points: DataFrame) -> DataFrame:
-    return timeline(points, STATUS_KEYS, "changed_at", STATUS_PAYLOAD).select(*STATUS_COLUMNS)
+    # Instants are free-form, so one customer may hold any share of all points: split keys.
+    return (timeline(points, STATUS_KEYS, "changed_at", STATUS_PAYLOAD, split_keys=True)
+            .select(*STATUS_COLUMNS))
 
 
 def merge_status_batch(changes: DataFrame, history: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,7 +53,7 @@ def merge_status_batch(changes: DataFrame, history: DataFrame, batch: DataFrame)
     """
     fresh = status_change_points(batch)
     return merge_change_points(changes, fresh, STATUS_KEYS, "changed_at", STATUS_WINNER,
-                               STATUS_PAYLOAD, history=history)
+                               STATUS_PAYLOAD, history=history, split_keys=True)
 
 
 def customer_image_history(staged: DataFrame) -> DataFrame:

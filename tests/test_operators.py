@@ -133,11 +133,19 @@ EVENT_SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("
                              T.StructField("batch", T.IntegerType()), T.StructField("s", T.StringType())])
 
 
-def _history(spark, events):
+def _history(spark, events, split=False):
     df = spark.createDataFrame(events, EVENT_SCHEMA)
     points = resolve_change_points(df, ["k"], "ts", ["batch"], ["batch", "s"])
-    rows = [(r.k, r.s, r.valid_from, r.valid_to) for r in timeline(points, ["k"], "ts", ["s"]).collect()]
-    return sorted(rows, key=lambda r: (r[0], r[2]))
+    out = timeline(points, ["k"], "ts", ["s"], split_keys=split, num_ranges=3 if split else None)
+    rows = [(r.k, r.s, r.valid_from, r.valid_to) for r in out.collect()]
+    return sorted(rows, key=lambda r: (r[0] is None, r[0] or "", r[2]))
+
+
+def test_split_timeline_equals_one_window_for_a_hot_key(spark):
+    states = ["A", "A", "B", None, None, "B", "C", "C", "A", "A", "B", "B", "A", None, "C", "C", "C", "A"]
+    events = [("hot", dt.datetime(2024, 1, 1) + dt.timedelta(hours=i), 1, s) for i, s in enumerate(states * 4)]
+    events += [("cold", t(2), 1, "A"), ("cold", t(4), 1, "A"), ("cold", t(6), 1, "B"), (None, t(3), 1, "Z")]
+    assert _history(spark, events, split=True) == _history(spark, events)
 
 
 def test_timeline_merges_equal_neighbours(spark):
