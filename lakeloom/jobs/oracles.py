@@ -28,6 +28,20 @@ issued_keys AS (
   WHERE NOT EXISTS (SELECT 1 FROM customer_keys k WHERE k.domain_cd = 'retail' AND k.customer_nk = c.nk)
 )"""
 
+MULTI_KEYS = f"""
+multi_keys AS (
+  SELECT customer_key, customer_nk, domain_cd, created_ts FROM customer_keys
+  UNION ALL
+  SELECT -1, 'UNKNOWN', '', {RUN} WHERE NOT EXISTS (SELECT 1 FROM customer_keys WHERE customer_key = -1)
+  UNION ALL
+  SELECT CAST((SELECT greatest(coalesce(max(customer_key), 0), 0) FROM customer_keys)
+              + row_number() OVER (ORDER BY role, nk) AS BIGINT), nk, dom, {RUN}
+  FROM (SELECT DISTINCT 0 AS role, 'retail' AS dom, coalesce(trim(email), '') AS nk FROM raw_customers
+        UNION
+        SELECT DISTINCT 1, 'families', coalesce(trim(last_name), '') FROM raw_customers) c
+  WHERE NOT EXISTS (SELECT 1 FROM customer_keys k WHERE k.domain_cd = c.dom AND k.customer_nk = c.nk)
+)"""
+
 DISC_CUSTOMER = f"""
 disc_customer AS (
   SELECT coalesce(k.customer_key, -1) AS customer_key, {RUN} AS customer_update_dttm,
@@ -222,6 +236,10 @@ ORDER_IMAGE = image_history("raw_orders", ["customer_id", "product_code", "order
                             ["order_status", "checkout_sum", "quantity", "customer_id", "product_code",
                              "delivery_address", "unit_price", "order_tstmp"], "order_image")
 
+IMAGE_UP_TO_CUTOFF = image_history("(SELECT * FROM raw_customers WHERE extract_date <= DATE '2023-12-31')",
+                                   ["first_name", "last_name", "email"], ["email", "last_name", "first_name"],
+                                   "image_to_cutoff")
+
 STAGED = "*, CAST(extract_date AS TIMESTAMP) AS last_update_ts"
 STATUS_CUTOFF = "DATE '2024-03-31'"
 IMAGE_CUTOFF = "DATE '2023-12-31'"
@@ -240,6 +258,16 @@ REFERENCE_SQL: dict[str, str] = {
                               "SELECT 1 FROM customer_keys k WHERE k.domain_cd = 'retail'"
                               " AND k.customer_nk = coalesce(trim(c.email), '')) GROUP BY 1"),
     "issue_customer_keys": with_ctes(ISSUED_KEYS, select="SELECT * FROM issued_keys"),
+    "issue_keys_multi_domain": with_ctes(MULTI_KEYS, select="SELECT * FROM multi_keys"),
+    "light_integrated_customers": with_ctes(MULTI_KEYS, CUSTOMER_IMAGE, select=(
+        "SELECT i.id, i.first_name, i.email, coalesce(r.customer_key, -1) AS customer_key,"
+        " coalesce(f.customer_key, -1) AS family_key FROM customer_image i"
+        " LEFT JOIN multi_keys r ON r.domain_cd = 'retail' AND r.customer_nk = coalesce(trim(i.email), '')"
+        " LEFT JOIN multi_keys f ON f.domain_cd = 'families' AND f.customer_nk = coalesce(trim(i.last_name), '')"
+        f" WHERE i.valid_from <= {RUN} AND {RUN} < i.valid_to")),
+    "customer_image_delta_by_valid_from": with_ctes(IMAGE_UP_TO_CUTOFF, select=(
+        f"SELECT {STAGED} FROM raw_customers WHERE CAST(extract_date AS TIMESTAMP) > coalesce("
+        "(SELECT max(valid_from) FROM image_to_cutoff), TIMESTAMP '0001-01-01 00:00:00')")),
     "discover_customers": with_ctes(ISSUED_KEYS, DISC_CUSTOMER, select="SELECT * FROM disc_customer"),
     "discover_orders": with_ctes(ISSUED_KEYS, DISC_CUSTOMER, DISC_ORDER,
                                  select="SELECT * EXCLUDE (extract_date) FROM disc_order"),
