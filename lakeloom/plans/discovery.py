@@ -16,11 +16,6 @@ RUN_TS = "2024-07-01 00:00:00"
 RETAIL = KeySpec(domain="retail", natural_key_cols="email", key_col="customer_key")
 FAMILIES = KeySpec(domain="families", natural_key_cols="last_name", key_col="family_key", mask=True)
 
-ORDER_COLUMNS = ["order_key", "order_update_dttm", "customer_key", "product_cd", "order_status",
-                 "checkout_sum", "delivery_address", "unit_price", "quantity", "order_dttm"]
-PAYMENT_COLUMNS = ["payment_key", "payment_update_dttm", "payment_amount", "customer_key",
-                   "order_key", "payment_dttm"]
-
 
 def keyed_customers(staged_customers: DataFrame, keys: DataFrame, run_ts: str = RUN_TS) -> DataFrame:
     """Every staged customer row with its retail key (-1 if none) and the load time first."""

@@ -20,8 +20,6 @@ from lakeloom.operators.numbering import global_rank, percent_rank_from
 
 AS_OF = "2024-07-01 00:00:00"
 LIST_LENGTH = 1000
-PROFILE_COLUMNS = ["customer_key", "last_order", "customer_since", "customer_value",
-                   "customer_favourite_products", "everyonelse_favourite_products"]
 
 
 def retail_keys(keys: DataFrame) -> DataFrame:

@@ -44,18 +44,14 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str,
 class StoredTable:
     """A versioned table that micro-batches replace whole, after a complete write."""
 
-    def __init__(self, spark: SparkSession, path: str, schema=None):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
 
     def read(self) -> DataFrame | None:
         if current_version(self.spark, self.path) is None:
             return None
         return read_published(self.spark, self.path)
 
-    def read_or_empty(self) -> DataFrame:
-        current = self.read()
-        return current if current is not None else self.spark.createDataFrame([], self.schema)
-
     def write(self, df: DataFrame) -> DataFrame:
         return publish_table(df, self.path)
 
