@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import importlib
+import os
 
 import pytest
 
 from lakeloom.jobs.oracles import reference_sql
 from tests.conftest import duck, rows_of
 
+# Set LAKELOOM_TEST_SCALES (comma-separated) to compare at other scales, e.g. "sf0.01".
+SCALES = os.environ.get("LAKELOOM_TEST_SCALES", "sf0.001,odd").split(",")
+
 JOB_MODULES = ["staging", "keys", "discovery", "summaries", "marts", "quality", "history", "warehouse"]
 
 
@@ -20,7 +24,7 @@ def job(name: str):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(reference_sql()))
 def test_matches_reference_sql(spark, data_dir, name, scale):
     root = f"{data_dir}/{scale}"
