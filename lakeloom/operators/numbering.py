@@ -34,10 +34,11 @@ def _ranged(df: DataFrame, order: Sequence[Column], num_ranges: int | None) -> D
 
 
 def _range_offsets(ranged: DataFrame, weight: Column) -> DataFrame:
-    """Per range, the total weight of all earlier ranges (a handful of rows)."""
+    """Per range, the total weight of all earlier ranges and of all ranges (a handful of rows)."""
     totals = ranged.groupBy(_BUCKET).agg(F.sum(weight).alias("_w"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(_BUCKET, F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_offset"))
+    return totals.select(_BUCKET, F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_offset"),
+                         F.sum("_w").over(Window.partitionBy()).cast("long").alias("_total"))
 
 
 def dense_sequence(df: DataFrame, order: Sequence[Column], out: str = "seq",
@@ -53,32 +54,33 @@ def dense_sequence(df: DataFrame, order: Sequence[Column], out: str = "seq",
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (ranged.join(F.broadcast(offsets), _BUCKET)
             .withColumn(out, (F.col("_offset") + F.row_number().over(local) - 1 + start_col).cast("long"))
-            .drop(_BUCKET, "_offset"))
+            .drop(_BUCKET, "_offset", "_total"))
 
 
 def global_rank(df: DataFrame, value: str, ascending: bool = True, out: str = "rank",
-                count_out: str | None = None, num_ranges: int | None = None) -> DataFrame:
+                count_out: str | None = None, num_ranges: int | None = None,
+                ties_out: str | None = None) -> DataFrame:
     """SQL ``rank()`` over the whole table by one column: ties share a rank, the next rank skips.
 
     Ascending order puts NULL first, descending order puts it last. Rows are first counted per
     distinct value (a partial aggregate, so a value held by a third of all rows is one row
     after the map side); only the distinct values are range-numbered, and the ranks are joined
-    back on the value. ``count_out`` adds the total row count ``n``.
+    back on the value. ``count_out`` adds the total row count ``n``, ``ties_out`` the number of
+    rows sharing the value. With both, the rank in the opposite order is
+    ``n + 2 - rank - ties``.
     """
     key = F.col(value).asc_nulls_first() if ascending else F.col(value).desc_nulls_last()
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
     ranged = _ranged(counts, [key], num_ranges)
     offsets = _range_offsets(ranged, F.col("_cnt"))
     local_before = Window.partitionBy(_BUCKET).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    extra = ([F.col("_total").alias(count_out)] if count_out else []) + (
+        [F.col("_cnt").alias(ties_out)] if ties_out else [])
     ranks = (ranged.join(F.broadcast(offsets), _BUCKET)
              .select(F.col(value).alias("_v"),
                      (F.col("_offset") + F.coalesce(F.sum("_cnt").over(local_before), F.lit(0)) + 1)
-                     .cast("int").alias(out)))
-    ranked = df.join(ranks, F.col(value).eqNullSafe(F.col("_v")), "inner").drop("_v")
-    if count_out:
-        total = counts.agg(F.sum("_cnt").cast("long").alias(count_out))
-        ranked = ranked.crossJoin(F.broadcast(total))
-    return ranked
+                     .cast("int").alias(out), *extra))
+    return df.join(ranks, F.col(value).eqNullSafe(F.col("_v")), "inner").drop("_v")
 
 
 def percent_rank_from(rank: str | Column, n: str | Column) -> Column:

@@ -147,7 +147,8 @@ def product_popularity(product_summary: DataFrame, as_of: str = AS_OF) -> DataFr
     """Current products ranked by total ordered quantity, both ways."""
     current = valid_at(product_summary, as_of).select("product_cd", "product_name",
                                                        "product_order_cnt", "product_order_amt")
-    asc = global_rank(current, "product_order_cnt", ascending=True, out="rank_asc")
-    both = global_rank(asc, "product_order_cnt", ascending=False, out="rank_desc")
-    return both.select("product_cd", "product_name", "product_order_cnt", "product_order_amt",
-                       "rank_asc", "rank_desc")
+    ranked = global_rank(current, "product_order_cnt", ascending=True, out="rank_asc",
+                         count_out="_n", ties_out="_ties")
+    rank_desc = (F.col("_n") + 2 - F.col("rank_asc") - F.col("_ties")).cast("int")
+    return ranked.select("product_cd", "product_name", "product_order_cnt", "product_order_amt",
+                         "rank_asc", rank_desc.alias("rank_desc"))

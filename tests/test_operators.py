@@ -79,7 +79,10 @@ def test_global_rank_matches_sql_rank_with_ties_and_nulls(spark):
     assert {r.i: (r.r2, len(values)) for r in plain.collect()} == got
     desc = global_rank(df, "v", ascending=False, out="r", num_ranges=2)
     plain_desc = df.withColumn("r2", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())))
-    assert {r.i: r.r for r in desc.collect()} == {r.i: r.r2 for r in plain_desc.collect()}
+    expected_desc = {r.i: r.r2 for r in plain_desc.collect()}
+    assert {r.i: r.r for r in desc.collect()} == expected_desc
+    both = global_rank(df, "v", out="r", count_out="n", ties_out="t", num_ranges=3).collect()
+    assert {r.i: r.n + 2 - r.r - r.t for r in both} == expected_desc
 
 
 def test_approximate_percent_rank_within_bound_and_monotone(spark):
