@@ -240,6 +240,21 @@ IMAGE_UP_TO_CUTOFF = image_history("(SELECT * FROM raw_customers WHERE extract_d
                                    ["first_name", "last_name", "email"], ["email", "last_name", "first_name"],
                                    "image_to_cutoff")
 
+# The order row a payment is matched with: latest extract, then the greatest status, checkout
+# sum and order time (NULL lowest), the same pick the jobs make among differing rows.
+LATEST_ORDER = """
+latest_order AS (
+  SELECT id, order_tstmp, checkout_sum, order_status FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY extract_date DESC, order_status DESC NULLS LAST,
+                                 checkout_sum DESC NULLS LAST, order_tstmp DESC NULLS LAST) AS rn
+    FROM raw_orders) WHERE rn = 1
+),
+control AS (
+  SELECT p.payment_tstmp AS payment_dttm, o.order_tstmp AS order_dttm, p.payment_amount,
+         o.checkout_sum AS order_checkout_sum, o.order_status, p.id AS source_system_payment_id, p.extract_date
+  FROM raw_payments p LEFT JOIN latest_order o ON o.id = p.order_id
+)"""
+
 STAGED = "*, CAST(extract_date AS TIMESTAMP) AS last_update_ts"
 STATUS_CUTOFF = "DATE '2024-03-31'"
 IMAGE_CUTOFF = "DATE '2023-12-31'"
@@ -377,12 +392,34 @@ REFERENCE_SQL: dict[str, str] = {
     "customer_image_delta_by_landing": (
         f"SELECT {STAGED} FROM raw_customers WHERE extract_date > coalesce("
         f"(SELECT max(extract_date) FROM raw_customers WHERE extract_date <= {IMAGE_CUTOFF}), DATE '0001-01-01')"),
+    "payment_control": with_ctes(LATEST_ORDER, select="SELECT * EXCLUDE (extract_date) FROM control"),
+    "upsert_payment_control": with_ctes(LATEST_ORDER, select=(
+        "SELECT * EXCLUDE (extract_date, latest) FROM (SELECT *, max(extract_date) OVER"
+        " (PARTITION BY source_system_payment_id) AS latest FROM control) WHERE extract_date = latest")),
+    "order_payment_balance": with_ctes(LATEST_ORDER, select=(
+        "SELECT o.id AS order_id, o.checkout_sum, o.order_status, CAST(coalesce(p.payment_count, 0) AS BIGINT)"
+        " AS payment_count, CAST(coalesce(p.paid, 0) AS DECIMAL(28,2)) AS paid_amount,"
+        " CAST(CAST(coalesce(p.paid, 0) AS DECIMAL(28,2)) - o.checkout_sum AS DECIMAL(29,2)) AS balance"
+        " FROM latest_order o LEFT JOIN (SELECT order_id, count(DISTINCT id) AS payment_count,"
+        " sum(payment_amount) AS paid FROM (SELECT DISTINCT * FROM raw_payments) WHERE order_id IS NOT NULL"
+        " GROUP BY order_id) p ON p.order_id = o.id")),
     "upsert_orders_by_extract": with_ctes(ISSUED_KEYS, DISC_CUSTOMER, DISC_ORDER, select=(
         "SELECT * EXCLUDE (extract_date, latest) FROM (SELECT *, max(extract_date) OVER (PARTITION BY order_key)"
         " AS latest FROM disc_order) WHERE extract_date = latest")),
 }
 
 
+# Streams end in the same table as their batch counterparts once every file is processed.
+# (Which new key a natural key gets from the key stream depends on arrival, so it has none.)
+STREAM_SQL: dict[str, str] = {
+    "customer_status_stream": REFERENCE_SQL["customer_status_timeline"],
+    "orders_stream_upsert": REFERENCE_SQL["upsert_orders_by_extract"],
+    "payment_control_stream": REFERENCE_SQL["upsert_payment_control"],
+    "customer_product_summary_stream": REFERENCE_SQL["customer_product_summary"],
+    "customer_profile_stream": REFERENCE_SQL["customer_profile"],
+}
+
+
 def reference_sql() -> dict[str, str]:
-    """Reference SQL by query name."""
-    return dict(REFERENCE_SQL)
+    """Reference SQL by query name, batch jobs and streams."""
+    return {**REFERENCE_SQL, **STREAM_SQL}

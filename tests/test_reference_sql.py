@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from lakeloom.jobs.oracles import reference_sql
+from lakeloom.jobs.oracles import REFERENCE_SQL
 from tests.conftest import duck, rows_of
 
 # Set LAKELOOM_TEST_SCALES (comma-separated) to compare at other scales, e.g. "sf0.01".
@@ -25,12 +25,12 @@ def job(name: str):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", sorted(reference_sql()))
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_matches_reference_sql(spark, data_dir, name, scale):
     root = f"{data_dir}/{scale}"
     got = job(name)(spark, root)
     con = duck(root)
-    expected = con.execute(reference_sql()[name])
+    expected = con.execute(REFERENCE_SQL[name])
     expected_cols = [d[0] for d in expected.description]
     assert got.columns == expected_cols
     assert rows_of(got.collect()) == rows_of(expected.fetchall())
