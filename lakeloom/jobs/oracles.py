@@ -255,6 +255,39 @@ control AS (
   FROM raw_payments p LEFT JOIN latest_order o ON o.id = p.order_id
 )"""
 
+FEEDS = [("orders", "raw_orders"), ("payments", "raw_payments"), ("customers", "raw_customers"),
+         ("product_catalog", "raw_product_catalog")]
+LANDING_INVENTORY = " UNION ALL ".join(
+    f"SELECT '{name}' AS feed, location,"
+    r" TRY_CAST(regexp_extract(location, 'extract_date=(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS extract_date,"
+    f" count(*) AS row_count FROM {table} GROUP BY location" for name, table in FEEDS)
+
+
+def _failures(name: str, query: str) -> str:
+    return f"SELECT '{name}' AS test_name, CAST((SELECT count(*) FROM ({query})) AS BIGINT) AS failures"
+
+
+def _unique(table: str, col: str) -> str:
+    return f"SELECT {col} FROM {table} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
+
+
+DATA_TESTS = " UNION ALL ".join([
+    _failures("customers.id.unique", _unique("raw_customers", "id")),
+    _failures("customers.id.not_null", "SELECT 1 FROM raw_customers WHERE id IS NULL"),
+    _failures("orders.id.unique", _unique("raw_orders", "id")),
+    _failures("orders.id.not_null", "SELECT 1 FROM raw_orders WHERE id IS NULL"),
+    _failures("orders.order_status.accepted_values",
+              "SELECT DISTINCT order_status FROM raw_orders WHERE order_status IS NOT NULL AND order_status"
+              " NOT IN ('placed', 'shipped', 'completed', 'return_pending', 'returned')"),
+    _failures("payments.id.unique", _unique("raw_payments", "id")),
+    _failures("payments.id.not_null", "SELECT 1 FROM raw_payments WHERE id IS NULL"),
+    _failures("payments.payment_method.accepted_values",
+              "SELECT DISTINCT payment_method FROM raw_payments WHERE payment_method IS NOT NULL AND payment_method"
+              " NOT IN ('credit_card', 'coupon', 'bank_transfer', 'gift_card')"),
+    _failures("customer_profile.customer_key.unique", _unique("profile", "customer_key")),
+    _failures("customer_profile.customer_key.not_null", "SELECT 1 FROM profile WHERE customer_key IS NULL"),
+])
+
 STAGED = "*, CAST(extract_date AS TIMESTAMP) AS last_update_ts"
 STATUS_CUTOFF = "DATE '2024-03-31'"
 IMAGE_CUTOFF = "DATE '2023-12-31'"
@@ -392,6 +425,9 @@ REFERENCE_SQL: dict[str, str] = {
     "customer_image_delta_by_landing": (
         f"SELECT {STAGED} FROM raw_customers WHERE extract_date > coalesce("
         f"(SELECT max(extract_date) FROM raw_customers WHERE extract_date <= {IMAGE_CUTOFF}), DATE '0001-01-01')"),
+    "register_landing_feeds": LANDING_INVENTORY,
+    "retail_data_tests": with_ctes(*PIPELINE, marts("cust_summary", "prod_summary", False), select=(
+        f"SELECT test_name, failures, failures = 0 AS passed FROM ({DATA_TESTS})")),
     "payment_control": with_ctes(LATEST_ORDER, select="SELECT * EXCLUDE (extract_date) FROM control"),
     "upsert_payment_control": with_ctes(LATEST_ORDER, select=(
         "SELECT * EXCLUDE (extract_date, latest) FROM (SELECT *, max(extract_date) OVER"
