@@ -31,10 +31,8 @@ def earlier_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def key_store(spark: SparkSession, root: str) -> KeyStore:
-    """A fresh writable key table seeded from the earlier loads' keys."""
-    store = KeyStore(spark, scratch_path(spark, "customer_keys"))
-    store.seed(earlier_keys(spark, root))
-    return store
+    """A fresh writable key table on top of the earlier loads' keys (read in place)."""
+    return KeyStore(spark, scratch_path(spark, "customer_keys"), base=table_path(root, "customer_keys"))
 
 
 def issued_keys(spark: SparkSession, root: str, specs: tuple[KeySpec, ...] = (RETAIL,),

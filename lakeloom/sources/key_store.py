@@ -16,19 +16,26 @@ from lakeloom.sources.landing import KEY_TABLE_SCHEMA, read_key_table
 
 
 class KeyStore:
-    """Append-only key table at ``path``."""
+    """Append-only key table at ``path``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``base`` names read-only keys that earlier loads left elsewhere; they are part of the table
+    without being copied, and new keys are appended under ``path`` only.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, base: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.base = base
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        if not self.exists():
+        parts = ([read_key_table(self.spark, self.base)] if self.base else []) + (
+            [read_key_table(self.spark, self.path)] if self.exists() else [])
+        if not parts:
             return self.spark.createDataFrame([], KEY_TABLE_SCHEMA)
-        return read_key_table(self.spark, self.path)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def seed(self, keys: DataFrame) -> None:
         """Start the table from keys that earlier loads left behind (once)."""
