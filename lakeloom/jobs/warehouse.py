@@ -35,7 +35,7 @@ class RetailWarehouse:
         spark, run_ts = self.spark, self.run_ts
         customers_raw = landed(spark, root, "raw_customers")
         self.keys.seed(earlier_keys(spark, root))
-        keys = issue_keys(self.keys, [(discovery.RETAIL, customers_raw)], run_ts)
+        keys = issue_keys(self.keys, [(discovery.RETAIL, customers_raw)], run_ts, owner=self.run_id)
 
         customers = self.publish("disc_customer",
                                  discovery.keyed_customers(staged(spark, root, "raw_customers"), keys, run_ts))

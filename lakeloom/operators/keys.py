@@ -77,15 +77,17 @@ def number_candidates(candidates: DataFrame, current_max: int, run_ts: str) -> D
     return numbered.select("customer_key", "customer_nk", "domain_cd", at(run_ts).alias("created_ts"))
 
 
-def issue_keys(store: KeyStore, sources: Sequence[tuple[KeySpec, DataFrame]], run_ts: str) -> DataFrame:
+def issue_keys(store: KeyStore, sources: Sequence[tuple[KeySpec, DataFrame]], run_ts: str,
+               owner: str | None = None) -> DataFrame:
     """Issue keys for new natural keys of every role and append them to the key table.
 
     The unknown member is added once. New keys are written before this returns, so any lookup
     afterwards sees them; a rerun with the same input finds no candidates and adds nothing.
-    Returns the whole key table after the load.
+    ``owner`` identifies the writer, so a writer restarted after a stop can take over its own
+    lock. Returns the whole key table after the load.
     """
     spark = store.spark
-    with store.lock():
+    with store.lock(owner):
         keys = store.read()
         stats = keys.agg(F.max("customer_key").alias("m"),
                          F.max((F.col("customer_key") == UNKNOWN_KEY).cast("int")).alias("u")).first()

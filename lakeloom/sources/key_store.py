@@ -2,12 +2,13 @@
 
 New keys are appended in one Spark job and so are stored before any lookup reads them. Only one
 writer may issue keys into a table at a time; ``KeyStore.lock`` takes an exclusive marker file
-that a second writer cannot create.
+that a second writer cannot create, naming its owner so that the same writer can resume.
 """
 
 from __future__ import annotations
 
 import contextlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,12 +47,36 @@ class KeyStore:
         append_rows(rows.select(*KEY_TABLE_SCHEMA.fieldNames()), self.path)
 
     @contextlib.contextmanager
-    def lock(self):
-        """Exclusive writer lock: fails if another writer holds the table."""
+    def lock(self, owner: str | None = None):
+        """Exclusive writer lock: fails if another writer holds the table.
+
+        The lock file records its ``owner``. A writer restarted after a stop may pass the same
+        owner (e.g. its run id) to take over the lock it left behind; anyone else is refused.
+        """
+        owner = owner or uuid.uuid4().hex
         fs, hpath = _fs(self.spark, f"{self.path}.lock")
-        if not fs.createNewFile(hpath):
+        if not self._create(fs, hpath, owner) and self._holder(fs, hpath) != owner:
             raise RuntimeError(f"key table {self.path} is locked by another writer")
         try:
             yield self
         finally:
             fs.delete(hpath, False)
+
+    @staticmethod
+    def _create(fs, hpath, owner: str) -> bool:
+        if fs.exists(hpath):
+            return False
+        try:
+            out = fs.create(hpath, False)
+        except Exception:
+            return False
+        out.write(bytearray(owner.encode("utf-8")))
+        out.close()
+        return True
+
+    def _holder(self, fs, hpath) -> str:
+        stream = fs.open(hpath)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()

@@ -58,6 +58,17 @@ def test_key_table_has_one_writer(spark):
                 pass
 
 
+def test_writer_restarted_after_a_stop_takes_over_its_own_lock(spark):
+    store = KeyStore(spark, scratch() + "/keys")
+    with open(store.path + ".lock", "w") as left_behind:
+        left_behind.write("run-1")
+    with pytest.raises(RuntimeError):
+        with store.lock("run-2"):
+            pass
+    with store.lock("run-1"):
+        pass
+
+
 def test_failed_publish_keeps_previous_version(spark):
     path = scratch() + "/table"
     publish_table(spark.range(3), path)
