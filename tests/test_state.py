@@ -206,3 +206,22 @@ def test_stream_failing_midway_resumes_without_losing_or_repeating(spark, data_d
     expected = events.join(latest, "id").where(F.col("extract_date") == F.col("d")).drop("d")
     assert sorted(map(tuple, table.read().select(*events.columns).collect()), key=repr) == \
         sorted(map(tuple, expected.select(*events.columns).collect()), key=repr)
+
+
+def test_register_feed_as_catalog_table_over_file_and_day_folders(spark, data_dir):
+    from lakeloom.sources.landing import register_feed
+
+    root = f"{data_dir}/sf0.001"
+    database = "lakeloom_test_landing"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{scratch()}/db'")
+    rows = landed(spark, root, "raw_customers")
+    as_file = register_feed(spark, "customers_file", f"{root}/raw_customers.parquet", "raw_customers", database)
+    assert sorted(map(tuple, as_file.select(*rows.columns).collect()), key=repr) == \
+        sorted(map(tuple, rows.collect()), key=repr)
+    folders = scratch() + "/customers"
+    rows.write.partitionBy("extract_date").parquet(folders)
+    as_folders = register_feed(spark, "customers_days", folders, "raw_customers", database)
+    assert as_folders.count() == rows.count()
+    assert as_folders.select("extract_date").distinct().count() == rows.select("extract_date").distinct().count()
+    again = register_feed(spark, "customers_days", folders, "raw_customers", database)
+    assert again.count() == rows.count()
