@@ -40,8 +40,8 @@ def status_timeline(events: DataFrame) -> DataFrame:
 
 
 def _status_history(points: DataFrame) -> DataFrame:
-    # Instants are free-form, so one customer may hold any share of all points: split keys.
-    return (timeline(points, STATUS_KEYS, "changed_at", STATUS_PAYLOAD, split_keys=True)
+    # Instants are free-form, so one customer may hold any share of all points: split such keys.
+    return (timeline(points, STATUS_KEYS, "changed_at", STATUS_PAYLOAD, split_keys="auto")
             .select(*STATUS_COLUMNS))
 
 
@@ -53,7 +53,7 @@ def merge_status_batch(changes: DataFrame, history: DataFrame, batch: DataFrame)
     """
     fresh = status_change_points(batch)
     return merge_change_points(changes, fresh, STATUS_KEYS, "changed_at", STATUS_WINNER,
-                               STATUS_PAYLOAD, history=history, split_keys=True)
+                               STATUS_PAYLOAD, history=history, split_keys="auto")
 
 
 def customer_image_history(staged: DataFrame) -> DataFrame:

@@ -151,6 +151,23 @@ def test_split_timeline_equals_one_window_for_a_hot_key(spark):
     assert _history(spark, events, split=True) == _history(spark, events)
 
 
+def test_auto_split_uses_ranges_only_for_keys_above_the_limit(spark, monkeypatch):
+    from lakeloom.operators import history
+
+    events = [("hot", dt.datetime(2024, 1, 1) + dt.timedelta(hours=i), 1, "AB"[i % 3 == 0]) for i in range(40)]
+    df = spark.createDataFrame(events, EVENT_SCHEMA)
+    points = resolve_change_points(df, ["k"], "ts", ["batch"], ["batch", "s"])
+    assert history.largest_key_rows(points, ["k"]) == 40
+    used = []
+    real = history._timeline_by_ranges
+    monkeypatch.setattr(history, "_timeline_by_ranges", lambda *a: used.append(1) or real(*a))
+    plain = sorted(map(tuple, timeline(points, ["k"], "ts", ["s"], split_keys="auto").collect()))
+    assert used == []
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 10)
+    split = sorted(map(tuple, timeline(points, ["k"], "ts", ["s"], split_keys="auto").collect()))
+    assert used == [1] and split == plain
+
+
 def test_timeline_merges_equal_neighbours(spark):
     got = _history(spark, [("x", t(1), 1, "A"), ("x", t(3), 1, "A"), ("x", t(5), 1, "B")])
     assert got == [("x", "A", t(1), t(5)), ("x", "B", t(5), END)]
