@@ -122,6 +122,11 @@ def order_source_image_history(spark: SparkSession, root: str) -> DataFrame:
     return plan.order_image_history(staged(spark, root, "raw_orders"))
 
 
+def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed change of an order's status, with the days spent in the previous one."""
+    return plan.status_transitions(order_source_image_history(spark, root))
+
+
 def order_status_as_of(spark: SparkSession, root: str, t: str = STATUS_INSTANT) -> DataFrame:
     """Each order's landed state in force at instant ``t``."""
     return valid_at(order_source_image_history(spark, root), t)

@@ -419,6 +419,12 @@ REFERENCE_SQL: dict[str, str] = {
     "accumulate_staged_orders": f"SELECT {STAGED} FROM raw_orders",
     "customer_source_image_history": with_ctes(CUSTOMER_IMAGE, select="SELECT * FROM customer_image"),
     "order_source_image_history": with_ctes(ORDER_IMAGE, select="SELECT * FROM order_image"),
+    "order_status_transitions": with_ctes(ORDER_IMAGE, select=(
+        "SELECT id AS order_id, from_status, order_status AS to_status, valid_from AS changed_at,"
+        " CAST(date_diff('day', CAST(since AS DATE), CAST(valid_from AS DATE)) AS INT) AS days_in_previous"
+        " FROM (SELECT *, lag(order_status) OVER w AS from_status, lag(valid_from) OVER w AS since,"
+        " row_number() OVER w AS n FROM order_image WINDOW w AS (PARTITION BY id ORDER BY valid_from))"
+        " WHERE n > 1 AND from_status IS DISTINCT FROM order_status")),
     "order_status_as_of": with_ctes(ORDER_IMAGE, select=(
         "SELECT * FROM order_image WHERE valid_from <= TIMESTAMP '2024-01-01 00:00:00'"
         " AND TIMESTAMP '2024-01-01 00:00:00' < valid_to")),

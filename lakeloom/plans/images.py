@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.operators.history import merge_change_points, resolve_change_points, timeline
@@ -115,3 +115,21 @@ class StatusHistoryStore:
             changes, history = merge_status_batch(self.changes(), self.history(), batch)
         changes = publish_table(changes, self.changes_path)
         publish_table(history, self.history_path)
+
+
+def status_transitions(order_history: DataFrame) -> DataFrame:
+    """Each change of an order's landed status, with the days spent in the previous status.
+
+    Versions of one order are at most one per landing day, so the window per order stays small.
+    The first version of an order has no previous status and is not a transition.
+    """
+    w = Window.partitionBy("id").orderBy("valid_from")
+    versions = order_history.select(
+        "id", "order_status", "valid_from",
+        F.lag("order_status").over(w).alias("from_status"),
+        F.lag("valid_from").over(w).alias("_since"),
+        F.row_number().over(w).alias("_n"))
+    changed = versions.where((F.col("_n") > 1) & ~F.col("from_status").eqNullSafe(F.col("order_status")))
+    return changed.select(F.col("id").alias("order_id"), "from_status",
+                          F.col("order_status").alias("to_status"), F.col("valid_from").alias("changed_at"),
+                          F.datediff(F.to_date("valid_from"), F.to_date("_since")).alias("days_in_previous"))
