@@ -432,6 +432,13 @@ REFERENCE_SQL: dict[str, str] = {
         f"SELECT {STAGED} FROM raw_customers WHERE extract_date > coalesce("
         f"(SELECT max(extract_date) FROM raw_customers WHERE extract_date <= {IMAGE_CUTOFF}), DATE '0001-01-01')"),
     "register_landing_feeds": LANDING_INVENTORY,
+    "late_landing_report": " UNION ALL ".join(
+        f"SELECT '{feed}' AS feed, extract_date, count(*) AS rows,"
+        f" count(*) FILTER (WHERE date_diff('day', CAST({col} AS DATE), extract_date) > 1) AS late_rows,"
+        f" CAST(max(date_diff('day', CAST({col} AS DATE), extract_date)) AS INT) AS max_days_late"
+        f" FROM {table} GROUP BY extract_date"
+        for feed, table, col in [("orders", "raw_orders", "order_tstmp"), ("payments", "raw_payments", "payment_tstmp"),
+                                 ("customer_status", "customer_status_changes", "changed_at")]),
     "retail_data_tests": with_ctes(*PIPELINE, marts("cust_summary", "prod_summary", False), select=(
         f"SELECT test_name, failures, failures = 0 AS passed FROM ({DATA_TESTS})")),
     "payment_control": with_ctes(LATEST_ORDER, select="SELECT * EXCLUDE (extract_date) FROM control"),

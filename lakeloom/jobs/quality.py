@@ -96,3 +96,12 @@ def retail_data_tests(spark: SparkSession, root: str) -> DataFrame:
 
     return plan.data_test_results(landed(spark, root, "raw_customers"), landed(spark, root, "raw_orders"),
                                   landed(spark, root, "raw_payments"), customer_profile(spark, root))
+
+
+def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and landing day, how many rows landed more than a day after their event."""
+    return plan.late_landings({
+        "orders": (landed(spark, root, "raw_orders"), "order_tstmp"),
+        "payments": (landed(spark, root, "raw_payments"), "payment_tstmp"),
+        "customer_status": (landed(spark, root, "customer_status_changes"), "changed_at"),
+    })

@@ -125,3 +125,20 @@ def data_test_results(customers: DataFrame, orders: DataFrame, payments: DataFra
         row = failing.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("test_name"), "failures")
         out = row if out is None else out.unionByName(row)
     return out.select("test_name", F.col("failures").cast("long"), (F.col("failures") == 0).alias("passed"))
+
+
+def late_landings(feeds: dict[str, tuple[DataFrame, str]], allowed_days: int = 1) -> DataFrame:
+    """Per feed and landing day: rows, rows landed more than ``allowed_days`` after their event,
+    and the largest delay in days. ``feeds`` maps a feed name to (rows, event-time column).
+    Rows without an event time are counted but never late."""
+    out = None
+    for name, (df, event_col) in feeds.items():
+        delay = F.datediff(F.col("extract_date"), F.to_date(event_col))
+        report = (df.groupBy("extract_date")
+                  .agg(F.count(F.lit(1)).alias("rows"),
+                       F.count(F.when(delay > allowed_days, True)).alias("late_rows"),
+                       F.max(delay).alias("max_days_late"))
+                  .select(F.lit(name).alias("feed"), "extract_date", "rows", "late_rows",
+                          F.col("max_days_late").cast("int").alias("max_days_late")))
+        out = report if out is None else out.unionByName(report)
+    return out
