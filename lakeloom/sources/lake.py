@@ -146,13 +146,8 @@ def delete_insert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataF
     Copies inside the batch survive, and a NULL key never matches, as in ``DELETE ... WHERE key
     IN (...)``. Publish the result as a new version; never overwrite the table it reads.
     """
-    batch_keys = batch.select(*keys).where(
-        F.lit(True) if not keys else _all_not_null(keys)).distinct()
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    batch_keys = batch.select(*keys).where(present).distinct()
     return target.join(batch_keys, keys, "left_anti").unionByName(batch)
-
-
-def _all_not_null(keys: list[str]):
-    cond = F.col(keys[0]).isNotNull()
-    for k in keys[1:]:
-        cond = cond & F.col(k).isNotNull()
-    return cond
