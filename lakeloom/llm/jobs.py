@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.llm.decontamination import find_contamination
 from lakeloom.llm.exact_dedup import exact_duplicates, without_white_space
+from lakeloom.llm.near_dedup import near_duplicates
 from lakeloom.llm.packing import pack
 from lakeloom.llm.sharding import assign_shards
 
@@ -41,3 +43,18 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     return pieces.select(
         F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's class of near duplicates, named by its least document id."""
+    classes = near_duplicates(table(spark, root, "documents"))
+    return classes.withColumnRenamed("id", "doc_id")
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in benchmark passages, and whether it is contaminated."""
+    found = find_contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    listed = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"), ((F.col("n_hit") > 0) & (F.col("n_hit") * 20 >= F.col("n_words"))).alias("contaminated"))

@@ -35,9 +35,9 @@ def byte_bpe(path: str) -> tiktoken.Encoding:
 
 
 def tokenize(docs: DataFrame, id_col: str, text_col: str, vocabulary: str, end_id: int) -> DataFrame:
-    """Per row: id, ``ids`` (little-endian unsigned 32-bit), partition and tokens before it there."""
+    """Per row: id, ``ids`` (little-endian unsigned 32-bit), their number, partition and tokens before it there."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, ids binary, part int, before long"
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, ids binary, size long, part int, before long"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, part, before = byte_bpe(vocabulary), TaskContext.get().partitionId(), 0
@@ -46,11 +46,12 @@ def tokenize(docs: DataFrame, id_col: str, text_col: str, vocabulary: str, end_i
             for rows in row_slices(batch, "text"):
                 ids = [encoding.encode_to_numpy(text or "").astype("<u4", copy=False).tobytes() + end
                        for text in rows.column("text").to_pylist()]
-                sums = list(accumulate((len(x) // 4 for x in ids), initial=before))
+                sizes = [len(x) // 4 for x in ids]
+                sums = list(accumulate(sizes, initial=before))
                 before = sums.pop()
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), pa.array(ids, pa.binary()), pa.array([part] * len(ids), pa.int32()),
-                     pa.array(sums, pa.int64())], ["id", "ids", "part", "before"])
+                    [rows.column("id"), pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()), pa.array([part] * len(ids), pa.int32()),
+                     pa.array(sums, pa.int64())], ["id", "ids", "size", "part", "before"])
 
     return rows.mapInArrow(encode, schema)
 
@@ -67,14 +68,13 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
     """
     # The tokens are stored once: a retried task must not shift the offsets of the others.
     tokens = stored(tokenize(docs, id_col, text_col, vocabulary, end_id), "document-tokens")
-    size = (F.octet_length("ids") / 4).cast("long")
-    totals = sorted(tuple(r) for r in tokens.groupBy("part").agg(F.sum(size)).collect())
+    totals = sorted(tuple(r) for r in tokens.groupBy("part").agg(F.sum("size")).collect())
     starts = accumulate((n for _, n in totals), initial=0)
     offsets = docs.sparkSession.createDataFrame(
         [(part, start) for (part, _), start in zip(totals, starts)], "part int, partition_start long")
     # One row per input partition, which is a bounded table.
     placed = tokens.join(F.broadcast(offsets), "part").select(
-        "id", "ids", size.alias("doc_tokens"), (F.col("partition_start") + F.col("before")).alias("first"))
+        "id", "ids", F.col("size").alias("doc_tokens"), (F.col("partition_start") + F.col("before")).alias("first"))
     last = F.col("first") + F.col("doc_tokens") - 1
     windows = F.sequence(F.floor(F.col("first") / length), F.floor(last / length))
     pieces = placed.select("*", F.explode(windows).alias("sequence_id"))
