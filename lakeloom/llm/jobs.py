@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from lakeloom.llm.decontamination import find_contamination
 from lakeloom.llm.exact_dedup import exact_duplicates, without_white_space
+from lakeloom.llm.language import identify_languages
 from lakeloom.llm.near_dedup import near_duplicates
 from lakeloom.llm.packing import pack
+from lakeloom.llm.quality import held_out, score_quality
 from lakeloom.llm.sharding import assign_shards
 
 
@@ -58,3 +60,21 @@ def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(listed, 256).alias("items_sha256"), ((F.col("n_hit") > 0) & (F.col("n_hit") * 20 >= F.col("n_words"))).alias("contaminated"))
+
+
+def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's quality score; a fifth of the documents is never learned from."""
+    docs = table(spark, root, "documents")
+    aside = held_out(F.col("doc_id"), 5, 0)
+    scores = score_quality(docs, table(spark, root, "labels").filter(~aside))
+    return scores.select(F.col("id").alias("doc_id"), held_out(F.col("id"), 5, 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def identify_document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's main language and its share; a quarter of the documents is never learned from."""
+    docs = table(spark, root, "documents")
+    aside = held_out(F.col("doc_id"), 4, 2)
+    found = identify_languages(docs, docs.filter(~aside))
+    return found.select(F.col("id").alias("doc_id"), held_out(F.col("id"), 4, 2).alias("held_out"),
+                        F.col("lang").alias("lang_pred"), "score")
