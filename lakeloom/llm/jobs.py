@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.llm.chat import canonical_turns, format_chat, read_back, unescape
 from lakeloom.llm.decontamination import find_contamination
 from lakeloom.llm.exact_dedup import exact_duplicates, without_white_space
 from lakeloom.llm.language import identify_languages
@@ -78,3 +79,17 @@ def identify_document_languages(spark: SparkSession, root: str) -> DataFrame:
     found = identify_languages(docs, docs.filter(~aside))
     return found.select(F.col("id").alias("doc_id"), held_out(F.col("id"), 4, 2).alias("held_out"),
                         F.col("lang").alias("lang_pred"), "score")
+
+
+def format_conversations(records: DataFrame) -> DataFrame:
+    """Format conversations of any known layout and digest what a reader gets back from the result."""
+    formatted = format_chat(canonical_turns(records))
+    turns = F.transform(read_back(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learned = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"]))
+    return formatted.select(
+        F.col("id").alias("conv_id"), turns.alias("turns"), F.array_join(learned, "").alias("learned"),
+        F.char_length("formatted").cast("long").alias("formatted_chars")).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars")
