@@ -13,8 +13,10 @@ from lakeloom.llm.exact_dedup import exact_duplicates, without_white_space
 from lakeloom.llm.language import identify_languages
 from lakeloom.llm.near_dedup import near_duplicates
 from lakeloom.llm.packing import pack
+from lakeloom.llm.passage_dedup import drop_repeated_passages
 from lakeloom.llm.quality import held_out, score_quality
 from lakeloom.llm.sharding import assign_shards
+from lakeloom.llm.surrogates import replace_personal_data
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -93,3 +95,13 @@ def format_conversations(records: DataFrame) -> DataFrame:
         F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
         F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
         "formatted_chars")
+
+
+def drop_documents_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without the passages that an earlier document holds already."""
+    return drop_repeated_passages(table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def pseudonymize_documents(spark: SparkSession, root: str, key: str = "rotate this key for each release") -> DataFrame:
+    """Every document's text with personal data replaced by consistent surrogates."""
+    return replace_personal_data(table(spark, root, "documents"), key).withColumnRenamed("id", "doc_id")
