@@ -36,9 +36,15 @@ class SourceImage:
         return self.spark.read.parquet(self.path) if path_exists(self.spark, self.path) else None
 
     def load(self, staged_rows: DataFrame, disable_delta: bool = False) -> None:
-        """Append staged rows landed after the image's latest landing (all if empty)."""
+        """Append staged rows landed after the image's latest landing.
+
+        All rows are appended to an empty image and where the landing time is excluded.
+        """
         rows = staged_rows.drop(*self.exclude)
-        current = None if disable_delta else self.read()
+        if disable_delta or "last_update_ts" in self.exclude:
+            append_rows(rows, self.path)
+            return
+        current = self.read()
         append_rows(delta_after(rows, current, "last_update_ts", "last_update_ts"), self.path)
 
 

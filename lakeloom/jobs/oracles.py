@@ -137,7 +137,7 @@ prod_history AS (
 
 def _list(entries: str, order: str) -> str:
     return (f"SELECT customer_key, rtrim(substring(string_agg(product_name || ',', '' ORDER BY {order}, product_name), "
-            f"1, 1000), ',') AS top_ordered_products FROM {entries} WHERE product_name IS NOT NULL GROUP BY customer_key")
+            f"1, 1000), ',') AS top_ordered_products FROM {entries} GROUP BY customer_key")
 
 
 def marts(cust: str, prod: str, descending: bool) -> str:
@@ -276,12 +276,12 @@ DATA_TESTS = " UNION ALL ".join([
     _failures("customers.id.not_null", "SELECT 1 FROM raw_customers WHERE id IS NULL"),
     _failures("orders.id.unique", _unique("raw_orders", "id")),
     _failures("orders.id.not_null", "SELECT 1 FROM raw_orders WHERE id IS NULL"),
-    _failures("orders.order_status.accepted_values",
+    _failures("orders.order_status.accepted",
               "SELECT DISTINCT order_status FROM raw_orders WHERE order_status IS NOT NULL AND order_status"
               " NOT IN ('placed', 'shipped', 'completed', 'return_pending', 'returned')"),
     _failures("payments.id.unique", _unique("raw_payments", "id")),
     _failures("payments.id.not_null", "SELECT 1 FROM raw_payments WHERE id IS NULL"),
-    _failures("payments.payment_method.accepted_values",
+    _failures("payments.payment_method.accepted",
               "SELECT DISTINCT payment_method FROM raw_payments WHERE payment_method IS NOT NULL AND payment_method"
               " NOT IN ('credit_card', 'coupon', 'bank_transfer', 'gift_card')"),
     _failures("customer_profile.customer_key.unique", _unique("profile", "customer_key")),
@@ -422,9 +422,10 @@ REFERENCE_SQL: dict[str, str] = {
     "order_status_transitions": with_ctes(ORDER_IMAGE, select=(
         "SELECT id AS order_id, from_status, order_status AS to_status, valid_from AS changed_at,"
         " CAST(date_diff('day', CAST(since AS DATE), CAST(valid_from AS DATE)) AS INT) AS days_in_previous"
-        " FROM (SELECT *, lag(order_status) OVER w AS from_status, lag(valid_from) OVER w AS since,"
-        " row_number() OVER w AS n FROM order_image WINDOW w AS (PARTITION BY id ORDER BY valid_from))"
-        " WHERE n > 1 AND from_status IS DISTINCT FROM order_status")),
+        " FROM (SELECT *, lag(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS since FROM"
+        " (SELECT *, lag(order_status) OVER w AS from_status, row_number() OVER w AS n FROM order_image"
+        " WINDOW w AS (PARTITION BY id ORDER BY valid_from)) WHERE n = 1 OR from_status IS DISTINCT FROM order_status)"
+        " WHERE n > 1")),
     "order_status_as_of": with_ctes(ORDER_IMAGE, select=(
         "SELECT * FROM order_image WHERE valid_from <= TIMESTAMP '2024-01-01 00:00:00'"
         " AND TIMESTAMP '2024-01-01 00:00:00' < valid_to")),

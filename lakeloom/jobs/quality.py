@@ -74,15 +74,22 @@ def non_latin_product_names(spark: SparkSession, root: str) -> DataFrame:
     return plan.non_latin_names(landed(spark, root, "raw_product_catalog"))
 
 
-def quarantine_invalid_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Publish valid orders to a clean table and invalid ones, with reasons, to a quarantine table."""
+def quarantine_invalid_orders(spark: SparkSession, root: str, clean: str | None = None,
+                              quarantine: str | None = None) -> DataFrame:
+    """Publish valid orders to a clean table and invalid ones, with reasons, to a quarantine table.
+
+    ``clean`` and ``quarantine`` are the tables' paths, by default new ones in the shared folder. Both
+    tables together must hold as many rows as landed.
+    """
     orders = landed(spark, root, "raw_orders")
-    checked = plan.order_violations(orders, landed(spark, root, "raw_customers")).persist()
+    checked = plan.order_violations(orders, landed(spark, root, "raw_customers"))
     valid = checked.where(F.size("reasons") == 0).drop("reasons")
     invalid = checked.where(F.size("reasons") > 0).select("id", "extract_date", "location", "reasons")
-    publish_table(valid, scratch_path(spark, "clean_orders"))
-    quarantined = publish_table(invalid, scratch_path(spark, "quarantined_orders"))
-    checked.unpersist()
+    cleaned = publish_table(valid, clean or scratch_path(spark, "clean_orders"))
+    quarantined = publish_table(invalid, quarantine or scratch_path(spark, "quarantined_orders"))
+    counts = orders.count(), cleaned.count(), quarantined.count()
+    if counts[0] != counts[1] + counts[2]:
+        raise RuntimeError("landed, clean and quarantined orders do not reconcile: %d, %d, %d" % counts)
     return quarantined
 
 

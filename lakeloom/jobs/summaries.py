@@ -21,10 +21,16 @@ def customer_product_summary(spark: SparkSession, root: str) -> DataFrame:
     return plan.customer_product_summary(keyed_order_table(spark, root))
 
 
+def _orders_without_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Landed orders under standard names, for summaries that no customer key enters."""
+    return landed(spark, root, "raw_orders").withColumnsRenamed(
+        {"product_code": "product_cd", "order_tstmp": "order_dttm"})
+
+
 def product_summary(spark: SparkSession, root: str) -> DataFrame:
     """Single-load product summary, starting from the catalogue."""
     catalog = product_catalog(landed(spark, root, "raw_product_catalog"))
-    orders = keyed_order_table(spark, root)
+    orders = _orders_without_keys(spark, root)
     return plan.product_summary(catalog, orders)
 
 
@@ -40,7 +46,7 @@ def _catalog_with_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def product_summary_history(spark: SparkSession, root: str) -> DataFrame:
     """Product summary history over one load per order extract day."""
-    orders = keyed_order_table(spark, root, keep=("extract_date",))
+    orders = _orders_without_keys(spark, root)
     return plan.product_summary_history(_catalog_with_landing(spark, root), orders)
 
 

@@ -19,9 +19,6 @@ from lakeloom.session import ensure_checkpoint_dir
 
 _RANGE = "_time_range"
 
-# A key with more change points than this is spread over several tasks when keys may be split.
-ROWS_PER_TASK = 2_000_000
-
 
 def valid_at(df: DataFrame, instant: str | Column, start: str = "valid_from",
              end: str = "valid_to") -> DataFrame:
@@ -47,7 +44,7 @@ def resolve_change_points(events: DataFrame, keys: Sequence[str], ts: str,
 
 
 def timeline(change_points: DataFrame, keys: Sequence[str], ts: str, payload: Sequence[str],
-             start: str = "valid_from", end: str = "valid_to", split_keys: bool | str = False,
+             start: str = "valid_from", end: str = "valid_to", split_keys: bool = False,
              num_ranges: int | None = None) -> DataFrame:
     """Turn change points into non-overlapping periods, merging neighbours with equal payloads.
 
@@ -59,11 +56,8 @@ def timeline(change_points: DataFrame, keys: Sequence[str], ts: str, payload: Se
     whose change points are bounded (e.g. one per landing day). With ``split_keys=True`` the
     points are range-partitioned on (key, time) so that a key holding a large share of all
     points is spread over many tasks; neighbours across range boundaries are stitched through a
-    small per-range summary. ``split_keys="auto"`` counts the points of the largest key first
-    and splits only when it exceeds ``ROWS_PER_TASK``.
+    small per-range summary.
     """
-    if split_keys == "auto":
-        split_keys = largest_key_rows(change_points, keys) > ROWS_PER_TASK
     if split_keys:
         return _timeline_by_ranges(change_points, keys, ts, payload, start, end, num_ranges)
     w = Window.partitionBy(*keys).orderBy(ts)
@@ -77,12 +71,6 @@ def timeline(change_points: DataFrame, keys: Sequence[str], ts: str, payload: Se
                           F.coalesce(F.lead(F.col(ts)).over(w2), at(END_OF_TIME)).alias(end)))
 
 
-def largest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the most frequent key (0 for an empty table): a partial aggregate, one scalar out."""
-    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
-
-
 def _same_keys(left: DataFrame, right: DataFrame, cols: Sequence[str]):
     cond = None
     for c in cols:
@@ -143,7 +131,7 @@ def merge_change_points(changes: DataFrame, batch: DataFrame, keys: Sequence[str
                         winner: Sequence[str | Column], payload: Sequence[str],
                         history: DataFrame | None = None,
                         start: str = "valid_from", end: str = "valid_to",
-                        split_keys: bool | str = False) -> tuple[DataFrame, DataFrame]:
+                        split_keys: bool = False) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of change points into stored change points and history.
 
     Only keys present in the batch are rebuilt: their stored change points are combined with the

@@ -28,18 +28,17 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 def ordered_list(df: DataFrame, keys: Sequence[str], name: str, order: Sequence[Column],
                  out: str, max_len: int = 1000, sep: str = ",") -> DataFrame:
     """Per group, names in ``order`` each followed by ``sep``, cut to ``max_len`` characters,
-    trailing separators removed. NULL names are skipped; a group with none is absent.
+    trailing separators removed. NULL names are skipped; a group with none has a NULL list.
 
     Only entries that start within the first ``max_len`` characters can reach the output, so the
     list collected per group never holds more than ``max_len`` names, however many rows tie.
     """
-    named = df.where(F.col(name).isNotNull())
-    w = Window.partitionBy(*keys).orderBy(*order, F.col(name))
+    w = Window.partitionBy(*keys).orderBy(F.col(name).isNull(), *order, F.col(name))
     length_before = F.sum(F.length(F.col(name)) + len(sep)).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    bounded = (named.withColumn("_pos", F.row_number().over(w))
+    bounded = (df.withColumn("_pos", F.row_number().over(w))
                .withColumn("_before", F.coalesce(length_before, F.lit(0)))
-               .where(F.col("_before") < max_len))
-    joined = F.concat(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_pos", name))),
-                                               lambda x: x[name]), sep), F.lit(sep))
-    return (bounded.groupBy(*keys)
-            .agg(trim_trailing(F.substring(joined, 1, max_len), sep).alias(out)))
+               .where((F.col("_pos") == 1) | F.col(name).isNotNull() & (F.col("_before") < max_len)))
+    named = F.collect_list(F.when(F.col(name).isNotNull(), F.struct("_pos", name)))
+    joined = F.concat(F.array_join(F.transform(F.array_sort(named), lambda x: x[name]), sep), F.lit(sep))
+    return bounded.groupBy(*keys).agg(F.when(
+        F.count(name) > 0, trim_trailing(F.substring(joined, 1, max_len), sep)).alias(out))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,10 +14,12 @@ def limit_rows(df: DataFrame, n: int | None) -> DataFrame:
 def sample_rows(df: DataFrame, n: int, seed: int = 0) -> DataFrame:
     """Exactly ``min(n, count)`` rows drawn without replacement, the same for the same seed.
 
-    Each row gets a pseudo-random rank from a seeded hash of its content, and the ``n``
-    smallest are kept. Spark plans this as a per-partition top-n merged once, so no more than
+    Each row gets a pseudo-random rank from a seeded hash of its content and, among exact copies,
+    its number, and the ``n`` smallest are kept. Spark plans this as a per-partition top-n merged once, so no more than
     ``n`` rows per partition ever leave their task.
     """
     cols = [F.col(c) for c in df.columns]
-    ranked = df.withColumn("_draw", F.xxhash64(F.lit(seed), *cols))
-    return ranked.orderBy("_draw", *cols).limit(n).drop("_draw")
+    content = df.withColumn("_content", F.xxhash64(*cols))
+    copy = F.row_number().over(Window.partitionBy("_content").orderBy(*cols))
+    ranked = content.withColumn("_draw", F.xxhash64(F.lit(seed), "_content", copy))
+    return ranked.orderBy("_draw", *cols).limit(n).drop("_draw", "_content")

@@ -111,10 +111,10 @@ def data_test_results(customers: DataFrame, orders: DataFrame, payments: DataFra
         ("customers.id.not_null", check_not_null(customers, "id")),
         ("orders.id.unique", check_unique(orders, "id")),
         ("orders.id.not_null", check_not_null(orders, "id")),
-        ("orders.order_status.accepted_values", check_accepted_values(orders, "order_status", ORDER_STATUSES)),
+        ("orders.order_status.accepted", check_accepted_values(orders, "order_status", ORDER_STATUSES)),
         ("payments.id.unique", check_unique(payments, "id")),
         ("payments.id.not_null", check_not_null(payments, "id")),
-        ("payments.payment_method.accepted_values",
+        ("payments.payment_method.accepted",
          check_accepted_values(payments, "payment_method", PAYMENT_METHODS)),
         ("customer_profile.customer_key.unique", check_unique(profile, "customer_key")),
         ("customer_profile.customer_key.not_null", check_not_null(profile, "customer_key")),

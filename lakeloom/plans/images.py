@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.operators.history import merge_change_points, resolve_change_points, timeline
-from lakeloom.sources.lake import publish_table, read_published, path_exists
+from lakeloom.sources.lake import StateSet
 
 STATUS_KEYS = ["customer_id"]
 STATUS_WINNER = ["extract_date", "event_id"]
@@ -41,7 +41,7 @@ def status_timeline(events: DataFrame) -> DataFrame:
 
 def _status_history(points: DataFrame) -> DataFrame:
     # Instants are free-form, so one customer may hold any share of all points: split such keys.
-    return (timeline(points, STATUS_KEYS, "changed_at", STATUS_PAYLOAD, split_keys="auto")
+    return (timeline(points, STATUS_KEYS, "changed_at", STATUS_PAYLOAD, split_keys=True)
             .select(*STATUS_COLUMNS))
 
 
@@ -53,7 +53,7 @@ def merge_status_batch(changes: DataFrame, history: DataFrame, batch: DataFrame)
     """
     fresh = status_change_points(batch)
     return merge_change_points(changes, fresh, STATUS_KEYS, "changed_at", STATUS_WINNER,
-                               STATUS_PAYLOAD, history=history, split_keys="auto")
+                               STATUS_PAYLOAD, history=history, split_keys=True)
 
 
 def customer_image_history(staged: DataFrame) -> DataFrame:
@@ -88,33 +88,28 @@ def latest_customer_rows(customers: DataFrame) -> DataFrame:
 class StatusHistoryStore:
     """Stored status history with the change points it came from, merged batch by batch.
 
-    Both tables are published as new versions on every merge, so a failed merge leaves the
-    previous pair readable, and a merge never overwrites the files it reads.
+    Both tables are committed together as one new version on every merge, so a stop at any point
+    leaves the previous pair readable, and a merge never overwrites the files it reads.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.changes_path = f"{path}/changes"
-        self.history_path = f"{path}/history"
+        self.tables = StateSet(spark, path)
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.changes_path)
+    def changes(self) -> DataFrame | None:
+        return self.tables.read("changes")
 
-    def changes(self) -> DataFrame:
-        return read_published(self.spark, self.changes_path)
-
-    def history(self) -> DataFrame:
-        return read_published(self.spark, self.history_path)
+    def history(self) -> DataFrame | None:
+        return self.tables.read("history")
 
     def apply(self, batch: DataFrame) -> None:
         """Merge a batch of landed events; only customers in the batch are rewritten."""
-        if not self.exists():
+        stored = self.changes()
+        if stored is None:
             changes = status_change_points(batch)
             history = _status_history(changes)
         else:
-            changes, history = merge_status_batch(self.changes(), self.history(), batch)
-        changes = publish_table(changes, self.changes_path)
-        publish_table(history, self.history_path)
+            changes, history = merge_status_batch(stored, self.history(), batch)
+        self.tables.write({"changes": changes, "history": history})
 
 
 def status_transitions(order_history: DataFrame) -> DataFrame:
@@ -127,9 +122,10 @@ def status_transitions(order_history: DataFrame) -> DataFrame:
     versions = order_history.select(
         "id", "order_status", "valid_from",
         F.lag("order_status").over(w).alias("from_status"),
-        F.lag("valid_from").over(w).alias("_since"),
         F.row_number().over(w).alias("_n"))
-    changed = versions.where((F.col("_n") > 1) & ~F.col("from_status").eqNullSafe(F.col("order_status")))
+    # A status lasts through later versions that change other columns only.
+    begun = versions.where((F.col("_n") == 1) | ~F.col("from_status").eqNullSafe(F.col("order_status")))
+    changed = begun.withColumn("_since", F.lag("valid_from").over(w)).where(F.col("_n") > 1)
     return changed.select(F.col("id").alias("order_id"), "from_status",
                           F.col("order_status").alias("to_status"), F.col("valid_from").alias("changed_at"),
                           F.datediff(F.to_date("valid_from"), F.to_date("_since")).alias("days_in_previous"))

@@ -29,7 +29,8 @@ class KeyStore:
         self.base = base
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        """Whether a write into the table was committed; a stopped first write does not count."""
+        return path_exists(self.spark, f"{self.path}/_SUCCESS")
 
     def read(self) -> DataFrame:
         parts = ([read_key_table(self.spark, self.base)] if self.base else []) + (

@@ -79,26 +79,25 @@ def payload_columns(feed: str) -> list[str]:
 
 
 def extract_date_of(location: str | Column) -> Column:
-    """The landing day written in a path (``.../extract_date=2024-01-31/...``)."""
+    """The landing day written in a path (``.../extract_date=2024-01-31/...``), else NULL."""
     loc = F.col(location) if isinstance(location, str) else location
-    return F.to_date(F.regexp_extract(loc, EXTRACT_DATE_PATTERN, 1))
+    return F.regexp_extract(loc, EXTRACT_DATE_PATTERN, 1).try_cast("date")
 
 
 def scan_landing(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Read a landed feed with its declared schema and each row's landing file.
 
     ``path`` may be one file, a folder of ``extract_date=...`` subfolders or a glob. Rows whose
-    file carries no ``location`` column get the file's path from ``extract_date=`` on; rows
-    without ``extract_date`` get the day written in that path.
+    file carries no ``location`` column get the file's path from ``extract_date=`` on. The landing
+    day is read as it is, so that filters on it skip whole folders.
     """
     schema = feed_schema(feed)
     raw = spark.read.schema(schema).parquet(path)
     from_file = F.regexp_extract(F.col("_metadata.file_path"), r"((?:[^/]*/)?extract_date=[^/]+/[^/]+)$", 1)
     location = F.coalesce(F.col("location"), F.when(from_file != "", from_file),
                           F.col("_metadata.file_name"))
-    extract_date = F.coalesce(F.col("extract_date"), extract_date_of(location))
     cols = [F.col(c) for c in payload_columns(feed)]
-    return raw.select(*cols, extract_date.alias("extract_date"), location.alias("location"))
+    return raw.select(*cols, "extract_date", location.alias("location"))
 
 
 def read_key_table(spark: SparkSession, path: str) -> DataFrame:

@@ -9,14 +9,12 @@ nothing.
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.sources.lake import _fs, current_version, publish_table, read_published
+from lakeloom.sources.lake import current_version, publish_table, read_published
 from lakeloom.sources.landing import feed_schema
 
 
@@ -56,39 +54,6 @@ class StoredTable:
         return publish_table(df, self.path)
 
 
-class StateSet:
-    """Several tables committed together: a version counts only once its marker exists.
-
-    A micro-batch that updates more than one table writes them all into a new version folder and
-    then creates the marker, so a stop between the writes leaves the previous version current.
-    """
-
-    MARKER = "_COMMITTED"
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-
-    def _committed(self) -> str | None:
-        fs, root = _fs(self.spark, self.path)
-        if not fs.exists(root):
-            return None
-        jvm = self.spark.sparkContext._jvm
-        done = [st.getPath().toString() for st in fs.listStatus(root)
-                if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), self.MARKER))]
-        return sorted(done)[-1] if done else None
-
-    def read(self, name: str) -> DataFrame | None:
-        version = self._committed()
-        return None if version is None else self.spark.read.parquet(f"{version}/{name}")
-
-    def write(self, tables: dict[str, DataFrame]) -> None:
-        version = f"{self.path}/version={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        for name, df in tables.items():
-            df.write.parquet(f"{version}/{name}")
-        fs, marker = _fs(self.spark, f"{version}/{self.MARKER}")
-        fs.create(marker, False).close()
-
-
 def replace_newer(stored: DataFrame | None, batch: DataFrame, key: str, day: str = "extract_date",
                   source: str = "location") -> DataFrame:
     """Merge a batch: per key keep the rows of the latest landing day; same-day rows all stay.

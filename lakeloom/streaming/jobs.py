@@ -16,8 +16,8 @@ from lakeloom.plans import marts, summaries
 from lakeloom.plans.discovery import RETAIL, RUN_TS, keyed_orders, latest_order_rows, product_catalog
 from lakeloom.plans.images import StatusHistoryStore
 from lakeloom.sources.key_store import KeyStore
+from lakeloom.sources.lake import StateSet
 from lakeloom.streaming.feeds import (
-    StateSet,
     StoredTable,
     landing_stream,
     replace_newer,
@@ -46,7 +46,7 @@ def keys_stream(spark: SparkSession, landing: str, store: KeyStore, run_ts: str
     customers = landing_stream(spark, landing, "raw_customers", max_files_per_trigger)
 
     def issue(batch: DataFrame, _: int) -> None:
-        issue_keys(store, [(RETAIL, batch)], run_ts)
+        issue_keys(store, [(RETAIL, batch)], run_ts, owner=f"{store.path}_checkpoint")
 
     run_until_caught_up(customers, f"{store.path}_checkpoint", issue)
     return store.read()

@@ -15,7 +15,10 @@ from lakeloom.operators.lists import order_key, ordered_list, top_k_per_group
 from lakeloom.operators.numbering import dense_sequence, global_rank
 from lakeloom.operators.ranking_approx import approximate_percent_rank
 from lakeloom.operators.sampling import sample_rows
+from lakeloom.plans.images import status_transitions
+from lakeloom.sources.key_store import KeyStore
 from lakeloom.sources.lake import delete_insert
+from lakeloom.sources.landing import KEY_TABLE_SCHEMA, extract_date_of, scan_landing
 
 END = dt.datetime(9999, 12, 31, 23, 59, 59, 999999)
 
@@ -151,23 +154,6 @@ def test_split_timeline_equals_one_window_for_a_hot_key(spark):
     assert _history(spark, events, split=True) == _history(spark, events)
 
 
-def test_auto_split_uses_ranges_only_for_keys_above_the_limit(spark, monkeypatch):
-    from lakeloom.operators import history
-
-    events = [("hot", dt.datetime(2024, 1, 1) + dt.timedelta(hours=i), 1, "AB"[i % 3 == 0]) for i in range(40)]
-    df = spark.createDataFrame(events, EVENT_SCHEMA)
-    points = resolve_change_points(df, ["k"], "ts", ["batch"], ["batch", "s"])
-    assert history.largest_key_rows(points, ["k"]) == 40
-    used = []
-    real = history._timeline_by_ranges
-    monkeypatch.setattr(history, "_timeline_by_ranges", lambda *a: used.append(1) or real(*a))
-    plain = sorted(map(tuple, timeline(points, ["k"], "ts", ["s"], split_keys="auto").collect()))
-    assert used == []
-    monkeypatch.setattr(history, "ROWS_PER_TASK", 10)
-    split = sorted(map(tuple, timeline(points, ["k"], "ts", ["s"], split_keys="auto").collect()))
-    assert used == [1] and split == plain
-
-
 def test_timeline_merges_equal_neighbours(spark):
     got = _history(spark, [("x", t(1), 1, "A"), ("x", t(3), 1, "A"), ("x", t(5), 1, "B")])
     assert got == [("x", "A", t(1), t(5)), ("x", "B", t(5), END)]
@@ -200,3 +186,45 @@ def test_late_event_splits_merged_period(spark, stored, late, expected):
     assert [(r.s, r.valid_from) for r in history.where("k = 'z'").collect()] == [("Z", t(4))]
     again_changes, again = merge_change_points(changes, batch, ["k"], "ts", ["batch"], ["s"], history=history)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, history.collect()), key=repr)
+
+
+def test_a_group_of_missing_names_has_a_null_list(spark):
+    df = spark.createDataFrame([(1, None, 5), (1, None, 6), (2, None, 1), (2, "b", 2), (2, "a", 3)], "k int, name string, n int")
+    got = {r["k"]: r["names"] for r in ordered_list(df, ["k"], "name", [F.col("n")], "names").collect()}
+    assert got == {1: None, 2: "b,a"}
+
+
+def test_days_in_a_status_count_from_its_begin(spark):
+    versions = [(1, "placed", "here", t(1)), (1, "placed", "there", t(5)), (1, "shipped", "there", t(10))]
+    history = spark.createDataFrame(versions, "id int, order_status string, delivery_address string, valid_from timestamp_ntz")
+    got = status_transitions(history).collect()
+    assert [(r["from_status"], r["to_status"], r["days_in_previous"]) for r in got] == [("placed", "shipped", 9)]
+
+
+def test_exact_copies_are_sampled_one_by_one(spark):
+    df = spark.createDataFrame([(i // 2,) for i in range(200)], "k int")
+    drawn = [r["k"] for r in sample_rows(df, 100, seed=1).collect()]
+    assert len(drawn) == 100 and 55 < len(set(drawn)) < 95
+
+
+def test_filters_on_the_landing_day_skip_folders(spark, tmp_path, capsys):
+    rows = spark.createDataFrame([(1, "a", dt.date(2024, 1, 1)), (2, "b", dt.date(2024, 1, 2))],
+                                 "id long, first_name string, extract_date date")
+    rows.write.partitionBy("extract_date").parquet(str(tmp_path / "feed"))
+    late = scan_landing(spark, str(tmp_path / "feed"), "raw_customers").where("extract_date > '2024-01-01'")
+    assert [(r["id"], r["location"].split("/")[1]) for r in late.collect()] == [(2, "extract_date=2024-01-02")]
+    capsys.readouterr()
+    late.explain()
+    assert "2024-01-01" in capsys.readouterr().out.split("PartitionFilters: [")[1].split("]")[0]
+    undated = spark.createDataFrame([("plain.parquet",)], "location string").select(extract_date_of("location"))
+    assert undated.first()[0] is None
+
+
+def test_a_seed_that_stopped_is_seeded_again(spark, tmp_path):
+    store = KeyStore(spark, str(tmp_path / "keys"))
+    (tmp_path / "keys" / "_temporary").mkdir(parents=True)
+    seed = spark.createDataFrame([(7, "a@b", "retail", dt.datetime(2024, 1, 1))], KEY_TABLE_SCHEMA)
+    assert store.read().count() == 0
+    store.seed(seed)
+    store.seed(seed)
+    assert [r["customer_key"] for r in store.read().collect()] == [7]
