@@ -13,11 +13,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from lakeloom.llm.decontamination import hash_filter, passes
 from lakeloom.llm.storage import stored
 from lakeloom.llm.words import WORD_BYTES, hash_words, row_slices, shingle_hashes, text_bytes
 
@@ -57,10 +59,24 @@ def fingerprints(docs: DataFrame, shingle: int, window: int) -> DataFrame:
     return docs.mapInArrow(select, f"mark long, id {kind}, at int")
 
 
+def may_hold(ids: DataFrame) -> Column:
+    """Whether a row's ``id`` may be among ``ids``: true for all of them and for few others.
+
+    It keeps the texts of all other rows out of a join's shuffle. Only the id's hash goes to Python.
+    """
+    bits = hash_filter(ids.select(F.xxhash64("id").alias("mark")))
+
+    @F.pandas_udf("boolean")
+    def test(marks: pd.Series) -> pd.Series:
+        return pd.Series(passes(marks.to_numpy(np.int64).view(np.uint64), bits))
+
+    return test(F.xxhash64("id"))
+
+
 def surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
     """Word hashes next to the matches of ``places`` (id, begin, end): ``left`` outwards and ``right``."""
     kind = docs.schema["id"].dataType.simpleString()
-    wanted = places.groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("places"))
+    wanted = stored(places.groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("places")), "wanted-places")
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,8 +99,8 @@ def surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
                     ("id", rows.schema.field("id").type), ("begin", pa.int32()), ("end", pa.int32()),
                     ("left", words_type), ("right", words_type)]))
 
-    return docs.dropDuplicates(["id"]).join(wanted, "id").mapInArrow(
-        look, f"id {kind}, begin int, end int, left array<long>, right array<long>")
+    return docs.filter(may_hold(wanted)).join(wanted, "id").mapInArrow(
+        look, f"id {kind}, begin int, end int, left array<long>, right array<long>").dropDuplicates(["id", "begin", "end"])
 
 
 def _common(x: Column, y: Column) -> Column:
@@ -166,5 +182,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                     [part.column("id"), new, pa.array(removed, pa.int64()), part.column("sources")],
                     ["id", "text", "removed", "sources"])
 
-    return rows.join(spans, "id", "left").select("id", "text", "spans", F.coalesce(
-        "sources", F.array().cast(f"array<{kind}>")).alias("sources")).mapInArrow(cut, schema)
+    none = F.array().cast(f"array<{kind}>")
+    marked = rows.withColumn("marked", may_hold(spans))
+    repeated = marked.filter("marked").drop("marked").join(spans, "id", "left").select(
+        "id", "text", "spans", F.coalesce("sources", none).alias("sources")).mapInArrow(cut, schema)
+    return marked.filter("not marked").select(
+        "id", "text", F.lit(0).cast("long").alias("removed"), none.alias("sources")).unionByName(repeated)
