@@ -37,7 +37,11 @@ def select_minima(marks: np.ndarray, valid: np.ndarray, window: int) -> np.ndarr
     for k in range(window):
         part = slice(k, len(marks) - window + 1 + k)
         chosen[part] |= whole & (marks[part] == least)
-    return np.flatnonzero(chosen)
+    at = np.flatnonzero(chosen)
+    # Where one word repeats, all marks are equal: one in each window is enough, and the last.
+    opens = np.append(True, (np.diff(at) > 1) | (marks[at[1:]] != marks[at[:-1]]))[:len(at)]
+    place = np.arange(len(at)) - np.maximum.accumulate(np.where(opens, np.arange(len(at)), 0))
+    return at[(place % window == 0) | np.append(opens[1:], True)[:len(at)]]
 
 
 def fingerprints(docs: DataFrame, shingle: int, window: int) -> DataFrame:
