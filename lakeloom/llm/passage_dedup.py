@@ -24,19 +24,25 @@ from lakeloom.llm.storage import stored
 from lakeloom.llm.words import WORD_BYTES, hash_words, row_slices, shingle_hashes, text_bytes
 
 
+def _slide(values: np.ndarray, window: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over each ``window`` consecutive values."""
+    span = 1
+    while span < window:
+        step = min(span, window - span)
+        values, span = pick(values[:-step], values[step:]), span + step
+    return values
+
+
 def select_minima(marks: np.ndarray, valid: np.ndarray, window: int) -> np.ndarray:
     """Positions that hold the least mark of any ``window`` consecutive valid positions."""
     if len(marks) < window:
         return np.zeros(0, np.int64)
-    least, whole = marks[:len(marks) - window + 1].copy(), valid[:len(marks) - window + 1].copy()
-    for k in range(1, window):
-        np.minimum(least, marks[k:len(marks) - window + 1 + k], out=least)
     # Valid positions of one text are consecutive and those of two texts never touch.
-    whole &= valid[window - 1:] & (np.cumsum(~valid)[window - 1:] == np.cumsum(~valid)[:len(marks) - window + 1])
-    chosen = np.zeros(len(marks), bool)
-    for k in range(window):
-        part = slice(k, len(marks) - window + 1 + k)
-        chosen[part] |= whole & (marks[part] == least)
+    gaps = np.append(0, np.cumsum(~valid))
+    least = np.where(gaps[window:] == gaps[:-window], _slide(marks, window, np.minimum), 0)
+    # No window's least exceeds a mark within it, so the greatest of them equals the mark if any does.
+    beside = np.zeros(window - 1, np.uint64)
+    chosen = valid & (_slide(np.concatenate([beside, least, beside]), window, np.maximum) == marks)
     at = np.flatnonzero(chosen)
     # Where one word repeats, all marks are equal: one in each window is enough, and the last.
     opens = np.append(True, (np.diff(at) > 1) | (marks[at[1:]] != marks[at[:-1]]))[:len(at)]
@@ -78,7 +84,10 @@ def may_hold(ids: DataFrame) -> Column:
 
 
 def surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
-    """Word hashes next to the matches of ``places`` (id, begin, end): ``left`` outwards and ``right``."""
+    """Word hashes next to the matches of ``places`` (id, begin, end): ``left`` outwards and ``right``.
+
+    Half of each hash will do, as words are compared one by one. Rows that repeat an id repeat its places.
+    """
     kind = docs.schema["id"].dataType.simpleString()
     wanted = stored(places.groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("places")), "wanted-places")
 
@@ -86,7 +95,7 @@ def surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
         for batch in batches:
             for rows in row_slices(batch, "text"):
                 words, counts = hash_words(rows.column("text"))
-                words, first = words.view(np.int64), np.cumsum(counts) - counts
+                words, first = words.astype(np.uint32).view(np.int32), np.cumsum(counts) - counts
                 out = {"id": [], "begin": [], "end": [], "left": [], "right": []}
                 for key, at, n, spans in zip(rows.column("id").to_pylist(), first, counts,
                                              rows.column("places").to_pylist()):
@@ -98,13 +107,13 @@ def surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
                         out["end"].append(end)
                         out["left"].append(own[max(0, begin - reach):begin][::-1])
                         out["right"].append(own[end:end + reach])
-                words_type = pa.list_(pa.int64())
+                words_type = pa.list_(pa.int32())
                 yield pa.RecordBatch.from_pydict(out, pa.schema([
                     ("id", rows.schema.field("id").type), ("begin", pa.int32()), ("end", pa.int32()),
                     ("left", words_type), ("right", words_type)]))
 
     return docs.filter(may_hold(wanted)).join(wanted, "id").mapInArrow(
-        look, f"id {kind}, begin int, end int, left array<long>, right array<long>").dropDuplicates(["id", "begin", "end"])
+        look, f"id {kind}, begin int, end int, left array<int>, right array<int>")
 
 
 def _common(x: Column, y: Column) -> Column:
@@ -135,7 +144,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, shingle: int = 25)
     at_source = runs.select(F.col("source").alias("id"), (F.col("begin") - F.col("shift")).alias("begin"),
                             (F.col("end") - F.col("shift")).alias("end"))
     places = runs.select("id", "begin", "end").unionByName(at_source).distinct()
-    near = stored(surroundings(docs, places, least_words), "surroundings")
+    near = stored(surroundings(docs, places, least_words), "surroundings").dropDuplicates(["id", "begin", "end"])
     there = near.select(F.col("id").alias("source"), (F.col("begin")).alias("source_begin"),
                         F.col("end").alias("source_end"), F.col("left").alias("source_left"),
                         F.col("right").alias("source_right"))
@@ -147,17 +156,17 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, shingle: int = 25)
         F.col("end") - F.col("begin") >= least_words)
 
 
-def cut_words(text: str, spans: list[dict]) -> str:
-    """``text`` without the words of the spans and what stands between them."""
+def cut_words(text: str, spans: list[dict]) -> tuple[str, int]:
+    """``text`` without the words of the spans and what stands between them, and how many words went."""
     data, _ = text_bytes(pa.array([text]))
     inside = WORD_BYTES[data] != 0
     starts = np.append(np.flatnonzero(inside & ~np.append(False, inside[:-1])), len(data))
-    kept, done = [], 0
+    kept, done, removed = [], 0, 0
     for span in sorted(spans, key=lambda s: (s["begin"], s["end"])):
-        begin, end = int(starts[span["begin"]]), int(starts[span["end"]])
-        kept.append(data[done:max(done, begin)].tobytes())
-        done = max(done, end)
-    return b"".join([*kept, data[done:].tobytes()]).decode()
+        begin, end = max(done, span["begin"]), max(done, span["end"])
+        kept.append(data[starts[done] if done else 0:starts[begin]].tobytes())
+        done, removed = end, removed + end - begin
+    return b"".join([*kept, data[starts[done] if done else 0:].tobytes()]).decode(), removed
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -178,12 +187,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_slices(batch, "text"):
-                spans = part.column("spans").to_pylist()
-                texts = [cut_words(t, s) if s else t for t, s in zip(part.column("text").to_pylist(), spans)]
-                new = pa.array(texts, pa.string())
-                removed = hash_words(part.column("text"))[1] - hash_words(new)[1] if any(spans) else [0] * len(spans)
+                cuts = [cut_words(text, spans) if spans else (text, 0) for text, spans in zip(
+                    part.column("text").to_pylist(), part.column("spans").to_pylist())]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), new, pa.array(removed, pa.int64()), part.column("sources")],
+                    [part.column("id"), pa.array([text for text, _ in cuts], pa.string()),
+                     pa.array([removed for _, removed in cuts], pa.int64()), part.column("sources")],
                     ["id", "text", "removed", "sources"])
 
     none = F.array().cast(f"array<{kind}>")

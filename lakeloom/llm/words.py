@@ -110,8 +110,14 @@ def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np
     """
     value, row = np.zeros(len(words), np.uint64), np.repeat(np.arange(len(counts)), counts)
     whole = max(len(words) - size + 1, 0)
-    for k, weight in enumerate(powers(_SHINGLE_BASE, size)):
-        value[:whole] += words[k:k + whole] * weight
+    if whole:
+        # Sums over 1, 2, ... words grow by doubling, along the binary digits of ``size``.
+        weights, sums, span = powers(_SHINGLE_BASE, size), words, 1
+        for digit in f"{size:b}"[1:]:
+            sums, span = sums[:-span] + sums[span:] * weights[span], 2 * span
+            if digit == "1":
+                sums, span = words[:len(sums) - 1] + sums[1:] * weights[1], span + 1
+        value[:whole] = sums
     valid = np.zeros(len(words), bool)
     valid[:whole] = row[:whole] == row[size - 1:size - 1 + whole]
     return mix(value + np.uint64(size)), valid
