@@ -84,36 +84,44 @@ def may_hold(ids: DataFrame) -> Column:
 
 
 def surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
-    """Word hashes next to the matches of ``places`` (id, begin, end): ``left`` outwards and ``right``.
+    """For each ``passage`` of a document in ``places`` (id, passage, begin, end) the words around it.
 
-    Half of each hash will do, as words are compared one by one. Rows that repeat an id repeat its places.
+    ``sides`` has ``begin``, ``end`` and the word hashes outwards to the ``left`` and to the ``right`` of
+    each place, so a passage that a document repeats is one row. Half of each hash will do, as words are
+    compared one by one. Rows that repeat an id repeat its passages.
     """
-    kind = docs.schema["id"].dataType.simpleString()
-    wanted = stored(places.groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("places")), "wanted-places")
+    passage = places.schema["passage"].dataType.simpleString()
+    wanted = stored(places.groupBy("id").agg(F.collect_set(F.struct("passage", "begin", "end")).alias("places")),
+                    "wanted-places")
+    side = pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("left", pa.list_(pa.int32())),
+                      ("right", pa.list_(pa.int32()))])
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_slices(batch, "text"):
                 words, counts = hash_words(rows.column("text"))
                 words, first = words.astype(np.uint32).view(np.int32), np.cumsum(counts) - counts
-                out = {"id": [], "begin": [], "end": [], "left": [], "right": []}
+                ids, passages, sides = [], [], []
                 for key, at, n, spans in zip(rows.column("id").to_pylist(), first, counts,
                                              rows.column("places").to_pylist()):
-                    own = words[at:at + n]
+                    own, found = words[at:at + n], {}
                     for span in spans:
                         begin, end = span["begin"], span["end"]
-                        out["id"].append(key)
-                        out["begin"].append(begin)
-                        out["end"].append(end)
-                        out["left"].append(own[max(0, begin - reach):begin][::-1])
-                        out["right"].append(own[end:end + reach])
-                words_type = pa.list_(pa.int32())
-                yield pa.RecordBatch.from_pydict(out, pa.schema([
-                    ("id", rows.schema.field("id").type), ("begin", pa.int32()), ("end", pa.int32()),
-                    ("left", words_type), ("right", words_type)]))
+                        found.setdefault(tuple(span["passage"].values()), (span["passage"], []))[1].append({
+                            "begin": begin, "end": end, "left": own[max(0, begin - reach):begin][::-1],
+                            "right": own[end:end + reach]})
+                    for shared, around in found.values():
+                        ids.append(key)
+                        passages.append(shared)
+                        sides.append(around)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(ids, rows.schema.field("id").type),
+                    pa.array(passages, rows.schema.field("places").type.value_type.field("passage").type),
+                    pa.array(sides, pa.list_(side))], ["id", "passage", "sides"])
 
     return docs.filter(may_hold(wanted)).join(wanted, "id").mapInArrow(
-        look, f"id {kind}, begin int, end int, left array<int>, right array<int>")
+        look, f"id {docs.schema['id'].dataType.simpleString()}, passage {passage}, "
+              "sides array<struct<begin:int,end:int,left:array<int>,right:array<int>>>")
 
 
 def _common(x: Column, y: Column) -> Column:
@@ -124,9 +132,9 @@ def _common(x: Column, y: Column) -> Column:
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, shingle: int = 25) -> DataFrame:
-    """Later occurrences of repeated passages of (id, text): ``id``, ``begin``, ``end``, ``source``.
+    """Later occurrences of repeated passages of (id, text): ``id``, ``source``, ``spans``.
 
-    ``begin`` and ``end`` count words; ``source`` is the document with the first occurrence.
+    A span's ``begin`` and ``end`` count words; ``source`` is the document with the first occurrence.
     """
     window = least_words - shingle + 1
     prints = stored(fingerprints(docs, shingle, window), "fingerprints")
@@ -140,20 +148,23 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, shingle: int = 25)
     runs = later.withColumn("opens", F.coalesce(F.col("at") - F.lag("at").over(along) > window, F.lit(True)).cast("int"))
     runs = runs.withColumn("run", F.sum("opens").over(along)).groupBy("id", "source", "shift", "run").agg(
         F.min("at").alias("begin"), (F.max("at") + shingle).alias("end"))
-    runs = stored(runs.select("id", "source", "shift", "begin", "end"), "matched-runs")
-    at_source = runs.select(F.col("source").alias("id"), (F.col("begin") - F.col("shift")).alias("begin"),
-                            (F.col("end") - F.col("shift")).alias("end"))
-    places = runs.select("id", "begin", "end").unionByName(at_source).distinct()
-    near = stored(surroundings(docs, places, least_words), "surroundings").dropDuplicates(["id", "begin", "end"])
-    there = near.select(F.col("id").alias("source"), (F.col("begin")).alias("source_begin"),
-                        F.col("end").alias("source_end"), F.col("left").alias("source_left"),
-                        F.col("right").alias("source_right"))
-    both = runs.join(near, ["id", "begin", "end"]).withColumns({
-        "source_begin": F.col("begin") - F.col("shift"), "source_end": F.col("end") - F.col("shift")}).join(
-        there, ["source", "source_begin", "source_end"])
-    return both.select("id", (F.col("begin") - _common(F.col("left"), F.col("source_left"))).alias("begin"),
-                       (F.col("end") + _common(F.col("right"), F.col("source_right"))).alias("end"), "source").filter(
-        F.col("end") - F.col("begin") >= least_words)
+    passage = F.struct("source", (F.col("begin") - F.col("shift")).alias("begin"), (F.col("end") - F.col("shift")).alias("end"))
+    runs = stored(runs.select("id", passage.alias("passage"), "begin", "end"), "matched-runs")
+    first = runs.select(F.col("passage.source").alias("id"), "passage", "passage.begin", "passage.end").distinct()
+    near = stored(surroundings(docs, runs.unionByName(first), least_words), "surroundings")
+
+    def is_first(side: Column) -> Column:
+        return (F.col("id") == F.col("passage.source")) & (side["begin"] == F.col("passage.begin"))
+
+    there = near.filter(F.exists("sides", is_first)).select(
+        "passage", F.filter("sides", is_first)[0].alias("origin")).dropDuplicates(["passage"])
+    later = near.select("id", "passage", F.filter("sides", lambda side: ~is_first(side)).alias("sides"))
+    spans = F.transform("sides", lambda side: F.struct(
+        (side["begin"] - _common(side["left"], F.col("origin.left"))).alias("begin"),
+        (side["end"] + _common(side["right"], F.col("origin.right"))).alias("end")))
+    return later.filter(F.size("sides") > 0).join(there, "passage").select(
+        "id", "passage.source", F.filter(spans, lambda span: span["end"] - span["begin"] >= least_words).alias("spans")).filter(
+        F.size("spans") > 0)
 
 
 def cut_words(text: str, spans: list[dict]) -> tuple[str, int]:
@@ -180,7 +191,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     spans = stored(repeated_passages(rows, least_words).groupBy("id").agg(
-        F.collect_set(F.struct("begin", "end")).alias("spans"), F.collect_set("source").alias("sources")), "repeats")
+        F.flatten(F.collect_set("spans")).alias("spans"), F.collect_set("source").alias("sources")), "repeats")
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, text string, removed long, sources array<{kind}>"
 
