@@ -9,6 +9,8 @@ lookup reads it, and issuance is idempotent, so a rerun never issues or renumber
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.jobs.tables import earlier_keys, landed, staged
@@ -20,9 +22,14 @@ from lakeloom.sources.lake import publish_table
 
 
 class RetailWarehouse:
-    """Published tables of one warehouse under ``path``; one run per ``run_ts``."""
+    """Published tables of one warehouse under ``path``; one run per ``run_ts``.
+
+    ``run_ts`` defaults to the start of the current day (UTC), so each day publishes a new version and
+    a rerun on the same day resumes. To resume a run stopped on an earlier day, pass its ``run_ts``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, run_ts: str = discovery.RUN_TS):
+    def __init__(self, spark: SparkSession, path: str, run_ts: str | None = None):
+        run_ts = run_ts or datetime.now(timezone.utc).strftime("%Y-%m-%d 00:00:00")
         self.spark, self.path, self.run_ts = spark, path.rstrip("/"), run_ts
         self.run_id = "run-" + run_ts.replace(" ", "T").replace(":", "")
         self.keys = KeyStore(spark, f"{self.path}/customer_keys")
@@ -30,8 +37,11 @@ class RetailWarehouse:
     def publish(self, table: str, df: DataFrame) -> DataFrame:
         return publish_table(df, f"{self.path}/{table}", version=self.run_id)
 
-    def run(self, root: str, as_of: str = marts.AS_OF) -> DataFrame:
-        """Load every table from the landed feeds under ``root`` and return the profile."""
+    def run(self, root: str, as_of: str | None = None) -> DataFrame:
+        """Load every table from the landed feeds under ``root`` and return the profile.
+
+        The profile describes customers at ``as_of``, by default the run time.
+        """
         spark, run_ts = self.spark, self.run_ts
         customers_raw = landed(spark, root, "raw_customers")
         self.keys.seed(earlier_keys(spark, root))
@@ -52,7 +62,8 @@ class RetailWarehouse:
         self.publish("cons_payment_control",
                      discovery.payment_control(landed(spark, root, "raw_payments"), orders_raw))
         profile = self.publish("cons_customer_profile",
-                               marts.profile_from_summaries(keys, customer_summary, product_summary, as_of))
+                               marts.profile_from_summaries(keys, customer_summary, product_summary,
+                                                            as_of or run_ts))
         self.publish("data_test_results",
                      checks.data_test_results(customers_raw, orders_raw, landed(spark, root, "raw_payments"),
                                               profile))
@@ -61,4 +72,4 @@ class RetailWarehouse:
 
 def retail_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole retail load into a new warehouse folder and return the published profile."""
-    return RetailWarehouse(spark, scratch_path(spark, "warehouse")).run(root)
+    return RetailWarehouse(spark, scratch_path(spark, "warehouse"), discovery.RUN_TS).run(root)

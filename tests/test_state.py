@@ -148,10 +148,10 @@ def test_warehouse_rerun_gives_one_runs_result(spark, data_dir):
     from lakeloom.jobs.warehouse import RetailWarehouse
 
     root = f"{data_dir}/sf0.001"
-    warehouse = RetailWarehouse(spark, scratch() + "/warehouse")
+    warehouse = RetailWarehouse(spark, scratch() + "/warehouse", RUN)
     first = sorted(map(tuple, warehouse.run(root).collect()), key=repr)
     keys = sorted(map(tuple, warehouse.keys.read().collect()), key=repr)
-    again = sorted(map(tuple, RetailWarehouse(spark, warehouse.path).run(root).collect()), key=repr)
+    again = sorted(map(tuple, RetailWarehouse(spark, warehouse.path, RUN).run(root).collect()), key=repr)
     assert again == first
     assert sorted(map(tuple, warehouse.keys.read().collect()), key=repr) == keys
 
@@ -160,11 +160,11 @@ def test_warehouse_stopped_midway_then_rerun_equals_one_run(spark, data_dir, mon
     from lakeloom.jobs import warehouse as wh
 
     root = f"{data_dir}/sf0.001"
-    whole = wh.RetailWarehouse(spark, scratch() + "/whole")
+    whole = wh.RetailWarehouse(spark, scratch() + "/whole", RUN)
     expected = sorted(map(tuple, whole.run(root).collect()), key=repr)
     expected_keys = sorted(map(tuple, whole.keys.read().collect()), key=repr)
 
-    stopped = wh.RetailWarehouse(spark, scratch() + "/stopped")
+    stopped = wh.RetailWarehouse(spark, scratch() + "/stopped", RUN)
     real_publish = wh.RetailWarehouse.publish
 
     def publish_until_summary(self, table, df):
@@ -176,7 +176,7 @@ def test_warehouse_stopped_midway_then_rerun_equals_one_run(spark, data_dir, mon
     with pytest.raises(RuntimeError):
         stopped.run(root)
     monkeypatch.setattr(wh.RetailWarehouse, "publish", real_publish)
-    resumed = wh.RetailWarehouse(spark, stopped.path).run(root)
+    resumed = wh.RetailWarehouse(spark, stopped.path, RUN).run(root)
     assert sorted(map(tuple, resumed.collect()), key=repr) == expected
     assert sorted(map(tuple, stopped.keys.read().collect()), key=repr) == expected_keys
 
@@ -225,3 +225,11 @@ def test_register_feed_as_catalog_table_over_file_and_day_folders(spark, data_di
     assert as_folders.select("extract_date").distinct().count() == rows.select("extract_date").distinct().count()
     again = register_feed(spark, "customers_days", folders, "raw_customers", database)
     assert again.count() == rows.count()
+
+
+def test_warehouse_runs_are_named_after_the_day_by_default(spark):
+    from lakeloom.jobs.warehouse import RetailWarehouse
+
+    today = RetailWarehouse(spark, scratch() + "/daily")
+    assert today.run_ts > RUN and today.run_ts.endswith(" 00:00:00")
+    assert today.run_id != RetailWarehouse(spark, today.path, RUN).run_id
