@@ -1,11 +1,10 @@
 """Jobs that keep source images, account-state histories and upserted tables.
 
 The feeds land once a day, and each of these tables is defined by applying the days' extracts in
-ascending order. A backfill over many days runs as one catch-up load: every rule below decides
-winners by landing day and ids, never by arrival, so applying all pending extracts at once gives
-the same table as applying them one by one, in a single Spark job instead of one per day. The
-stored tables support the daily path too: ``SourceImage``, ``StatusHistoryStore`` and
-``delete_insert`` take one extract at a time.
+ascending order. Every rule below decides winners by landing day and ids, never by arrival, so
+several pending extracts applied at once give the same table as one by one. A new table therefore
+takes the whole backlog as one load, and the latest extract is merged into what is stored, as on
+every later day.
 """
 
 from __future__ import annotations
@@ -17,9 +16,16 @@ from lakeloom.jobs.tables import issued_keys, landed, staged
 from lakeloom.operators.history import delta_after, valid_at
 from lakeloom.plans import images as plan
 from lakeloom.plans.discovery import customer_key_by_id, keyed_customers, keyed_orders, payment_control
-from lakeloom.plans.images import StatusHistoryStore
+from lakeloom.plans.images import HistoryStore
 from lakeloom.session import scratch_path
-from lakeloom.sources.lake import append_rows, path_exists
+from lakeloom.sources.lake import (
+    append_rows,
+    current_version,
+    delete_insert,
+    path_exists,
+    publish_table,
+    read_published,
+)
 
 STATUS_CUTOFF = "2024-03-31"
 IMAGE_CUTOFF = "2023-12-31"
@@ -65,8 +71,8 @@ def customer_status_delta(spark: SparkSession, root: str, cutoff: str = STATUS_C
     return delta_after(events, applied, "extract_date", "extract_date")
 
 
-def _status_store(spark: SparkSession, events: DataFrame) -> StatusHistoryStore:
-    store = StatusHistoryStore(spark, scratch_path(spark, "customer_status_history"))
+def _status_store(spark: SparkSession, events: DataFrame) -> HistoryStore:
+    store = plan.status_store(spark, scratch_path(spark, "customer_status_history"))
     store.apply(events)
     return store
 
@@ -118,14 +124,30 @@ def accumulate_staged_orders(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def backlog_and_latest(rows: DataFrame, day: str = "extract_date") -> list[DataFrame]:
+    """The rows landed before the latest day, and those of that day; one part for a single day or none."""
+    first, last = rows.agg(F.min(day), F.max(day)).first()
+    if first == last:
+        return [rows]
+    return [rows.where(F.col(day) < F.lit(last)), rows.where(F.col(day) == F.lit(last))]
+
+
+def _load_image(store: HistoryStore, rows: DataFrame) -> DataFrame:
+    for load in backlog_and_latest(rows):
+        store.load_new(load)
+    return store.history()
+
+
 def customer_source_image_history(spark: SparkSession, root: str) -> DataFrame:
-    """Valid-time versions of each source customer id over all landings."""
-    return plan.customer_image_history(staged(spark, root, "raw_customers"))
+    """Valid-time versions of each source customer id, stored and merged load by load."""
+    store = plan.customer_image_store(spark, scratch_path(spark, "si_customer_history"))
+    return _load_image(store, staged(spark, root, "raw_customers"))
 
 
 def order_source_image_history(spark: SparkSession, root: str) -> DataFrame:
-    """Valid-time versions of each source order id over all landings."""
-    return plan.order_image_history(staged(spark, root, "raw_orders"))
+    """Valid-time versions of each source order id, stored and merged load by load."""
+    store = plan.order_image_store(spark, scratch_path(spark, "si_order_history"))
+    return _load_image(store, staged(spark, root, "raw_orders"))
 
 
 def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
@@ -162,16 +184,37 @@ def _latest_extract_rows(df: DataFrame, key: str, day: str = "extract_date") ->
     return kept.where(F.col(key).isNull() | (F.col(day) == F.col("_latest"))).select(*df.columns)
 
 
+def upsert_extract(batch: DataFrame, path: str, key: str, day: str = "extract_date") -> DataFrame:
+    """Merge landed extracts into the stored table at ``path`` by delete-and-insert on ``key``.
+
+    The stored table keeps the landing day, and rows of days it already holds are replaced whole, so
+    replaying an extract changes nothing, also for rows without a key. Extracts come in ascending order.
+    """
+    spark = batch.sparkSession
+    fresh = _latest_extract_rows(batch, key, day)
+    if current_version(spark, path):
+        days = batch.select(F.col(day).alias("_day")).distinct()
+        kept = read_published(spark, path).join(days, F.col(day) == F.col("_day"), "left_anti")
+        fresh = delete_insert(kept, fresh, [key])
+    return publish_table(fresh, path)
+
+
+def _upsert_all(rows: DataFrame, path: str, key: str) -> DataFrame:
+    for load in backlog_and_latest(rows):
+        table = upsert_extract(load, path, key)
+    return table.drop("extract_date")
+
+
 def upsert_orders_by_extract(spark: SparkSession, root: str) -> DataFrame:
     """Keyed order table maintained by delete-insert on ``order_key``, extract by extract."""
     keys = issued_keys(spark, root)
     key_by_id = customer_key_by_id(keyed_customers(staged(spark, root, "raw_customers"), keys))
     orders = keyed_orders(landed(spark, root, "raw_orders"), key_by_id, keep=("extract_date",))
-    return _latest_extract_rows(orders, "order_key").drop("extract_date")
+    return _upsert_all(orders, scratch_path(spark, "disc_order_upserted"), "order_key")
 
 
 def upsert_payment_control(spark: SparkSession, root: str) -> DataFrame:
     """Payment control table maintained by delete-insert on the payment id, extract by extract."""
     control = payment_control(landed(spark, root, "raw_payments"), landed(spark, root, "raw_orders"),
                               keep=("extract_date",))
-    return _latest_extract_rows(control, "source_system_payment_id").drop("extract_date")
+    return _upsert_all(control, scratch_path(spark, "payment_control_upserted"), "source_system_payment_id")

@@ -255,6 +255,58 @@ control AS (
   FROM raw_payments p LEFT JOIN latest_order o ON o.id = p.order_id
 )"""
 
+# One row per order, from its latest extract.
+ORDER_ROWS = """
+order_rows AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY extract_date DESC, order_status DESC NULLS LAST,
+      checkout_sum DESC NULLS LAST, quantity DESC NULLS LAST, customer_id DESC NULLS LAST, product_code DESC NULLS LAST,
+      delivery_address DESC NULLS LAST, unit_price DESC NULLS LAST, order_tstmp DESC, location DESC) AS rn
+    FROM raw_orders) WHERE rn = 1
+)"""
+
+# Every day of the years in use has its own row; open periods end with the last of them.
+PRICE_HISTORY = """
+price_days AS (
+  SELECT * FROM (
+    SELECT product_code, d, unit_price, row_number() OVER (
+      PARTITION BY product_code, d ORDER BY start_date DESC, extract_date DESC, unit_price DESC NULLS LAST) AS rn
+    FROM (SELECT *, CAST(unnest(generate_series(start_date, least(coalesce(end_date, DATE '2030-12-31'),
+                                DATE '2030-12-31'), INTERVAL 1 DAY)) AS DATE) AS d FROM raw_product_catalog)) WHERE rn = 1
+),
+price_starts AS (
+  SELECT *, sum(CASE WHEN k > 1 AND pd = d - 1 AND pp IS NOT DISTINCT FROM unit_price THEN 0 ELSE 1 END)
+    OVER (PARTITION BY product_code ORDER BY d) AS period
+  FROM (SELECT *, lag(d) OVER w AS pd, lag(unit_price) OVER w AS pp, row_number() OVER w AS k
+        FROM price_days WINDOW w AS (PARTITION BY product_code ORDER BY d))
+),
+price_history AS (
+  SELECT product_code, unit_price, min(d) AS valid_from,
+         CASE WHEN max(d) = DATE '2030-12-31' THEN DATE '9999-12-31' ELSE CAST(max(d) + 1 AS DATE) END AS valid_to
+  FROM price_starts GROUP BY product_code, period, unit_price
+)"""
+
+CUSTOMER_DIMENSION = f"""
+dim_instants AS (
+  SELECT id, valid_from AS t FROM customer_image
+  UNION SELECT s.customer_id, s.valid_from FROM status_timeline s
+  WHERE s.valid_from > (SELECT min(valid_from) FROM customer_image i WHERE i.id = s.customer_id)
+),
+dim_values AS (
+  SELECT d.id, d.t, coalesce(k.customer_key, -1) AS customer_key, i.first_name, i.last_name,
+         regexp_replace(coalesce(trim(i.email), ''), '(?s)^(.{{3}})[^@]*(@.*)$', '\\1***\\2') AS email, s.state
+  FROM dim_instants d JOIN customer_image i ON i.id = d.id AND i.valid_from <= d.t AND d.t < i.valid_to
+  LEFT JOIN status_timeline s ON s.customer_id = d.id AND s.valid_from <= d.t AND d.t < s.valid_to
+  LEFT JOIN issued_keys k ON k.domain_cd = 'retail' AND k.customer_nk = coalesce(trim(i.email), '')
+),
+customer_dimension AS (
+  SELECT id, customer_key, first_name, last_name, email, state, t AS valid_from,
+         coalesce(lead(t) OVER (PARTITION BY id ORDER BY t), {END}) AS valid_to
+  FROM (SELECT *, row_number() OVER w AS k, lag(row(customer_key, first_name, last_name, email, state)) OVER w AS before
+        FROM dim_values WINDOW w AS (PARTITION BY id ORDER BY t))
+  WHERE k = 1 OR before IS DISTINCT FROM row(customer_key, first_name, last_name, email, state)
+)"""
+
 FEEDS = [("orders", "raw_orders"), ("payments", "raw_payments"), ("customers", "raw_customers"),
          ("product_catalog", "raw_product_catalog")]
 LANDING_INVENTORY = " UNION ALL ".join(
@@ -433,6 +485,36 @@ REFERENCE_SQL: dict[str, str] = {
         f"SELECT {STAGED} FROM raw_customers WHERE extract_date > coalesce("
         f"(SELECT max(extract_date) FROM raw_customers WHERE extract_date <= {IMAGE_CUTOFF}), DATE '0001-01-01')"),
     "register_landing_feeds": LANDING_INVENTORY,
+    "product_price_history": with_ctes(PRICE_HISTORY, select="SELECT * FROM price_history"),
+    "customer_dimension": with_ctes(ISSUED_KEYS, CUSTOMER_IMAGE, STATUS_TIMELINE, CUSTOMER_DIMENSION,
+                                    select="SELECT * FROM customer_dimension"),
+    "sales_star_schema": with_ctes(
+        ISSUED_KEYS, CUSTOMER_IMAGE, STATUS_TIMELINE, CUSTOMER_DIMENSION, PRICE_HISTORY, ORDER_ROWS, select=(
+            "SELECT o.id AS order_key, o.order_tstmp AS order_dttm, coalesce(c.customer_key, -1) AS customer_key,"
+            " c.valid_from AS customer_valid_from, o.product_code, p.valid_from AS product_valid_from,"
+            " p.unit_price AS list_price, o.order_status, o.quantity, o.unit_price, o.checkout_sum FROM order_rows o"
+            " LEFT JOIN customer_dimension c ON c.id = o.customer_id AND c.valid_from = coalesce("
+            "(SELECT max(valid_from) FROM customer_dimension v WHERE v.id = o.customer_id AND v.valid_from <= o.order_tstmp),"
+            " (SELECT min(valid_from) FROM customer_dimension v WHERE v.id = o.customer_id))"
+            " LEFT JOIN price_history p ON p.product_code = o.product_code"
+            " AND p.valid_from <= CAST(o.order_tstmp AS DATE) AND CAST(o.order_tstmp AS DATE) < p.valid_to")),
+    "monthly_product_sales": with_ctes(ORDER_ROWS, f"""
+sales AS (
+  SELECT CAST(date_trunc('month', order_tstmp) AS DATE) AS month, {code('product_code')} AS product_cd,
+         count(*) AS order_count, CAST(sum(quantity) AS BIGINT) AS quantity,
+         CAST(sum(checkout_sum) AS DECIMAL(28,2)) AS sales_amt,
+         count(*) FILTER (WHERE order_status = 'returned') AS returned_count
+  FROM order_rows GROUP BY 1, 2
+)""", select=(
+        "SELECT s.*, CAST(s.sales_amt AS DOUBLE) / nullif(CAST(sum(s.sales_amt) OVER (PARTITION BY s.month) AS DOUBLE), 0)"
+        " AS sales_share, b.sales_amt AS previous_amt FROM sales s LEFT JOIN sales b"
+        " ON b.product_cd IS NOT DISTINCT FROM s.product_cd AND b.month + INTERVAL 1 MONTH = s.month")),
+    "customer_lifetime_value": with_ctes(ISSUED_KEYS, DISC_CUSTOMER, ORDER_ROWS, select=(
+        "SELECT customer_key, t AS valid_from, coalesce(lead(t) OVER w, " + END + ") AS valid_to,"
+        " CAST(sum(n) OVER w AS BIGINT) AS order_count, CAST(sum(amt) OVER w AS DECIMAL(28,2)) AS lifetime_amt"
+        " FROM (SELECT k.customer_key, o.order_tstmp AS t, count(*) AS n, sum(o.checkout_sum) AS amt"
+        " FROM order_rows o JOIN key_by_id k ON k.id = o.customer_id WHERE k.customer_key IS NOT NULL GROUP BY 1, 2)"
+        " WINDOW w AS (PARTITION BY customer_key ORDER BY t)")),
     "late_landing_report": " UNION ALL ".join(
         f"SELECT '{feed}' AS feed, extract_date, count(*) AS rows,"
         f" count(*) FILTER (WHERE date_diff('day', CAST({col} AS DATE), extract_date) > 1) AS late_rows,"

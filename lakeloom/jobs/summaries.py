@@ -11,6 +11,8 @@ from lakeloom.operators.history import valid_at
 from lakeloom.plans import summaries as plan
 from lakeloom.plans.discovery import product_catalog
 from lakeloom.plans.marts import AS_OF, product_popularity
+from lakeloom.plans.summary_store import CustomerSummaryHistory, ProductSummaryHistory
+from lakeloom.session import scratch_path
 
 # Default instant for reading a summary as it stood in the past.
 PAST_INSTANT = "2023-06-30 00:00:00"
@@ -34,9 +36,19 @@ def product_summary(spark: SparkSession, root: str) -> DataFrame:
     return plan.product_summary(catalog, orders)
 
 
+def _loads(orders: DataFrame) -> list[DataFrame]:
+    """Orders as two loads see them: the backlog before the latest extract day, then everything."""
+    first, last = orders.agg(F.min("extract_date"), F.max("extract_date")).first()
+    return [orders] if first == last else [orders.where(F.col("extract_date") < F.lit(last)), orders]
+
+
 def customer_product_summary_history(spark: SparkSession, root: str) -> DataFrame:
     """Customer-product summary history over one load per order extract day."""
-    return plan.customer_product_summary_history(keyed_order_table(spark, root, keep=("extract_date",)))
+    orders = keyed_order_table(spark, root, keep=("extract_date",))
+    store = CustomerSummaryHistory(spark, scratch_path(spark, "sum_customer_product"))
+    for landed_so_far in _loads(orders):
+        store.load(landed_so_far)
+    return store.history()
 
 
 def _catalog_with_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +59,11 @@ def _catalog_with_landing(spark: SparkSession, root: str) -> DataFrame:
 def product_summary_history(spark: SparkSession, root: str) -> DataFrame:
     """Product summary history over one load per order extract day."""
     orders = _orders_without_keys(spark, root)
-    return plan.product_summary_history(_catalog_with_landing(spark, root), orders)
+    catalog = _catalog_with_landing(spark, root)
+    store = ProductSummaryHistory(spark, scratch_path(spark, "sum_product"))
+    for landed_so_far in _loads(orders):
+        store.load(catalog, landed_so_far)
+    return store.history()
 
 
 def customer_product_summary_as_of(spark: SparkSession, root: str, t: str = PAST_INSTANT) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeloom.operators.history import merge_change_points, resolve_change_points, timeline
+from lakeloom.operators.history import delta_after, merge_change_points, resolve_change_points, timeline
 from lakeloom.sources.lake import StateSet
 
 STATUS_KEYS = ["customer_id"]
@@ -45,17 +45,6 @@ def _status_history(points: DataFrame) -> DataFrame:
             .select(*STATUS_COLUMNS))
 
 
-def merge_status_batch(changes: DataFrame, history: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of (possibly late) status events into stored change points and history.
-
-    Only customers in the batch are rewritten; an event older than stored periods splits them
-    exactly. Returns ``(changes, history)``.
-    """
-    fresh = status_change_points(batch)
-    return merge_change_points(changes, fresh, STATUS_KEYS, "changed_at", STATUS_WINNER,
-                               STATUS_PAYLOAD, history=history, split_keys=True)
-
-
 def customer_image_history(staged: DataFrame) -> DataFrame:
     """Valid-time versions of each source customer id, one change point per landing.
 
@@ -85,15 +74,23 @@ def latest_customer_rows(customers: DataFrame) -> DataFrame:
                        F.col("_b.d").alias("extract_date"), "extract_count")
 
 
-class StatusHistoryStore:
-    """Stored status history with the change points it came from, merged batch by batch.
+class HistoryStore:
+    """A stored valid-time history with the change points it came from, merged batch by batch.
+
+    The first batch creates the history. Later ones rewrite only the keys they hold, wherever in
+    time their rows fall, and a replayed batch changes nothing. Both tables are committed together
+    as one new version on every merge, so a stop at any point leaves the previous pair readable,
+    and a merge never overwrites the files it reads.
 
-    Both tables are committed together as one new version on every merge, so a stop at any point
-    leaves the previous pair readable, and a merge never overwrites the files it reads.
+    At most one row per key and instant ``ts`` counts: the greatest in ``winner`` order. Rows
+    without an instant are left out. ``split_keys`` is for instants of any number per key.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], ts: str, winner: list[str],
+                 payload: list[str], split_keys: bool = False):
         self.tables = StateSet(spark, path)
+        self.keys, self.ts, self.winner, self.payload = keys, ts, winner, payload
+        self.split_keys = split_keys
 
     def changes(self) -> DataFrame | None:
         return self.tables.read("changes")
@@ -102,15 +99,38 @@ class StatusHistoryStore:
         return self.tables.read("history")
 
     def apply(self, batch: DataFrame) -> None:
-        """Merge a batch of landed events; only customers in the batch are rewritten."""
+        """Merge a batch of landed rows."""
+        carried = list(dict.fromkeys([*self.winner, *self.payload]))
+        fresh = resolve_change_points(batch.where(F.col(self.ts).isNotNull()), self.keys, self.ts,
+                                      self.winner, carried)
         stored = self.changes()
         if stored is None:
-            changes = status_change_points(batch)
-            history = _status_history(changes)
+            changes = fresh
+            history = timeline(fresh, self.keys, self.ts, self.payload, split_keys=self.split_keys)
         else:
-            changes, history = merge_status_batch(stored, self.history(), batch)
+            changes, history = merge_change_points(stored, fresh, self.keys, self.ts, self.winner, self.payload,
+                                                   history=self.history(), split_keys=self.split_keys)
         self.tables.write({"changes": changes, "history": history})
 
+    def load_new(self, staged: DataFrame) -> None:
+        """Merge the staged rows landed after the history's latest period start."""
+        self.apply(delta_after(staged, self.history(), self.ts, "valid_from"))
+
+
+def status_store(spark: SparkSession, path: str) -> HistoryStore:
+    """Account-state history, for events of any instant that may land late."""
+    return HistoryStore(spark, path, STATUS_KEYS, "changed_at", STATUS_WINNER, STATUS_PAYLOAD, split_keys=True)
+
+
+def customer_image_store(spark: SparkSession, path: str) -> HistoryStore:
+    """Historical source image of customers, one change point per landing."""
+    return HistoryStore(spark, path, ["id"], "last_update_ts", CUSTOMER_WINNER, CUSTOMER_PAYLOAD)
+
+
+def order_image_store(spark: SparkSession, path: str) -> HistoryStore:
+    """Historical source image of orders, one change point per landing."""
+    return HistoryStore(spark, path, ["id"], "last_update_ts", ORDER_WINNER, ORDER_PAYLOAD)
+
 
 def status_transitions(order_history: DataFrame) -> DataFrame:
     """Each change of an order's landed status, with the days spent in the previous status.

@@ -9,7 +9,7 @@ the previous change point, which changes nothing).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.columns import END_OF_TIME, at, code_form, cut_text
@@ -46,13 +46,17 @@ def orders_by_code(orders: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataF
                  F.max("order_dttm").alias("_last")))
 
 
+def product_group() -> dict[str, Column]:
+    """What makes catalogue rows one product of the summary: normalized code and case-folded name."""
+    return {"_group_cd": code_form("product_cd"), "_group_name": F.lower(cut_text("product_name", NAME_LENGTH))}
+
+
 def _catalogue_groups(catalog: DataFrame) -> DataFrame:
     """Catalogue rows with their group: normalized code and case-folded name cut to 200."""
-    cut = cut_text("product_name", NAME_LENGTH)
     return catalog.select(F.col("product_cd").alias("_code"), *(
         [F.col("extract_date")] if "extract_date" in catalog.columns else []),
-        code_form("product_cd").alias("_group_cd"), F.lower(cut).alias("_group_name"),
-        cut.alias("_name"))
+        *[column.alias(name) for name, column in product_group().items()],
+        cut_text("product_name", NAME_LENGTH).alias("_name"))
 
 
 def product_summary(catalog: DataFrame, orders: DataFrame) -> DataFrame:
@@ -110,15 +114,18 @@ def customer_product_summary_history(orders: DataFrame) -> DataFrame:
     return timeline(resolved, keys, "valid_from", payload).select(*CUSTOMER_SUMMARY_COLUMNS)
 
 
-def product_summary_history(catalog: DataFrame, orders: DataFrame) -> DataFrame:
+def product_summary_history(catalog: DataFrame, orders: DataFrame,
+                            load_days: DataFrame | None = None) -> DataFrame:
     """Valid-time history of the product summary over one load per order extract day.
 
     A load on day ``d`` sees the catalogue rows and orders landed by ``d``. A catalogue row takes
     effect at the first load on or after its landing day. Its orders landed up to then count at
     that load, and later ones at their own day, so each group's running totals can be built from
-    per-code daily totals in one pass.
+    per-code daily totals in one pass. ``load_days`` names the days with a load where ``orders``
+    holds only some products' orders.
     """
-    load_days = orders.select("extract_date").distinct()
+    if load_days is None:
+        load_days = orders.select("extract_date").distinct()
     groups = _catalogue_groups(catalog)
     effective = _first_load_on_or_after(groups.select("extract_date").distinct(), load_days)
     rows = (groups.join(effective, "extract_date")

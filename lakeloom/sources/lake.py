@@ -150,7 +150,7 @@ def delete_insert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataF
     for k in keys:
         present = present & F.col(k).isNotNull()
     batch_keys = batch.select(*keys).where(present).distinct()
-    return target.join(batch_keys, keys, "left_anti").unionByName(batch)
+    return target.join(batch_keys, keys, "left_anti").select(*target.columns).unionByName(batch)
 
 
 class StateSet:

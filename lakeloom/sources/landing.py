@@ -118,6 +118,26 @@ def stage_feed(df: DataFrame, ts_col: str | None = "last_update_ts",
     return out
 
 
+def _typed(name: str, dtype: str) -> Column:
+    """Landed text as ``dtype``; text that does not fit the type stops the load."""
+    value = F.col(name).try_cast(dtype)
+    message = F.concat(F.lit(f"column {name} does not hold {dtype}: "), F.col(name))
+    return F.when(F.col(name).isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value).alias(name)
+
+
+def stage_text_feed(df: DataFrame, types: dict[str, str], run_ts: str, ts_col: str = "last_update_ts",
+                    drop: tuple[str, ...] = ("location",), location: str = "location") -> DataFrame:
+    """Staged feed from columns that landed as text.
+
+    Columns named in ``types`` are converted, all others stay as landed, and transport columns in
+    ``drop`` are left out. The landing timestamp is the day in the landing path at midnight, or the
+    run time where the path holds none.
+    """
+    landed_at = F.coalesce(extract_date_of(location).cast("timestamp_ntz"), F.lit(run_ts).cast("timestamp_ntz"))
+    columns = [_typed(c, types[c]) if c in types else F.col(c) for c in df.columns if c not in drop]
+    return df.select(*columns, landed_at.alias(ts_col))
+
+
 def landing_inventory(df: DataFrame, feed: str) -> DataFrame:
     """One row per landing file of a feed: its path, the day in the path and its row count."""
     return (df.groupBy("location")

@@ -14,7 +14,7 @@ from lakeloom.functions.columns import END_OF_TIME, at, code_form
 from lakeloom.operators.keys import issue_keys
 from lakeloom.plans import marts, summaries
 from lakeloom.plans.discovery import RETAIL, RUN_TS, keyed_orders, latest_order_rows, product_catalog
-from lakeloom.plans.images import StatusHistoryStore
+from lakeloom.plans.images import status_store
 from lakeloom.sources.key_store import KeyStore
 from lakeloom.sources.lake import StateSet
 from lakeloom.streaming.feeds import (
@@ -34,7 +34,7 @@ def status_timeline_stream(spark: SparkSession, landing: str, workdir: str,
     in the batch. Winners are decided by landing day and event id, so the final timeline does not
     depend on arrival order or batch sizes, and a replayed batch changes nothing.
     """
-    store = StatusHistoryStore(spark, f"{workdir}/status")
+    store = status_store(spark, f"{workdir}/status")
     events = landing_stream(spark, landing, "customer_status_changes", max_files_per_trigger)
     run_until_caught_up(events, f"{workdir}/_checkpoint", lambda batch, _: store.apply(batch))
     return store.history()

@@ -13,7 +13,8 @@ from tests.conftest import duck, rows_of
 # Set LAKELOOM_TEST_SCALES (comma-separated) to compare at other scales, e.g. "sf0.01".
 SCALES = os.environ.get("LAKELOOM_TEST_SCALES", "sf0.001,odd").split(",")
 
-JOB_MODULES = ["staging", "keys", "discovery", "summaries", "marts", "quality", "history", "warehouse"]
+JOB_MODULES = ["staging", "keys", "discovery", "summaries", "marts", "quality", "history", "warehouse",
+               "sales"]
 
 
 def job(name: str):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeloom.jobs import history, marts, staging
 from lakeloom.jobs.tables import landed
 from lakeloom.operators.keys import KeySpec, issue_keys, lookup_key
-from lakeloom.plans.images import StatusHistoryStore, status_timeline
+from lakeloom.plans.images import status_store, status_timeline
 from lakeloom.sources.key_store import KeyStore
 from lakeloom.sources.lake import publish_table, read_published
 from lakeloom.sources.landing import KEY_TABLE_SCHEMA
@@ -84,7 +84,7 @@ def test_failed_publish_keeps_previous_version(spark):
 @pytest.mark.parametrize("cuts", [["2022-06-30"], ["2021-12-31", "2023-01-31", "2024-03-31"]])
 def test_status_batches_in_any_grouping_equal_one_pass(spark, data_dir, cuts):
     events = landed(spark, f"{data_dir}/sf0.001", "customer_status_changes")
-    store = StatusHistoryStore(spark, scratch() + "/status")
+    store = status_store(spark, scratch() + "/status")
     bounds = [None, *[dt.date.fromisoformat(c) for c in cuts], None]
     for low, high in zip(bounds, bounds[1:]):
         batch = events
