@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeloom.operators.history import delta_after, merge_change_points, resolve_change_points, timeline
+from lakeloom.functions.columns import END_OF_TIME, at
+from lakeloom.operators.history import delta_after, merge_change_points, resolve_change_points, timeline, touched
 from lakeloom.sources.lake import StateSet
 
 STATUS_KEYS = ["customer_id"]
@@ -149,3 +150,38 @@ def status_transitions(order_history: DataFrame) -> DataFrame:
     return changed.select(F.col("id").alias("order_id"), "from_status",
                           F.col("order_status").alias("to_status"), F.col("valid_from").alias("changed_at"),
                           F.datediff(F.to_date("valid_from"), F.to_date("_since")).alias("days_in_previous"))
+
+
+def full_extract_history(rows: DataFrame, instants: DataFrame, ts: str, payload: list[str]) -> DataFrame:
+    """Versions per ``id`` from full extracts, in which a missing id counts as deleted.
+
+    ``rows`` holds each extract's rows (one per id) with its instant ``ts``; ``instants`` lists all
+    extracts, also empty ones. A version ends at the next extract that shows other values or lacks
+    the id; an id that returns starts a new version.
+    """
+    # One row per extract, so this window stays small.
+    following = instants.select(ts).distinct().select(ts, F.lead(ts).over(Window.orderBy(ts)).alias("_next"))
+    w = Window.partitionBy("id").orderBy(ts)
+    same = F.lag("_next").over(w).eqNullSafe(F.col(ts))
+    for column in payload:
+        same = same & F.lag(column).over(w).eqNullSafe(F.col(column))
+    shown = rows.join(following, ts).withColumn("_new", (~same).cast("int"))
+    return (shown.withColumn("_version", F.sum("_new").over(w)).groupBy("id", "_version", *payload)
+            .agg(F.min(ts).alias("valid_from"), F.max(F.coalesce("_next", at(END_OF_TIME))).alias("valid_to"))
+            .select("id", *payload, "valid_from", "valid_to"))
+
+
+def merge_full_extract(history: DataFrame, extract: DataFrame, instant: str, payload: list[str]) -> DataFrame:
+    """Merge the next full extract, taken at ``instant``, into a history of full extracts.
+
+    Open versions that the extract no longer shows end at its instant; new values open a version.
+    Merging the latest extract again changes nothing.
+    """
+    end = at(END_OF_TIME)
+    still_open, closed = history.where(F.col("valid_to") == end), history.where(F.col("valid_to") != end)
+    columns = ["id", *payload]
+    shown = touched(still_open, extract, columns, "left_semi")
+    gone = touched(still_open, extract, columns, "left_anti").withColumn("valid_to", at(instant))
+    fresh = touched(extract.select(*columns), still_open, columns, "left_anti").select(
+        *columns, at(instant).alias("valid_from"), end.alias("valid_to"))
+    return closed.unionByName(shown).unionByName(gone).unionByName(fresh)
