@@ -183,7 +183,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     features = stored(document_features(rows, word_vectors(rows.select("text"))), "document-features")
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).filter(
         "label is not null")
-    sample = features.join(known, "id").orderBy(F.xxhash64("id"), "id", "label").limit(max_labelled).toPandas()
+    labelled = stored(features.join(known, "id"), "labelled-features")
+    # Only about as many rows as wanted pass this bound, so no task sends a whole sample of its own.
+    share = min(1.0, 1.5 * max_labelled / max(labelled.count(), 1))
+    least = F.xxhash64("id") <= int(2**64 * share) - 2**63 if share < 1 else F.lit(True)
+    sample = labelled.filter(least).orderBy(F.xxhash64("id"), "id", "label").limit(max_labelled).toPandas()
     if not len(sample):
         return features.select("id", F.lit(0.5).alias("score"))
     network = Network(np.stack(sample["features"]).astype(np.float64), sample["label"].to_numpy())
