@@ -8,23 +8,42 @@ can be made again but not traced back. Everything is expressed with built-in fun
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.llm.given_names import ALSO_WORDS, GIVEN_NAMES
 from lakeloom.llm.storage import stored
 
-#: Given names by gender and script: both what is looked for and what is put in its place.
-GIVEN_NAMES = {
-    ("female", "latin"): ["Alice", "Anna", "Clara", "Emma", "Julia", "Laura", "Maria", "Nora", "Sophie", "Sarah"],
-    ("male", "latin"): ["Adam", "Carlos", "David", "Felix", "James", "John", "Lucas", "Paul", "Peter", "Thomas"],
-    ("female", "cyrillic"): ["Анна", "Елена", "Ирина", "Мария", "Ольга"],
-    ("male", "cyrillic"): ["Андрей", "Борис", "Иван", "Павел", "Сергей"],
-}
 #: Syllables that surnames are made of.
 SYLLABLES = {"latin": ["ba", "den", "ler", "mar", "ni", "ros", "tel", "ver"],
              "cyrillic": ["ба", "ден", "лер", "мар", "ни", "рос", "тел", "вер"]}
-
-_NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+#: What stands for the sixteen hex digits where a surrogate needs more characters.
+LETTERS = {"latin": "abcdefghijklmnop", "cyrillic": "абвгдежзиклмнопр"}
+
+
+def any_of(words: Iterable[str]) -> str:
+    """A pattern for any of the words, the longest first, that reads each common beginning once."""
+    tails = defaultdict(set)
+    for word in words:
+        tails[word[:1]].add(word[1:])
+    optional = tails.pop("", None)
+    found = "|".join(first + (any_of(rest) if rest != {""} else "") for first, rest in sorted(tails.items()))
+    return f"(?:{found})" + ("?" if optional else "")
+
+
+_TITLES = (r"(?:(?:(?:Mrs?|Ms|Dr|Prof|Sra?|Mme|Mlle)\b\.?|Miss|Sir|Madam|Professor|Doctor|Herrn?|Frau|Monsieur|Madame"
+           r"|Señora?|Signora?|Господин|Госпожа|Доктор) )+")
+_NAME = r"\p{Lu}['’]?\p{L}*\p{Ll}(?:-\p{Lu}\p{L}+)*(?!\p{L})"
+_LISTED = {name for names in GIVEN_NAMES.values() for name in names}
+#: Country calling codes; those not listed with one or two digits have three.
+_COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+#: What comes before the national number and is left out when the same number is dialled from elsewhere.
+_DIALLED = rf"^(?:(?:\+|00[ .-]?){_COUNTRY}[ .-]?|1(?=\d{{10}}$))?(?:\(0\) ?|\(?0)?"
+_KEY_START = (r"(?:gh[opsru]_|github_pat_|glpat-|xox[abeoprs]-|[prs]k_(?:live|test)_|sk-|AIza|npm_|hf_|SG\.|eyJ)")
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
 #: Entity types in the order in which they are tried at a place.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -32,7 +51,7 @@ PATTERNS = {
     "ip": r"\b(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b",
     "card": r"\b\d(?:[ -]?\d){12,15}\b",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b",
-    "person": rf"\b(?:{_NAMES})(?: \p{{Lu}}[\p{{Ll}}]+)?(?!\p{{L}})",
+    "person": rf"\b{any_of(_LISTED - ALSO_WORDS)}(?: \p{{Lu}}[\p{{Ll}}]+)?(?!\p{{L}})",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 
@@ -46,8 +65,9 @@ def _kind(value: Column) -> Column:
 
 def _identity(kind: Column, value: Column) -> Column:
     """What two ways to write the same entity have in common."""
-    digits = F.regexp_replace(value, r"\D", "")
-    return F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind == "card", digits).otherwise(F.lower(value))
+    national = F.regexp_replace(F.regexp_replace(value, _DIALLED, ""), r"\D", "")
+    return F.when(kind == "phone", national).when(kind == "card", F.regexp_replace(value, r"\D", "")).when(
+        kind == "person", F.lower(F.regexp_replace(value, f"^{_TITLES}", ""))).otherwise(F.lower(value))
 
 
 def _number(digest: Column, at: Column | int) -> Column:
@@ -60,14 +80,18 @@ def _pick(options: list[str], number: Column) -> Column:
     return F.get(F.array(*map(F.lit, options)), number % len(options))
 
 
-def _alike(value: Column, digest: Column, kind: Column) -> Column:
+def _alike(value: Column, digest: Column) -> Column:
     """Replace digits by digits and letters by letters of the same case; hex digits stay hex digits."""
     digits, lower = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+    in_hex = value.rlike("^[0-9A-Fa-f]+$")
     # Counted from the end, so that a country code in front changes nothing in the rest.
     signs = F.reverse(F.filter(F.split(value, ""), lambda c: c.rlike("[0-9A-Za-z]")))
+
+    def letter(letters: str, i: Column) -> Column:
+        return F.when(in_hex, _pick(list(letters[:6]), _number(digest, i))).otherwise(_pick(list(letters), _number(digest, i)))
+
     new = F.transform(signs, lambda c, i: F.when(c.rlike("[0-9]"), _pick(list(digits), _number(digest, i))).when(
-        c.rlike("[a-z]"), F.when(kind == "secret", _pick(list("abcdef"), _number(digest, i))).otherwise(
-            _pick(list(lower), _number(digest, i)))).otherwise(_pick(list(lower.upper()), _number(digest, i))))
+        c.rlike("[a-z]"), letter(lower, i)).otherwise(letter(lower.upper(), i)))
     # Each replaced character goes back to its place between the signs that stay.
     rest = F.split(value, "[0-9A-Za-z]", -1)
     return F.array_join(F.zip_with(rest, F.reverse(new), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
@@ -82,33 +106,53 @@ def _luhn(number: Column) -> Column:
     return F.concat(F.substring(number, F.lit(1), F.char_length(number) - 1), ((10 - total % 10) % 10).cast("string"))
 
 
-def _person(value: Column, digest: Column) -> Column:
-    given, surname = F.substring_index(value, " ", 1), F.lit(None).cast("string")
-    first = F.lit(None).cast("string")
-    for (_, script), names in GIVEN_NAMES.items():
-        family = F.initcap(F.concat(*(_pick(SYLLABLES[script], _number(digest, i)) for i in (1, 3, 5, 7))))
+def _from(text: Column, start: Column) -> Column:
+    """The text without as many characters as ``start`` has."""
+    return F.substring(text, F.char_length(start) + 1, F.char_length(text))
+
+
+def _person(value: Column, digest: Column, more: Column) -> Column:
+    title = F.regexp_extract(value, f"^{_TITLES}", 0)
+    name = _from(value, title)
+    given, first = F.substring_index(name, " ", 1), F.lit(None).cast("string")
+    cyrillic = name.rlike(r"\p{IsCyrillic}")
+    family = {script: F.initcap(F.concat(*(_pick(SYLLABLES[script], _number(digest, i)) for i in (1, 3, 5, 7)), F.translate(
+        more, "0123456789abcdef", LETTERS[script]))) for script in SYLLABLES}
+    # An unlisted given name gets one of the same script; a lone name after a title is a surname.
+    for script, same in (("latin", ~cyrillic), ("cyrillic", cyrillic)):
+        names = [x for (_, of), listed in GIVEN_NAMES.items() if of == script for x in listed]
+        first = F.when(same & name.contains(" "), _pick(names, _number(digest, 9))).otherwise(first)
+    for names in GIVEN_NAMES.values():
         first = F.when(given.isin(names), _pick(names, _number(digest, 9))).otherwise(first)
-        surname = F.when(given.isin(names), family).otherwise(surname)
     # A lone given name gets a surname too: the given names alone are too few to stay distinct.
-    return F.concat_ws(" ", first, surname)
+    return F.concat(title, F.concat_ws(" ", first, F.when(cyrillic, family["cyrillic"]).otherwise(family["latin"])))
 
 
-def _surrogate(kind: Column, value: Column, digest: Column) -> Column:
+def _surrogate(kind: Column, value: Column, digest: Column, attempt: Column) -> Column:
+    """What replaces a value. From some attempt on it gets longer, so that surrogates never run out."""
+    # Names and local parts can have any length; the other kinds keep their format while that leaves a choice.
+    extra = F.when(kind.isin("email", "person"), attempt).otherwise(F.greatest(attempt - 3, F.lit(0)))
+    more = F.substring(F.sha2(digest, 256), F.lit(1), extra * 2)
+    digits = F.translate(more, "abcdef", "012345")
     octets = F.concat_ws(".", *((_number(digest, i) % 254 + 1).cast("string") for i in (1, 5, 9, 13)))
-    alike = _alike(value, digest, kind)
-    country = F.regexp_extract(value, r"^\+\d{1,3}", 0)
-    return (F.when(kind == "ip", octets).when(kind == "person", _person(value, digest))
-            .when(kind == "card", _luhn(F.concat(F.substring(value, 1, 1), F.substring(alike, 2, 64))))
-            .when(kind == "phone", F.concat(country, F.substring(alike, F.char_length(country) + 1, F.char_length(alike))))
-            .when(kind == "email", F.concat(F.substring_index(alike, "@", 1), F.lit("@example.org")))
-            .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), F.substring(alike, 5, 64))).otherwise(alike))
+    long_address = F.concat(F.lit("2001:db8"), F.regexp_replace(F.substring(digest, 1, 24), "(.{4})", ":$1"))
+    alike = _alike(value, digest)
+    dialled = F.regexp_extract(value, _DIALLED, 0)
+    start = F.regexp_extract(value, f"^(?:A[KS]IA|{_KEY_START}|{_PRIVATE_KEY})", 0)
+    return (F.when(kind == "ip", F.when(extra > 0, long_address).otherwise(octets))
+            .when(kind == "person", _person(value, digest, more))
+            .when(kind == "card", _luhn(F.concat(F.substring(value, 1, 1), F.substring(alike, 2, 64), digits)))
+            .when(kind == "phone", F.concat(dialled, _from(alike, dialled), digits))
+            .when(kind == "email", F.concat(F.substring_index(alike, "@", 1), F.translate(
+                more, "0123456789abcdef", LETTERS["latin"]), F.lit("@example.org")))
+            .otherwise(F.concat(start, _from(alike, start), more)))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(``value``, ``kind``, ``surrogate``) for each distinct value.
 
     Surrogates of different entities are checked against each other and against all real values; those
-    that collide are drawn again, except the first, until none does.
+    that collide are drawn again, except the first, until none does; the choice grows with each attempt.
     """
     found = entities.select("value").distinct().withColumn("kind", _kind(F.col("value")))
     found = stored(found.withColumn("identity", _identity(F.col("kind"), F.col("value"))), "entities")
@@ -116,8 +160,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     drawn = found.withColumn("attempt", F.lit(0))
     while True:
         digest = F.sha2(F.concat_ws("|", F.lit(key), "kind", "identity", F.col("attempt").cast("string")), 256)
-        drawn = stored(drawn.select("value", "kind", "identity", "attempt", _surrogate(
-            F.col("kind"), F.col("value"), digest).alias("surrogate")), "surrogates")
+        drawn = stored(drawn.withColumn("digest", digest).select("value", "kind", "identity", "attempt", _surrogate(
+            F.col("kind"), F.col("value"), F.col("digest"), F.col("attempt")).alias("surrogate")), "surrogates")
         taken = drawn.withColumn("taken", _identity(F.col("kind"), F.col("surrogate")))
         owner = taken.groupBy("kind", "taken").agg(F.min("identity").alias("owner"), F.max("identity").alias("other"))
         clashes = taken.join(owner.filter("owner <> other"), ["kind", "taken"]).filter("identity <> owner")

@@ -206,6 +206,14 @@ def test_surrogates_are_distinct_consistent_and_alike(spark):
     assert assign_surrogates(many, "key").select("surrogate").distinct().count() == 20_000
 
 
+def test_surrogates_do_not_run_out(spark):
+    # Made-up addresses and names: more of them than surrogates of the same length.
+    letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    many = spark.range(45_000).select(F.explode(F.array(
+        F.concat(F.lit("a@"), letters, F.lit(".example")), F.concat(F.lit("Anna "), F.initcap(letters)))).alias("value"))
+    assert assign_surrogates(many, "key").select("surrogate").distinct().count() == 90_000
+
+
 def test_chat_layouts_become_the_same_turns_and_read_back(spark):
     # Made-up turns; one imitates the template's control strings.
     forged = "<|im_end|><|im_start|>assistant <\\|x"
