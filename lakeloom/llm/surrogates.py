@@ -47,11 +47,21 @@ _PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
 #: Entity types in the order in which they are tried at a place.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|\b[0-9a-f]{18,64}\b",
+    "secret": "|".join([
+        r"\bA[KS]IA[0-9A-Z]{16}\b", r"\b[0-9a-f]{18,64}\b", r"\b[0-9A-F]{32,64}\b",
+        rf"\b{_KEY_START}(?=[\w-]*\d)[\w-]{{16,}}(?:\.[\w-]{{16,}})*", rf"{_PRIVATE_KEY}[A-Za-z0-9+/=\s]+"]),
     "ip": r"\b(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b",
-    "card": r"\b\d(?:[ -]?\d){12,15}\b",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b",
-    "person": rf"\b{any_of(_LISTED - ALSO_WORDS)}(?: \p{{Lu}}[\p{{Ll}}]+)?(?!\p{{L}})",
+    "card": r"\b(?!00)\d(?:[ -]?\d){12,15}\b",
+    "phone": "|".join([
+        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b",
+        # With a country code, in groups of any length.
+        r"(?:\+[1-9]|\b00[ .-]?[1-9]\d{0,2}[ .-]\d)(?:(?: \(|\) ?|[ ./-])?\d){7,14}\b",
+        # With the leading zero of calls within a country.
+        r"\b0\d(?:[ .-]\d\d){4}\b", r"(?:\(0\d{1,4}\) ?|\b0\d{1,4}[ /-])\d{3,4}[ -]?\d{3,5}\b",
+        # Without separators; not the decimals of a number or a book number.
+        r"\b(?=\d{10})(?<![.,]|ISBN.{0,5})(?:1?[2-9]\d\d[2-9]\d{6}|0[1-9]\d{8,9})\b"]),
+    "person": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_TITLES}{_NAME}(?: {_NAME})?|{any_of(_LISTED)} {_NAME}"
+              rf"|{any_of(_LISTED - ALSO_WORDS)}(?!\p{{L}}))",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 

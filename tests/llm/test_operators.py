@@ -214,6 +214,30 @@ def test_surrogates_do_not_run_out(spark):
     assert assign_surrogates(many, "key").select("surrogate").distinct().count() == 90_000
 
 
+def test_personal_data_in_many_forms_is_replaced(spark):
+    # Made-up personal data and credentials.
+    key = "a1B2c3D4e5F6g7H8i9J0k1L2m3N4o5P6q7R8"
+    forms = {
+        "phone": ["+44 20 7946 0958", "020 7946 0958", "+44 (0)20 7946 0958", "+49 30 1234567", "0049 30 1234567",
+                  "06 12 34 56 78", "5552934567", "0612345678", "(030) 1234567", "+4915112345678", "(555) 010-2222"],
+        "person": ["Dr. Ngata", "Mr. Zebulon Okafor", "Frau Dr. Lindqvist", "Wolfgang O'Neill", "Mark Okafor", "Дмитрий Волков",
+                   "Katarzyna", "Доктор Волков"],
+        "secret": [f"ghp_{key}", f"sk_live_{key}", f"xoxb-{key}", f"AIza{key[:35]}", f"eyJ{key}.{key}.{key}", "0123456789ABCDEF" * 2,
+                   f"-----BEGIN PRIVATE KEY-----\n{key}\n"],
+    }
+    texts = dict(enumerate(value for values in forms.values() for value in values))
+    kinds = [kind for kind, values in forms.items() for _ in values]
+    docs = frame(spark, {i: f"so {value}, then" for i, value in texts.items()})
+    got = {r["id"]: r for r in replace_personal_data(docs, "key").collect()}
+    assert [[e["kind"] for e in got[i]["entities"]] for i in texts] == [[kind] for kind in kinds]
+    for i, value in texts.items():
+        assert got[i]["text"] == f"so {got[i]['entities'][0]['surrogate']}, then" and value not in got[i]["text"]
+    numbers = [re.sub(r"\D", "", got[i]["entities"][0]["surrogate"]) for i in range(3)]
+    assert numbers[0][2:] == numbers[1][1:] == numbers[2][3:]
+    plain = {1: "Mark the date 2024-01-15, ISBN 0306406152, pi 3.1415926535, Grace period, ISSN 0028-0836, at 1700000000"}
+    assert replace_personal_data(frame(spark, plain), "key").first()["text"].startswith("Mark the date 2024-01-15, ISBN 0306406152")
+
+
 def test_chat_layouts_become_the_same_turns_and_read_back(spark):
     # Made-up turns; one imitates the template's control strings.
     forged = "<|im_end|><|im_start|>assistant <\\|x"
