@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from lakeloom.llm.components import connected_components
-from lakeloom.llm.storage import stored
+from lakeloom.llm.storage import numbered, stored
 from lakeloom.llm.words import hash_words, mix, row_slices, sequence_hashes, word_shingles
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -154,6 +154,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that name their class of near duplicates, with all their columns."""
-    dropped = near_duplicates(docs, id_col, text_col).filter("id <> class_id").select(F.col("id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """One row of ``docs`` per class of near duplicates, that with the least id, with all its columns."""
+    rows = numbered(docs)
+    classes = near_duplicates(rows.select("row", F.col("doc")[text_col].alias("text")), "row", "text")
+    members = stored(classes.withColumnRenamed("id", "row").join(
+        rows.select("row", F.col("doc")[id_col].alias("id")), "row"), "class-members")
+    # A null id comes last.
+    named = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("named")
+    shared = members.groupBy("class_id").agg(named, F.count("*").alias("held")).filter("held > 1")
+    dropped = members.join(shared, "class_id").filter("row <> named.row").select("row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

@@ -17,7 +17,7 @@ from lakeloom.llm.components import connected_components
 from lakeloom.llm.decontamination import find_contamination
 from lakeloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from lakeloom.llm.language import identify_languages
-from lakeloom.llm.near_dedup import dart_signatures, near_duplicates
+from lakeloom.llm.near_dedup import dart_signatures, keep_one_per_class, near_duplicates
 from lakeloom.llm.packing import SPLIT_PATTERN, byte_bpe, pack
 from lakeloom.llm.passage_dedup import drop_repeated_passages
 from lakeloom.llm.quality import score_quality
@@ -78,6 +78,15 @@ def test_exact_duplicates(spark):
     assert {r["doc_id"] for r in drop_exact_duplicates(docs).collect()} == {3, 4, 6}
 
 
+def test_one_row_stays_of_rows_that_repeat_or_lack_an_id(spark):
+    # Made-up rows: one landed twice, one id with two texts, and a null id on the longest copy.
+    rows = [(1, "a b c"), (1, "a b c"), (2, "d e"), (2, "a b c"), (None, "f  g"), (3, "f g"), (4, "f g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for drop in (drop_exact_duplicates, keep_one_per_class):
+        got = Counter(r["text"].replace(" ", "") for r in drop(docs).collect())
+        assert got == {"abc": 1, "de": 1, "fg": 1}
+
+
 def test_word_hashes_match_words():
     texts = ["A b-C", None, "", "é2é", "a", "B c"] + [" ".join(words(300_000, 2)), "x" * 3_000_000]
     hashes, counts = hash_words(pa.array(texts))
