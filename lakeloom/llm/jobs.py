@@ -25,9 +25,8 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def find_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which document of each group of equal texts stays, with a digest of every normalized text."""
-    docs = table(spark, root, "documents")
-    digests = docs.select("doc_id", F.sha2(without_white_space(F.col("text")), 256).alias("text_sha256"))
-    return exact_duplicates(docs).withColumnRenamed("id", "doc_id").join(digests, "doc_id").select(
+    docs = table(spark, root, "documents").withColumn("text_sha256", F.sha2(without_white_space(F.col("text")), 256))
+    return exact_duplicates(docs, carried=["text_sha256"]).withColumnRenamed("id", "doc_id").select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -16,6 +17,7 @@ from lakeloom.llm.chat import canonical_turns, format_chat, read_back
 from lakeloom.llm.components import connected_components
 from lakeloom.llm.decontamination import find_contamination
 from lakeloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from lakeloom.llm.jobs import find_exact_duplicates
 from lakeloom.llm.language import identify_languages
 from lakeloom.llm.near_dedup import dart_signatures, keep_one_per_class, near_duplicates
 from lakeloom.llm.packing import SPLIT_PATTERN, byte_bpe, pack
@@ -87,6 +89,13 @@ def test_one_row_stays_of_rows_that_repeat_or_lack_an_id(spark):
         assert got == {"abc": 1, "de": 1, "fg": 1}
 
 
+def test_digests_stay_with_their_rows(spark, tmp_path):
+    rows = [(1, "a"), (1, "b"), (None, "a"), (None, "c")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = Counter((r["doc_id"], r["text_sha256"]) for r in find_exact_duplicates(spark, str(tmp_path)).collect())
+    assert got == Counter((i, hashlib.sha256(text.encode()).hexdigest()) for i, text in rows)
+
+
 def test_word_hashes_match_words():
     texts = ["A b-C", None, "", "é2é", "a", "B c"] + [" ".join(words(300_000, 2)), "x" * 3_000_000]
     hashes, counts = hash_words(pa.array(texts))
