@@ -113,6 +113,41 @@ def shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
         "shingles", F.array_distinct("shingles"))
 
 
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``a``, ``b``) whose shingle sets are similar enough."""
+    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
+        sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+    common = F.size(F.array_intersect("x", "y"))
+    return both.filter(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b")
+
+
+def _pairs_across(sets: DataFrame, apart: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of texts (``node``, ``class``) of different classes that can be similar enough.
+
+    With the shingles of each text sorted from rare to frequent, the first one that two similar texts share
+    stands near the start of both, in the shorter text nearer still. Only those starts are joined.
+    """
+    parts = apart.join(sets, apart["node"] == sets["id"]).select(
+        "node", "class", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    uses = parts.groupBy("shingle", "class").count().groupBy("shingle").agg(
+        F.sum("count").alias("uses"), F.count("*").alias("classes"), F.max(F.struct("count", "class")).alias("top"))
+    order = Window.partitionBy("node").orderBy("uses", "shingle")
+    slack = 1e-6
+    starts = parts.join(uses, "shingle").withColumn("place", F.row_number().over(order) - 1).filter(
+        (F.col("place") <= (1 - similarity) * F.col("n") + slack) & (F.col("classes") > 1))
+    starts = stored(starts.select("node", "class", "n", "shingle", "place", (F.col("class") == F.col("top.class")).alias(
+        "main")), "rare-shingles")
+    x = starts.filter(F.col("place") <= (1 - similarity) / (1 + similarity) * F.col("n") + slack).alias("x")
+    y = starts.alias("y")
+    shared = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place"))
+    fits = F.expr("x.shingle = y.shingle and x.class <> y.class and x.n <= y.n") & (
+        shared >= similarity / (1 + similarity) * F.expr("x.n + y.n") - slack)
+    # Members of a shingle's largest class are never joined with each other.
+    found = x.join(y.filter("not main"), fits).select("x.node", F.col("y.node").alias("other")).unionByName(
+        x.filter("not main").join(y.filter("main"), fits).select("x.node", F.col("y.node").alias("other")))
+    return found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
                     shingle: int = 5, bands: int = 24, band_rows: int = 6, pivots: int = 8) -> DataFrame:
     """(``id``, ``class_id``) for each row; near duplicates share a class, named by its least id.
@@ -124,8 +159,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Texts with equal words are merged before anything is compared. In each band, every text is compared
     with the ``pivots`` first members of its bucket in one global order: all pairs in small buckets,
-    and a number of pairs in proportion to its members in a large one. With 24 bands of 6
-    coordinates, 99.9 % of pairs at similarity 0.8 share a bucket. Every link is verified on the texts.
+    and a number of pairs in proportion to its members in a large one. Where that leaves a large bucket in
+    several classes, its texts are also compared with all others that share rare shingles, so no pair
+    within a bucket is missed. With 24 bands of 6 coordinates, 99.9 % of pairs at similarity 0.8 share a
+    bucket. Every link is verified on the texts.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = stored(text_signatures(rows, shingle, bands, band_rows), "signatures")
@@ -141,12 +178,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     compared = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
     sets = stored(shingle_sets(rows.join(compared, "id", "left_semi"), shingle).dropDuplicates(["id"]), "shingles")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-    common = F.size(F.array_intersect("x", "y"))
-    links = both.filter(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b")
-
+    links = stored(_similar(pairs, sets, similarity), "similar")
     classes = connected_components(links)
+
+    placed = contents.join(classes, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("class"), F.explode("bands").alias("bucket"))
+    crowded = placed.groupBy("bucket").agg(F.count("*").alias("held"), F.min("class").alias("least"), F.max("class").alias(
+        "greatest")).filter((F.col("held") > pivots) & (F.col("least") < F.col("greatest"))).select("bucket")
+    apart = stored(placed.join(crowded, "bucket", "left_semi").select("node", "class").distinct(), "apart")
+    if not apart.isEmpty():
+        across = stored(_pairs_across(sets, apart, similarity), "pairs-across")
+        classes = connected_components(links.unionByName(_similar(across, sets, similarity)))
+
     named = stored(contents.select("content", "node").join(classes, "node", "left").select(
         "content", F.coalesce("component", "node").alias("class_id")), "classes")
     return signed.select("id", "content").join(named, "content", "left").select(

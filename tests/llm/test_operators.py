@@ -113,6 +113,17 @@ def test_signatures_estimate_weighted_similarity():
     assert not signature[2].any()
 
 
+def classes_by_brute_force(texts: dict[int, str]) -> dict[int, int]:
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(116)} for i, t in texts.items()}
+    expected = {i: i for i in texts}
+    for a in texts:
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and expected[a] != expected[b]:
+                old, new = max(expected[a], expected[b]), min(expected[a], expected[b])
+                expected = {k: new if v == old else v for k, v in expected.items()}
+    return expected
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = {k: words(120, k) for k in range(8)}
     texts, pick = {}, random.Random(3)
@@ -121,15 +132,21 @@ def test_near_duplicates_match_brute_force(spark):
         for _ in range(pick.randint(0, 6)):
             own[pick.randrange(len(own))] = f"w{pick.randrange(10**6)}"
         texts[i] = " ".join(own)
-    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(116)} for i, t in texts.items()}
-    expected = {i: i for i in texts}
-    for a in texts:
-        for b in range(a):
-            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and expected[a] != expected[b]:
-                old, new = max(expected[a], expected[b]), min(expected[a], expected[b])
-                expected = {k: new if v == old else v for k, v in expected.items()}
     got = {r["id"]: r["class_id"] for r in near_duplicates(frame(spark, texts)).collect()}
-    assert got == expected
+    assert got == classes_by_brute_force(texts)
+
+
+def test_near_copies_in_a_family_of_looser_variants_are_found(spark):
+    base, texts, pick = words(120, 1), {}, random.Random(4)
+    for i in range(0, 240, 2):
+        own = list(base)
+        for at in pick.sample(range(5, 115), 3):
+            own[at] = f"w{pick.randrange(10**6)}"
+        texts[i] = " ".join(own)
+        own[pick.randrange(5, 115)] = "changed"
+        texts[i + 1] = " ".join(own)
+    got = {r["id"]: r["class_id"] for r in near_duplicates(frame(spark, texts), pivots=2).collect()}
+    assert got == classes_by_brute_force(texts)
 
 
 def test_components_of_a_chain_and_a_star(spark):
