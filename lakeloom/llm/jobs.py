@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.llm.bpe_tree import decode_texts, encode_texts
 from lakeloom.llm.chat import canonical_turns, format_chat, read_back, unescape
+from lakeloom.llm.conversation_repair import repair_conversations
 from lakeloom.llm.decontamination import find_contamination
 from lakeloom.llm.exact_dedup import exact_duplicates, without_white_space
+from lakeloom.llm.importance import rank_by_importance
 from lakeloom.llm.language import identify_languages
 from lakeloom.llm.near_dedup import near_duplicates
 from lakeloom.llm.packing import pack
@@ -104,3 +107,30 @@ def drop_documents_repeats(spark: SparkSession, root: str) -> DataFrame:
 def pseudonymize_documents(spark: SparkSession, root: str, key: str = "rotate this key for each release") -> DataFrame:
     """Every document's text with personal data replaced by consistent surrogates."""
     return replace_personal_data(table(spark, root, "documents"), key).withColumnRenamed("id", "doc_id")
+
+
+def report_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cost and edits of every conversation's repair, with a digest of the repaired turns.
+
+    ``conversations`` names all conversations (``conv_id``), also those of which ``turns`` has none left.
+    """
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
+    repairs = repair_conversations(turns).select("id", *counts, "edits", F.array_join(lines, "\n").alias("repaired"))
+    return conversations.select("conv_id").distinct().join(repairs, F.col("conv_id").eqNullSafe(F.col("id")), "left").select(
+        "conv_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts),
+        F.coalesce("edits", F.lit("")).alias("audit"), F.sha2(F.coalesce("repaired", F.lit("")), 256).alias("repaired_sha256"))
+
+
+def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of what they decode to."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = encode_texts(table(spark, root, "documents"), vocabulary)
+    return decode_texts(encoded, vocabulary).select(
+        F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("content", 256).alias("decoded_sha256"))
+
+
+def draw_documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's weight and score against the benchmark's words; the drawn tenth has ranks."""
+    return rank_by_importance(table(spark, root, "documents"), table(spark, root, "benchmark")).withColumnRenamed("id", "doc_id")

@@ -8,31 +8,19 @@ partition its offset in the stream, and the second pass cuts each document where
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.llm.bpe import byte_bpe
 from lakeloom.llm.storage import stored
 from lakeloom.llm.words import row_slices
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def byte_bpe(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE whose ranks are in a ``.tiktoken`` file. No string is special in a text."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
-
 
 def tokenize(docs: DataFrame, id_col: str, text_col: str, vocabulary: str, end_id: int) -> DataFrame:
     """Per row: id, ``ids`` (little-endian unsigned 32-bit), their number, partition and tokens before it there."""
@@ -44,7 +32,7 @@ def tokenize(docs: DataFrame, id_col: str, text_col: str, vocabulary: str, end_i
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for rows in row_slices(batch, "text"):
-                ids = [encoding.encode_to_numpy(text or "").astype("<u4", copy=False).tobytes() + end
+                ids = [encoding.encode_text(text or "").astype("<u4", copy=False).tobytes() + end
                        for text in rows.column("text").to_pylist()]
                 sizes = [len(x) // 4 for x in ids]
                 sums = list(accumulate(sizes, initial=before))

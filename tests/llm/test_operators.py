@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lakeloom.llm.bpe import SPLIT_PATTERN, byte_bpe
 from lakeloom.llm.chat import canonical_turns, format_chat, read_back
 from lakeloom.llm.components import connected_components
 from lakeloom.llm.decontamination import find_contamination
@@ -20,7 +21,7 @@ from lakeloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from lakeloom.llm.jobs import find_exact_duplicates
 from lakeloom.llm.language import identify_languages
 from lakeloom.llm.near_dedup import dart_signatures, keep_one_per_class, near_duplicates
-from lakeloom.llm.packing import SPLIT_PATTERN, byte_bpe, pack
+from lakeloom.llm.packing import pack
 from lakeloom.llm.passage_dedup import drop_repeated_passages
 from lakeloom.llm.quality import score_quality
 from lakeloom.llm.sharding import assign_shards, ring, spread
