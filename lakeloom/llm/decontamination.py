@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.storage import stored
+from lakeloom.llm.storage import numbered, stored
 from lakeloom.llm.words import hash_words, row_slices, shingle_hashes
 
 #: Bits of the filter that documents are scanned with: 2 MB, whatever the benchmark's size. A fuller
@@ -178,6 +178,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are not contaminated, with all their columns."""
-    bad = find_contamination(docs, benchmark).filter("contaminated").select(F.col("id").alias("doc_id"))
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that are not contaminated, with all their columns.
+
+    Every row is judged by its own text, also where ids repeat or are null.
+    """
+    rows = numbered(docs)
+    texts = rows.select("row", F.col("doc.text").alias("text"))
+    bad = find_contamination(texts, benchmark, id_col="row").filter("contaminated").select(F.col("id").alias("row"))
+    return rows.join(bad, "row", "left_anti").select("doc.*")

@@ -51,7 +51,7 @@ def select_minima(marks: np.ndarray, valid: np.ndarray, window: int) -> np.ndarr
 
 
 def fingerprints(docs: DataFrame, shingle: int, window: int) -> DataFrame:
-    """``mark`` and place (``id``, ``at``) of every fingerprint of (id, text)."""
+    """``mark`` and place (``row``, ``id``, ``at``) of every fingerprint of (row, id, text)."""
     kind = docs.schema["id"].dataType.simpleString()
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,37 +61,37 @@ def fingerprints(docs: DataFrame, shingle: int, window: int) -> DataFrame:
                 marks, valid = shingle_hashes(words, counts, shingle)
                 at = select_minima(marks, valid, window)
                 ends = np.cumsum(counts)
-                owner = np.searchsorted(ends, at, side="right")
+                owner, found = np.searchsorted(ends, at, side="right"), pa.array(marks[at].view(np.int64))
+                owner, at = pa.array(owner), pa.array((at - (ends - counts)[owner]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(marks[at].view(np.int64)), rows.column("id").take(pa.array(owner)),
-                     pa.array((at - (ends - counts)[owner]).astype(np.int32))], ["mark", "id", "at"])
+                    [found, rows.column("row").take(owner), rows.column("id").take(owner), at], ["mark", "row", "id", "at"])
 
-    return docs.mapInArrow(select, f"mark long, id {kind}, at int")
+    return docs.mapInArrow(select, f"mark long, row long, id {kind}, at int")
 
 
-def may_hold(ids: DataFrame) -> Column:
-    """Whether a row's ``id`` may be among ``ids``: true for all of them and for few others.
+def may_hold(rows: DataFrame) -> Column:
+    """Whether a ``row`` may be among ``rows``: true for all of them and for few others.
 
-    It keeps the texts of all other rows out of a join's shuffle. Only the id's hash goes to Python.
+    It keeps the texts of all other rows out of a join's shuffle. Only the number's hash goes to Python.
     """
-    bits = hash_filter(ids.select(F.xxhash64("id").alias("mark")))
+    bits = hash_filter(rows.select(F.xxhash64("row").alias("mark")))
 
     @F.pandas_udf("boolean")
     def test(marks: pd.Series) -> pd.Series:
         return pd.Series(passes(marks.to_numpy(np.int64).view(np.uint64), bits))
 
-    return test(F.xxhash64("id"))
+    return test(F.xxhash64("row"))
 
 
 def surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
-    """For each ``passage`` of a document in ``places`` (id, passage, begin, end) the words around it.
+    """For each ``passage`` of a document in ``places`` (row, passage, begin, end) the words around it.
 
     ``sides`` has ``begin``, ``end`` and the word hashes outwards to the ``left`` and to the ``right`` of
     each place, so a passage that a document repeats is one row. Half of each hash will do, as words are
-    compared one by one. Rows that repeat an id repeat its passages.
+    compared one by one.
     """
     passage = places.schema["passage"].dataType.simpleString()
-    wanted = stored(places.groupBy("id").agg(F.collect_set(F.struct("passage", "begin", "end")).alias("places")),
+    wanted = stored(places.groupBy("row").agg(F.collect_set(F.struct("passage", "begin", "end")).alias("places")),
                     "wanted-places")
     side = pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("left", pa.list_(pa.int32())),
                       ("right", pa.list_(pa.int32()))])
@@ -101,8 +101,8 @@ def surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
             for rows in row_slices(batch, "text"):
                 words, counts = hash_words(rows.column("text"))
                 words, first = words.astype(np.uint32).view(np.int32), np.cumsum(counts) - counts
-                ids, passages, sides = [], [], []
-                for key, at, n, spans in zip(rows.column("id").to_pylist(), first, counts,
+                numbers, passages, sides = [], [], []
+                for number, at, n, spans in zip(rows.column("row").to_pylist(), first, counts,
                                              rows.column("places").to_pylist()):
                     own, found = words[at:at + n], {}
                     for span in spans:
@@ -111,16 +111,16 @@ def surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
                             "begin": begin, "end": end, "left": own[max(0, begin - reach):begin][::-1],
                             "right": own[end:end + reach]})
                     for shared, around in found.values():
-                        ids.append(key)
+                        numbers.append(number)
                         passages.append(shared)
                         sides.append(around)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(ids, rows.schema.field("id").type),
+                    pa.array(numbers, pa.int64()),
                     pa.array(passages, rows.schema.field("places").type.value_type.field("passage").type),
-                    pa.array(sides, pa.list_(side))], ["id", "passage", "sides"])
+                    pa.array(sides, pa.list_(side))], ["row", "passage", "sides"])
 
-    return docs.filter(may_hold(wanted)).join(wanted, "id").mapInArrow(
-        look, f"id {docs.schema['id'].dataType.simpleString()}, passage {passage}, "
+    return docs.filter(may_hold(wanted)).join(wanted, "row").mapInArrow(
+        look, f"row long, passage {passage}, "
               "sides array<struct<begin:int,end:int,left:array<int>,right:array<int>>>")
 
 
@@ -132,38 +132,40 @@ def _common(x: Column, y: Column) -> Column:
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, shingle: int = 25) -> DataFrame:
-    """Later occurrences of repeated passages of (id, text): ``id``, ``source``, ``spans``.
+    """Later occurrences of repeated passages of (row, id, text): ``row``, ``source``, ``spans``.
 
-    A span's ``begin`` and ``end`` count words; ``source`` is the document with the first occurrence.
+    A span's ``begin`` and ``end`` count words; ``source`` is the id of the document with the first
+    occurrence. Documents come in order of their ids, those without one last.
     """
     window = least_words - shingle + 1
     prints = stored(fingerprints(docs, shingle, window), "fingerprints")
-    firsts = stored(prints.groupBy("mark").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
+    place = F.struct(F.col("id").isNull().alias("nameless"), "id", "row", "at")
+    firsts = stored(prints.groupBy("mark").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                     .filter("n > 1").select("mark", "first"), "first-places")
     later = prints.join(firsts, "mark").filter(
-        (F.col("id") != F.col("first.id")) | (F.col("at") != F.col("first.at"))).select(
-        "id", "at", F.col("first.id").alias("source"), (F.col("at") - F.col("first.at")).alias("shift"))
+        (F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at"))).select(
+        "row", "at", F.col("first.row").alias("origin"), F.col("first.id").alias("source"), (F.col("at") - F.col("first.at")).alias("shift"))
     # Within one repeated passage both places have the same fingerprints, at most a window apart.
-    along = Window.partitionBy("id", "source", "shift").orderBy("at")
+    along = Window.partitionBy("row", "origin", "shift").orderBy("at")
     runs = later.withColumn("opens", F.coalesce(F.col("at") - F.lag("at").over(along) > window, F.lit(True)).cast("int"))
-    runs = runs.withColumn("run", F.sum("opens").over(along)).groupBy("id", "source", "shift", "run").agg(
+    runs = runs.withColumn("run", F.sum("opens").over(along)).groupBy("row", "origin", "source", "shift", "run").agg(
         F.min("at").alias("begin"), (F.max("at") + shingle).alias("end"))
-    passage = F.struct("source", (F.col("begin") - F.col("shift")).alias("begin"), (F.col("end") - F.col("shift")).alias("end"))
-    runs = stored(runs.select("id", passage.alias("passage"), "begin", "end"), "matched-runs")
-    first = runs.select(F.col("passage.source").alias("id"), "passage", "passage.begin", "passage.end").distinct()
+    passage = F.struct("origin", "source", (F.col("begin") - F.col("shift")).alias("begin"), (F.col("end") - F.col("shift")).alias("end"))
+    runs = stored(runs.select("row", passage.alias("passage"), "begin", "end"), "matched-runs")
+    first = runs.select(F.col("passage.origin").alias("row"), "passage", "passage.begin", "passage.end").distinct()
     near = stored(surroundings(docs, runs.unionByName(first), least_words), "surroundings")
 
     def is_first(side: Column) -> Column:
-        return (F.col("id") == F.col("passage.source")) & (side["begin"] == F.col("passage.begin"))
+        return (F.col("row") == F.col("passage.origin")) & (side["begin"] == F.col("passage.begin"))
 
-    there = near.filter(F.exists("sides", is_first)).select(
-        "passage", F.filter("sides", is_first)[0].alias("origin")).dropDuplicates(["passage"])
-    later = near.select("id", "passage", F.filter("sides", lambda side: ~is_first(side)).alias("sides"))
+    firsts = near.filter(F.exists("sides", is_first)).select(
+        "passage", F.filter("sides", is_first)[0].alias("there")).dropDuplicates(["passage"])
+    later = near.select("row", "passage", F.filter("sides", lambda side: ~is_first(side)).alias("sides"))
     spans = F.transform("sides", lambda side: F.struct(
-        (side["begin"] - _common(side["left"], F.col("origin.left"))).alias("begin"),
-        (side["end"] + _common(side["right"], F.col("origin.right"))).alias("end")))
-    return later.filter(F.size("sides") > 0).join(there, "passage").select(
-        "id", "passage.source", F.filter(spans, lambda span: span["end"] - span["begin"] >= least_words).alias("spans")).filter(
+        (side["begin"] - _common(side["left"], F.col("there.left"))).alias("begin"),
+        (side["end"] + _common(side["right"], F.col("there.right"))).alias("end")))
+    return later.filter(F.size("sides") > 0).join(firsts, "passage").select(
+        "row", "passage.source", F.filter(spans, lambda span: span["end"] - span["begin"] >= least_words).alias("spans")).filter(
         F.size("spans") > 0)
 
 
@@ -185,12 +187,15 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """For each row: ``id``, ``text`` without repeated passages, ``removed`` words and ``sources``.
 
     A passage is ``least_words`` or more consecutive words, compared in lower case without punctuation. It
-    stays where it stands first: in the document with the least id, at its first place. ``sources`` lists
-    the documents that keep what was removed. Null texts stay null; texts shorter than a passage are
-    unchanged; rows that repeat an id must repeat its text and are cut alike; an empty table stays empty.
+    stays where it stands first: in the document with the least id, at its first place; documents without
+    an id come last. ``sources`` lists the documents that keep what was removed. Null texts stay null; texts
+    shorter than a passage are unchanged; rows that repeat an id count as documents of their own; an empty
+    table stays empty.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    spans = stored(repeated_passages(rows, least_words).groupBy("id").agg(
+    # The numbers are stored once, so that every later pass over the texts sees the same ones.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                              F.col(text_col).alias("text")), "numbered-texts")
+    spans = stored(repeated_passages(rows, least_words).groupBy("row").agg(
         F.flatten(F.collect_set("spans")).alias("spans"), F.collect_set("source").alias("sources")), "repeats")
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, text string, removed long, sources array<{kind}>"
@@ -207,7 +212,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     none = F.array().cast(f"array<{kind}>")
     marked = rows.withColumn("marked", may_hold(spans))
-    repeated = marked.filter("marked").drop("marked").join(spans, "id", "left").select(
+    repeated = marked.filter("marked").drop("marked").join(spans, "row", "left").select(
         "id", "text", "spans", F.coalesce("sources", none).alias("sources")).mapInArrow(cut, schema)
     return marked.filter("not marked").select(
         "id", "text", F.lit(0).cast("long").alias("removed"), none.alias("sources")).unionByName(repeated)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.storage import stored
+from lakeloom.llm.storage import numbered, stored
 from lakeloom.llm.words import CHUNK_BYTES, WORD_BYTES, mix, powers, row_slices, text_bytes
 
 LETTER_ROWS, FORM_ROWS, WIDTH = 3072, 1024, 32
@@ -205,6 +205,12 @@ def held_out(id_col: Column, parts: int, part: int) -> Column:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` that score at least ``threshold``, with all their columns."""
-    rejected = score_quality(docs, labels).filter(F.col("score") < threshold).select(F.col("id").alias("doc_id"))
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that score at least ``threshold``, with all their columns.
+
+    Every row is judged by its own text, also where ids repeat or are null.
+    """
+    rows = numbered(docs)
+    texts = rows.select("row", F.col("doc.doc_id").alias("doc_id"), F.col("doc.text").alias("text"))
+    known = texts.select("row", "doc_id").join(labels.select("doc_id", "quality"), "doc_id").select("row", "quality")
+    rejected = score_quality(texts, known, id_col="row").filter(F.col("score") < threshold).select(F.col("id").alias("row"))
+    return rows.join(rejected, "row", "left_anti").select("doc.*")
