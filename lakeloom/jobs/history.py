@@ -13,19 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.jobs.tables import issued_keys, landed, staged
-from lakeloom.operators.history import delta_after, valid_at
+from lakeloom.operators.history import delta_after, rows_of_latest_day, valid_at
 from lakeloom.plans import images as plan
 from lakeloom.plans.discovery import customer_key_by_id, keyed_customers, keyed_orders, payment_control
 from lakeloom.plans.images import HistoryStore
 from lakeloom.session import scratch_path
-from lakeloom.sources.lake import (
-    append_rows,
-    current_version,
-    delete_insert,
-    path_exists,
-    publish_table,
-    read_published,
-)
+from lakeloom.sources.loads import LoadedTables, append_rows, delete_insert
 
 STATUS_CUTOFF = "2024-03-31"
 IMAGE_CUTOFF = "2023-12-31"
@@ -36,22 +29,21 @@ class SourceImage:
     """Append-only source image of a staged feed with landing-time delta capture."""
 
     def __init__(self, spark: SparkSession, path: str, exclude: tuple[str, ...] = ()):
-        self.spark, self.path, self.exclude = spark, path, exclude
+        self.tables, self.exclude = LoadedTables(spark, path, {"image": []}), exclude
 
     def read(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.path) if path_exists(self.spark, self.path) else None
+        return self.tables.read("image")
 
     def load(self, staged_rows: DataFrame, disable_delta: bool = False) -> None:
         """Append staged rows landed after the image's latest landing.
 
-        All rows are appended to an empty image and where the landing time is excluded.
+        All rows are appended to an empty image and where the landing time is excluded. A load that stops
+        leaves none of its rows, so the next one takes them all.
         """
         rows = staged_rows.drop(*self.exclude)
-        if disable_delta or "last_update_ts" in self.exclude:
-            append_rows(rows, self.path)
-            return
-        current = self.read()
-        append_rows(delta_after(rows, current, "last_update_ts", "last_update_ts"), self.path)
+        if not disable_delta and "last_update_ts" not in self.exclude:
+            rows = delta_after(rows, self.read(), "last_update_ts", "last_update_ts")
+        append_rows(rows, self.tables, "image")
 
 
 def customer_status_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -97,44 +89,37 @@ def customer_status_history_incremental(spark: SparkSession, root: str) -> DataF
     return store.history()
 
 
-def customer_source_image(spark: SparkSession, root: str, exclude: tuple[str, ...] = ()) -> DataFrame:
-    """Append-only customer image loaded with a landing-time delta; a replay adds nothing."""
-    rows = staged(spark, root, "raw_customers")
-    image = SourceImage(spark, scratch_path(spark, "si_customer"), exclude)
-    image.load(rows)
-    image.load(rows)
+def _load_mirror(image: SourceImage, rows: DataFrame) -> DataFrame:
+    """Load the backlog, then the latest extract with everything before it still in the landing area."""
+    for landed_so_far in landed_by_then(rows):
+        image.load(landed_so_far)
     return image.read()
 
 
+def customer_source_image(spark: SparkSession, root: str, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Append-only customer image loaded with a landing-time delta."""
+    return _load_mirror(SourceImage(spark, scratch_path(spark, "si_customer"), exclude), staged(spark, root, "raw_customers"))
+
+
 def payment_source_image(spark: SparkSession, root: str) -> DataFrame:
-    """Append-only payment image loaded with a landing-time delta; a replay adds nothing."""
-    rows = staged(spark, root, "raw_payments")
-    image = SourceImage(spark, scratch_path(spark, "si_payment"))
-    image.load(rows)
-    image.load(rows)
-    return image.read()
+    """Append-only payment image loaded with a landing-time delta."""
+    return _load_mirror(SourceImage(spark, scratch_path(spark, "si_payment")), staged(spark, root, "raw_payments"))
 
 
 def accumulate_staged_orders(spark: SparkSession, root: str) -> DataFrame:
     """Persistent staging table of every landed order extract, each appended once."""
-    rows = staged(spark, root, "raw_orders")
-    table = SourceImage(spark, scratch_path(spark, "stg_orders"))
-    table.load(rows)
-    table.load(rows)
-    return table.read()
+    return _load_mirror(SourceImage(spark, scratch_path(spark, "stg_orders")), staged(spark, root, "raw_orders"))
 
 
-def backlog_and_latest(rows: DataFrame, day: str = "extract_date") -> list[DataFrame]:
-    """The rows landed before the latest day, and those of that day; one part for a single day or none."""
+def landed_by_then(rows: DataFrame, day: str = "extract_date") -> list[DataFrame]:
+    """What had landed before the latest day, and what has landed by now; one part for a single day or none."""
     first, last = rows.agg(F.min(day), F.max(day)).first()
-    if first == last:
-        return [rows]
-    return [rows.where(F.col(day) < F.lit(last)), rows.where(F.col(day) == F.lit(last))]
+    return [rows] if first == last else [rows.where(F.col(day) < F.lit(last)), rows]
 
 
 def _load_image(store: HistoryStore, rows: DataFrame) -> DataFrame:
-    for load in backlog_and_latest(rows):
-        store.load_new(load)
+    for landed_so_far in landed_by_then(rows):
+        store.load_new(landed_so_far)
     return store.history()
 
 
@@ -152,12 +137,12 @@ def order_source_image_history(spark: SparkSession, root: str) -> DataFrame:
 
 def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Each landed change of an order's status, with the days spent in the previous one."""
-    return plan.status_transitions(order_source_image_history(spark, root))
+    return plan.status_transitions(plan.order_image_history(staged(spark, root, "raw_orders")))
 
 
 def order_status_as_of(spark: SparkSession, root: str, t: str = STATUS_INSTANT) -> DataFrame:
     """Each order's landed state in force at instant ``t``."""
-    return valid_at(order_source_image_history(spark, root), t)
+    return valid_at(plan.order_image_history(staged(spark, root, "raw_orders")), t)
 
 
 def customer_image_delta_by_landing(spark: SparkSession, root: str, cutoff: str = IMAGE_CUTOFF) -> DataFrame:
@@ -174,35 +159,29 @@ def customer_image_delta_by_valid_from(spark: SparkSession, root: str, cutoff: s
     return delta_after(rows, image, "last_update_ts", "valid_from")
 
 
-def _latest_extract_rows(df: DataFrame, key: str, day: str = "extract_date") -> DataFrame:
-    """Rows of each key's latest landing day: the result of delete-insert by day, in one pass.
+class UpsertedTable:
+    """A table kept by deleting and inserting landed extracts on ``key``, in ascending order of their days.
 
-    Rows with a NULL key never match a delete, so all of them stay.
+    A load writes the new days' rows and keys only; days that the table covers already are skipped, so
+    replaying an extract changes nothing.
     """
-    latest = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(day).alias("_latest"))
-    kept = df.join(latest, [key], "left")
-    return kept.where(F.col(key).isNull() | (F.col(day) == F.col("_latest"))).select(*df.columns)
 
+    def __init__(self, spark: SparkSession, path: str, key: str, day: str = "extract_date"):
+        self.tables, self.key, self.day = LoadedTables(spark, path, {"rows": [key]}), key, day
 
-def upsert_extract(batch: DataFrame, path: str, key: str, day: str = "extract_date") -> DataFrame:
-    """Merge landed extracts into the stored table at ``path`` by delete-and-insert on ``key``.
+    def read(self) -> DataFrame | None:
+        return self.tables.read("rows")
 
-    The stored table keeps the landing day, and rows of days it already holds are replaced whole, so
-    replaying an extract changes nothing, also for rows without a key. Extracts come in ascending order.
-    """
-    spark = batch.sparkSession
-    fresh = _latest_extract_rows(batch, key, day)
-    if current_version(spark, path):
-        days = batch.select(F.col(day).alias("_day")).distinct()
-        kept = read_published(spark, path).join(days, F.col(day) == F.col("_day"), "left_anti")
-        fresh = delete_insert(kept, fresh, [key])
-    return publish_table(fresh, path)
+    def load(self, landed_so_far: DataFrame) -> None:
+        fresh = delta_after(landed_so_far, self.tables.appended("rows"), self.day, self.day)
+        delete_insert(rows_of_latest_day(fresh, self.key, self.day), self.tables, "rows")
 
 
 def _upsert_all(rows: DataFrame, path: str, key: str) -> DataFrame:
-    for load in backlog_and_latest(rows):
-        table = upsert_extract(load, path, key)
-    return table.drop("extract_date")
+    table = UpsertedTable(rows.sparkSession, path, key)
+    for landed_so_far in landed_by_then(rows):
+        table.load(landed_so_far)
+    return table.read().drop("extract_date")
 
 
 def upsert_orders_by_extract(spark: SparkSession, root: str) -> DataFrame:

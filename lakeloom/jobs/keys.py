@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.jobs.history import customer_source_image_history
-from lakeloom.jobs.tables import earlier_keys, issued_keys, landed
+from lakeloom.jobs.tables import earlier_keys, issued_keys, landed, staged
 from lakeloom.operators.history import valid_at
 from lakeloom.operators.keys import light_integrate
 from lakeloom.plans.discovery import FAMILIES, RETAIL
+from lakeloom.plans.images import customer_image_history
 from lakeloom.plans.marts import AS_OF, customer_reference as reference
 
 
@@ -38,7 +38,7 @@ def customer_reference(spark: SparkSession, root: str) -> DataFrame:
 
 def light_integrated_customers(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Current customer versions with retail and family keys, the masked last name removed."""
-    current = valid_at(customer_source_image_history(spark, root), as_of)
+    current = valid_at(customer_image_history(staged(spark, root, "raw_customers")), as_of)
     keys = issued_keys(spark, root, (RETAIL, FAMILIES))
     integrated = light_integrate(current, keys, [RETAIL, FAMILIES])
     return integrated.select("id", "first_name", "email", "customer_key", "family_key")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeloom.jobs.history import customer_source_image_history, customer_status_timeline
+from lakeloom.jobs.history import customer_status_timeline
 from lakeloom.jobs.tables import issued_keys, landed, staged
 from lakeloom.plans import sales as plan
 from lakeloom.plans.discovery import customer_key_by_id, keyed_customers
+from lakeloom.plans.images import customer_image_history
 from lakeloom.session import scratch_path
 from lakeloom.sources.lake import publish_table
 
@@ -19,7 +20,7 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Surrogate key, name, masked email and account state of each customer over time."""
-    return plan.customer_dimension(customer_source_image_history(spark, root), customer_status_timeline(spark, root),
+    return plan.customer_dimension(customer_image_history(staged(spark, root, "raw_customers")), customer_status_timeline(spark, root),
                                    issued_keys(spark, root))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.jobs.discovery import keyed_order_table
+from lakeloom.jobs.history import landed_by_then
 from lakeloom.jobs.tables import landed
 from lakeloom.operators.history import valid_at
 from lakeloom.plans import summaries as plan
@@ -36,17 +37,11 @@ def product_summary(spark: SparkSession, root: str) -> DataFrame:
     return plan.product_summary(catalog, orders)
 
 
-def _loads(orders: DataFrame) -> list[DataFrame]:
-    """Orders as two loads see them: the backlog before the latest extract day, then everything."""
-    first, last = orders.agg(F.min("extract_date"), F.max("extract_date")).first()
-    return [orders] if first == last else [orders.where(F.col("extract_date") < F.lit(last)), orders]
-
-
 def customer_product_summary_history(spark: SparkSession, root: str) -> DataFrame:
     """Customer-product summary history over one load per order extract day."""
     orders = keyed_order_table(spark, root, keep=("extract_date",))
     store = CustomerSummaryHistory(spark, scratch_path(spark, "sum_customer_product"))
-    for landed_so_far in _loads(orders):
+    for landed_so_far in landed_by_then(orders):
         store.load(landed_so_far)
     return store.history()
 
@@ -61,19 +56,21 @@ def product_summary_history(spark: SparkSession, root: str) -> DataFrame:
     orders = _orders_without_keys(spark, root)
     catalog = _catalog_with_landing(spark, root)
     store = ProductSummaryHistory(spark, scratch_path(spark, "sum_product"))
-    for landed_so_far in _loads(orders):
+    for landed_so_far in landed_by_then(orders):
         store.load(catalog, landed_so_far)
     return store.history()
 
 
 def customer_product_summary_as_of(spark: SparkSession, root: str, t: str = PAST_INSTANT) -> DataFrame:
     """The customer-product summary as it stood at instant ``t``."""
-    return valid_at(customer_product_summary_history(spark, root), t)
+    orders = keyed_order_table(spark, root, keep=("extract_date",))
+    return valid_at(plan.customer_product_summary_history(orders), t)
 
 
 def product_summary_as_of(spark: SparkSession, root: str, t: str = PAST_INSTANT) -> DataFrame:
     """The product summary as it stood at instant ``t``."""
-    return valid_at(product_summary_history(spark, root), t)
+    history = plan.product_summary_history(_catalog_with_landing(spark, root), _orders_without_keys(spark, root))
+    return valid_at(history, t)
 
 
 def product_popularity_rank(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:

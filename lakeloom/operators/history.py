@@ -127,6 +127,15 @@ def touched(df: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> D
     return df.join(batch_keys, cond, how)
 
 
+def rebuild_touched(changes: DataFrame, batch: DataFrame, keys: Sequence[str], ts: str,
+                    winner: Sequence[str | Column], payload: Sequence[str]) -> DataFrame:
+    """All change points of the keys in ``batch``, from stored ones and the batch, winners chosen again."""
+    cols = [*keys, ts, *[c for c in winner if isinstance(c, str) and c not in (*keys, ts, *payload)], *payload]
+    cols = list(dict.fromkeys(cols))
+    affected = touched(changes.select(*cols), batch, keys, "left_semi")
+    return _resolve_keeping(affected.unionByName(batch.select(*cols)), keys, ts, winner, payload, cols)
+
+
 def merge_change_points(changes: DataFrame, batch: DataFrame, keys: Sequence[str], ts: str,
                         winner: Sequence[str | Column], payload: Sequence[str],
                         history: DataFrame | None = None,
@@ -139,12 +148,8 @@ def merge_change_points(changes: DataFrame, batch: DataFrame, keys: Sequence[str
     rows. Replaying a batch changes nothing. ``changes`` and ``batch`` must both carry the
     ``winner`` columns. Returns ``(changes, history)`` after the merge.
     """
-    cols = [*keys, ts, *[c for c in winner if isinstance(c, str) and c not in (*keys, ts, *payload)], *payload]
-    cols = list(dict.fromkeys(cols))
-    affected = touched(changes.select(*cols), batch, keys, "left_semi")
-    combined = affected.unionByName(batch.select(*cols))
-    new_points = _resolve_keeping(combined, keys, ts, winner, payload, cols)
-    kept_points = touched(changes.select(*cols), batch, keys, "left_anti")
+    new_points = rebuild_touched(changes, batch, keys, ts, winner, payload)
+    kept_points = touched(changes.select(*new_points.columns), batch, keys, "left_anti")
     new_changes = kept_points.unionByName(new_points)
     rebuilt = timeline(new_points, keys, ts, payload, start, end, split_keys)
     if history is None:
@@ -196,3 +201,10 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     fields = [c.alias(f"_o{i}") for i, c in enumerate(order_cols)] + [F.col(k).alias(k) for k in keep]
     return (df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_best"))
             .select(*keys, *[F.col(f"_best.{k}").alias(k) for k in keep]))
+
+
+def rows_of_latest_day(df: DataFrame, key: str, day: str = "extract_date") -> DataFrame:
+    """Each key's rows from its latest landing day, copies included; all rows without a key stay."""
+    latest = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(day).alias("_latest"))
+    kept = df.join(latest, [key], "left")
+    return kept.where(F.col(key).isNull() | (F.col(day) == F.col("_latest"))).select(*df.columns)

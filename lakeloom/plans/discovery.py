@@ -73,17 +73,21 @@ def latest_order_rows(orders: DataFrame) -> DataFrame:
                        keep)
 
 
+def beside_orders(payments: DataFrame, latest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each payment beside the time, checkout sum and status of its order in ``latest_order_rows``."""
+    order = latest.select(F.col("id").alias("_oid"), F.col("order_tstmp").alias("order_dttm"),
+                          F.col("checkout_sum").alias("order_checkout_sum"), "order_status")
+    joined = payments.join(order, payments["order_id"] == F.col("_oid"), "left")
+    return joined.select(F.col("payment_tstmp").alias("payment_dttm"), "order_dttm",
+                         "payment_amount", "order_checkout_sum", "order_status",
+                         F.col("id").alias("source_system_payment_id"),
+                         *[payments[c] for c in keep])
+
+
 def payment_control(payments: DataFrame, orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each landed payment beside its order's time, checkout sum and status.
 
     Orders are reduced to one row per id first, so re-delivered orders never multiply payments.
     ``keep`` carries extra payment columns (such as ``extract_date``) at the end.
     """
-    latest = latest_order_rows(orders).select(
-        F.col("id").alias("_oid"), F.col("order_tstmp").alias("order_dttm"),
-        F.col("checkout_sum").alias("order_checkout_sum"), "order_status")
-    joined = payments.join(latest, payments["order_id"] == F.col("_oid"), "left")
-    return joined.select(F.col("payment_tstmp").alias("payment_dttm"), "order_dttm",
-                         "payment_amount", "order_checkout_sum", "order_status",
-                         F.col("id").alias("source_system_payment_id"),
-                         *[payments[c] for c in keep])
+    return beside_orders(payments, latest_order_rows(orders), keep)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.columns import END_OF_TIME, at
-from lakeloom.operators.history import delta_after, merge_change_points, resolve_change_points, timeline, touched
-from lakeloom.sources.lake import StateSet
+from lakeloom.operators.history import delta_after, rebuild_touched, resolve_change_points, timeline, touched
+from lakeloom.sources.loads import LoadedTables
 
 STATUS_KEYS = ["customer_id"]
 STATUS_WINNER = ["extract_date", "event_id"]
@@ -76,51 +76,53 @@ def latest_customer_rows(customers: DataFrame) -> DataFrame:
 
 
 class HistoryStore:
-    """A stored valid-time history with the change points it came from, merged batch by batch.
+    """A stored valid-time history, merged batch by batch.
 
-    The first batch creates the history. Later ones rewrite only the keys they hold, wherever in
-    time their rows fall, and a replayed batch changes nothing. Both tables are committed together
-    as one new version on every merge, so a stop at any point leaves the previous pair readable,
-    and a merge never overwrites the files it reads.
+    A load writes the versions of only the keys it holds, and a replayed batch changes nothing. At most one
+    row per key and instant ``ts`` counts: the greatest in ``winner`` order. Rows without an instant are
+    left out.
 
-    At most one row per key and instant ``ts`` counts: the greatest in ``winner`` order. Rows
-    without an instant are left out. ``split_keys`` is for instants of any number per key.
+    With ``late`` batches may hold rows of any instant, wherever in a stored period they fall; the change
+    points behind the versions are then kept too, and ``winner`` may name columns beside the payload.
+    Otherwise every batch must be later than all before. ``split_keys`` is for instants of any number per key.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], ts: str, winner: list[str],
-                 payload: list[str], split_keys: bool = False):
-        self.tables = StateSet(spark, path)
+                 payload: list[str], late: bool = False, split_keys: bool = False):
+        self.tables = LoadedTables(spark, path, {"history": keys, **({"changes": keys} if late else {})})
         self.keys, self.ts, self.winner, self.payload = keys, ts, winner, payload
-        self.split_keys = split_keys
-
-    def changes(self) -> DataFrame | None:
-        return self.tables.read("changes")
+        self.late, self.split_keys = late, split_keys
 
     def history(self) -> DataFrame | None:
         return self.tables.read("history")
 
+    def _change_points(self) -> DataFrame | None:
+        if self.late:
+            return self.tables.read("changes")
+        history = self.history()
+        return None if history is None else history.withColumnRenamed("valid_from", self.ts)
+
     def apply(self, batch: DataFrame) -> None:
         """Merge a batch of landed rows."""
         carried = list(dict.fromkeys([*self.winner, *self.payload]))
-        fresh = resolve_change_points(batch.where(F.col(self.ts).isNotNull()), self.keys, self.ts,
-                                      self.winner, carried)
-        stored = self.changes()
-        if stored is None:
-            changes = fresh
-            history = timeline(fresh, self.keys, self.ts, self.payload, split_keys=self.split_keys)
-        else:
-            changes, history = merge_change_points(stored, fresh, self.keys, self.ts, self.winner, self.payload,
-                                                   history=self.history(), split_keys=self.split_keys)
-        self.tables.write({"changes": changes, "history": history})
+        points = resolve_change_points(batch.where(F.col(self.ts).isNotNull()), self.keys, self.ts,
+                                       self.winner, carried)
+        stored = self._change_points()
+        if stored is not None:
+            points = rebuild_touched(stored, points, self.keys, self.ts, self.winner, self.payload)
+        with self.tables.load() as load:
+            if self.late:
+                points = load.write("changes", points)
+            load.write("history", timeline(points, self.keys, self.ts, self.payload, split_keys=self.split_keys))
 
     def load_new(self, staged: DataFrame) -> None:
         """Merge the staged rows landed after the history's latest period start."""
-        self.apply(delta_after(staged, self.history(), self.ts, "valid_from"))
+        self.apply(delta_after(staged, self.tables.appended("history"), self.ts, "valid_from"))
 
 
 def status_store(spark: SparkSession, path: str) -> HistoryStore:
     """Account-state history, for events of any instant that may land late."""
-    return HistoryStore(spark, path, STATUS_KEYS, "changed_at", STATUS_WINNER, STATUS_PAYLOAD, split_keys=True)
+    return HistoryStore(spark, path, STATUS_KEYS, "changed_at", STATUS_WINNER, STATUS_PAYLOAD, late=True, split_keys=True)
 
 
 def customer_image_store(spark: SparkSession, path: str) -> HistoryStore:

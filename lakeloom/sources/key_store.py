@@ -1,6 +1,6 @@
-"""A key table kept as an append-only folder of Parquet files.
+"""A key table that grows load by load.
 
-New keys are appended in one Spark job and so are stored before any lookup reads them. Only one
+New keys are appended as one load, which counts as a whole, before any lookup reads them. Only one
 writer may issue keys into a table at a time; ``KeyStore.lock`` takes an exclusive marker file
 that a second writer cannot create, naming its owner so that the same writer can resume.
 """
@@ -12,8 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeloom.sources.lake import _fs, append_rows, path_exists
+from lakeloom.sources.lake import _fs
 from lakeloom.sources.landing import KEY_TABLE_SCHEMA, read_key_table
+from lakeloom.sources.loads import LoadedTables, append_rows
 
 
 class KeyStore:
@@ -27,25 +28,22 @@ class KeyStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.base = base
-
-    def exists(self) -> bool:
-        """Whether a write into the table was committed; a stopped first write does not count."""
-        return path_exists(self.spark, f"{self.path}/_SUCCESS")
+        self.tables = LoadedTables(spark, self.path, {"keys": []})
 
     def read(self) -> DataFrame:
-        parts = ([read_key_table(self.spark, self.base)] if self.base else []) + (
-            [read_key_table(self.spark, self.path)] if self.exists() else [])
+        appended = self.tables.read("keys")
+        parts = ([read_key_table(self.spark, self.base)] if self.base else []) + ([] if appended is None else [appended])
         if not parts:
             return self.spark.createDataFrame([], KEY_TABLE_SCHEMA)
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def seed(self, keys: DataFrame) -> None:
         """Start the table from keys that earlier loads left behind (once)."""
-        if not self.exists():
-            append_rows(keys.select(*KEY_TABLE_SCHEMA.fieldNames()), self.path)
+        if not self.tables.loads():
+            self.append(keys)
 
     def append(self, rows: DataFrame) -> None:
-        append_rows(rows.select(*KEY_TABLE_SCHEMA.fieldNames()), self.path)
+        append_rows(rows.select(*KEY_TABLE_SCHEMA.fieldNames()), self.tables, "keys")
 
     @contextlib.contextmanager
     def lock(self, owner: str | None = None):

@@ -1,4 +1,4 @@
-"""Lake tables: versioned publishing, appends and delete-insert merges.
+"""Lake tables published as immutable versions.
 
 A published table is a folder of immutable versions. A version becomes visible only once Spark
 has committed it (its ``_SUCCESS`` marker exists), and readers always take the newest committed
@@ -16,7 +16,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 VERSION_PREFIX = "version="
 
@@ -133,54 +132,3 @@ def _point_catalog_table(spark: SparkSession, name: str, version: str, df: DataF
 
 def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
-
-
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to a table folder: no key, no deduplication."""
-    df.write.mode("append").parquet(path)
-
-
-def delete_insert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Remove target rows whose key occurs in the batch, then add the whole batch.
-
-    Copies inside the batch survive, and a NULL key never matches, as in ``DELETE ... WHERE key
-    IN (...)``. Publish the result as a new version; never overwrite the table it reads.
-    """
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    batch_keys = batch.select(*keys).where(present).distinct()
-    return target.join(batch_keys, keys, "left_anti").select(*target.columns).unionByName(batch)
-
-
-class StateSet:
-    """Several tables committed together: a version counts only once its marker exists.
-
-    A micro-batch that updates more than one table writes them all into a new version folder and
-    then creates the marker, so a stop between the writes leaves the previous version current.
-    """
-
-    MARKER = "_COMMITTED"
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-
-    def _committed(self) -> str | None:
-        fs, root = _fs(self.spark, self.path)
-        if not fs.exists(root):
-            return None
-        jvm = self.spark.sparkContext._jvm
-        done = [st.getPath().toString() for st in fs.listStatus(root)
-                if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), self.MARKER))]
-        return sorted(done)[-1] if done else None
-
-    def read(self, name: str) -> DataFrame | None:
-        version = self._committed()
-        return None if version is None else self.spark.read.parquet(f"{version}/{name}")
-
-    def write(self, tables: dict[str, DataFrame]) -> None:
-        version = f"{self.path}/version={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        for name, df in tables.items():
-            df.write.parquet(f"{version}/{name}")
-        fs, marker = _fs(self.spark, f"{version}/{self.MARKER}")
-        fs.create(marker, False).close()

@@ -84,20 +84,23 @@ def extract_date_of(location: str | Column) -> Column:
     return F.regexp_extract(loc, EXTRACT_DATE_PATTERN, 1).try_cast("date")
 
 
-def scan_landing(spark: SparkSession, path: str, feed: str) -> DataFrame:
+def with_location(raw: DataFrame, feed: str, *more: Column) -> DataFrame:
+    """A feed's columns as read from files, ``location`` filled from the file's path where it is missing."""
+    from_file = F.regexp_extract(F.col("_metadata.file_path"), r"((?:[^/]*/)?extract_date=[^/]+/[^/]+)$", 1)
+    location = F.coalesce(F.col("location"), F.when(from_file != "", from_file),
+                          F.col("_metadata.file_name"))
+    return raw.select(*payload_columns(feed), "extract_date", location.alias("location"), *more)
+
+
+def scan_landing(spark: SparkSession, path: str, feed: str, *more: Column) -> DataFrame:
     """Read a landed feed with its declared schema and each row's landing file.
 
     ``path`` may be one file, a folder of ``extract_date=...`` subfolders or a glob. Rows whose
     file carries no ``location`` column get the file's path from ``extract_date=`` on. The landing
-    day is read as it is, so that filters on it skip whole folders.
+    day is read as it is, so that filters on it skip whole folders. ``more`` adds columns, such as parts
+    of Spark's ``_metadata``.
     """
-    schema = feed_schema(feed)
-    raw = spark.read.schema(schema).parquet(path)
-    from_file = F.regexp_extract(F.col("_metadata.file_path"), r"((?:[^/]*/)?extract_date=[^/]+/[^/]+)$", 1)
-    location = F.coalesce(F.col("location"), F.when(from_file != "", from_file),
-                          F.col("_metadata.file_name"))
-    cols = [F.col(c) for c in payload_columns(feed)]
-    return raw.select(*cols, "extract_date", location.alias("location"))
+    return with_location(spark.read.schema(feed_schema(feed)).parquet(path), feed, *more)
 
 
 def read_key_table(spark: SparkSession, path: str) -> DataFrame:

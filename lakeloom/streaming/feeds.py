@@ -1,30 +1,37 @@
-"""Streams of landed files and the stored tables that micro-batches merge into.
+"""Streams of landed files and the stored tables that micro-batches load into.
 
 A landed feed is read with ``readStream`` over its landing folder (``extract_date=...``
 subfolders), with the declared schema. Progress lives in the query's checkpoint, so a stopped
-query resumes with the next unprocessed file. Micro-batches merge into versioned tables through
-``foreachBatch``; every merge is safe to replay, so a batch re-run after a failure changes
-nothing.
+query resumes with the next unprocessed file. A micro-batch is one load of the stored tables, and the
+load also records the files it came from. A batch that runs again after a failure, or files that a new
+checkpoint delivers again, therefore change nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.sources.lake import current_version, publish_table, read_published
-from lakeloom.sources.landing import feed_schema
+from lakeloom.sources.landing import feed_schema, with_location
+from lakeloom.sources.loads import Load, LoadedTables
+
+# The file a streamed row was read from, as Spark names it.
+FILE = "_landing_file"
 
 
 def landing_stream(spark: SparkSession, landing: str, feed: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A feed's landing folder read as a stream of files with the declared schema."""
+    """A feed's landing folder read as a stream of files with the declared schema.
+
+    Rows without a ``location`` get their file's path from ``extract_date=`` on, as in a batch scan, and
+    every row carries the whole path of its file.
+    """
     reader = spark.readStream.schema(feed_schema(feed))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing)
+    return with_location(reader.parquet(landing), feed, F.col("_metadata.file_path").alias(FILE))
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str,
@@ -39,47 +46,16 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str,
     query.awaitTermination()
 
 
-class StoredTable:
-    """A versioned table that micro-batches replace whole, after a complete write."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+class StreamedTables(LoadedTables):
+    """Tables that micro-batches of landed files are added to, each file once."""
 
-    def read(self) -> DataFrame | None:
-        if current_version(self.spark, self.path) is None:
-            return None
-        return read_published(self.spark, self.path)
+    def __init__(self, spark: SparkSession, path: str, *names: str):
+        super().__init__(spark, path, {**{name: [] for name in names}, "files": []})
 
-    def write(self, df: DataFrame) -> DataFrame:
-        return publish_table(df, self.path)
-
-
-def replace_newer(stored: DataFrame | None, batch: DataFrame, key: str, day: str = "extract_date",
-                  source: str = "location") -> DataFrame:
-    """Merge a batch: per key keep the rows of the latest landing day; same-day rows all stay.
-
-    Stored rows that came from a file of this batch are dropped first, so replaying a batch, or
-    receiving files out of order, gives the same table as delivering each file once in order.
-    """
-    if stored is None:
-        combined = batch
-    else:
-        files = batch.select(F.col(source).alias("_src")).distinct()
-        kept = stored.join(files, F.col(source) == F.col("_src"), "left_anti")
-        combined = kept.unionByName(batch)
-    latest = combined.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(day).alias("_latest"))
-    return (combined.join(latest, [key], "left")
-            .where(F.col(key).isNull() | (F.col(day) == F.col("_latest")))
-            .drop("_latest").select(*combined.columns))
-
-
-def upsert_by_key(stored: DataFrame | None, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace stored rows by key with the changed rows (keys compared NULL-safely)."""
-    if stored is None:
-        return changed
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"_c_{k}"))
-        cond = term if cond is None else cond & term
-    changed_keys = changed.select(*[F.col(k).alias(f"_c_{k}") for k in keys]).distinct()
-    return stored.join(changed_keys, cond, "left_anti").unionByName(changed.select(*stored.columns))
+    def add(self, batch: DataFrame, write: Callable[[Load, DataFrame], None]) -> None:
+        """Write the batch's rows from files that no finished load holds, and those files, as one load."""
+        done = self.read("files")
+        fresh = batch if done is None else batch.join(done, FILE, "left_anti")
+        with self.load() as load:
+            write(load, fresh)
+            load.write("files", fresh.select(FILE).distinct())

@@ -11,19 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.columns import END_OF_TIME, at, code_form
+from lakeloom.operators.history import rows_of_latest_day
 from lakeloom.operators.keys import issue_keys
 from lakeloom.plans import marts, summaries
-from lakeloom.plans.discovery import RETAIL, RUN_TS, keyed_orders, latest_order_rows, product_catalog
+from lakeloom.plans.discovery import RETAIL, RUN_TS, beside_orders, keyed_orders, latest_order_rows, product_catalog
 from lakeloom.plans.images import status_store
 from lakeloom.sources.key_store import KeyStore
-from lakeloom.sources.lake import StateSet
-from lakeloom.streaming.feeds import (
-    StoredTable,
-    landing_stream,
-    replace_newer,
-    run_until_caught_up,
-    upsert_by_key,
-)
+from lakeloom.sources.loads import Load, LoadedTables
+from lakeloom.streaming.feeds import StreamedTables, landing_stream, run_until_caught_up
 
 
 def status_timeline_stream(spark: SparkSession, landing: str, workdir: str,
@@ -54,17 +49,20 @@ def keys_stream(spark: SparkSession, landing: str, store: KeyStore, run_ts: str
 
 def keyed_orders_stream(spark: SparkSession, landing: str, key_by_id: DataFrame, workdir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the keyed order table current: per order key, the rows of its latest landing day."""
-    table = StoredTable(spark, f"{workdir}/orders")
+    """Keep the keyed order table current: per order key, the rows of its latest landing day.
+
+    Micro-batches only add their own rows; readers take each key's latest day.
+    """
+    tables = StreamedTables(spark, f"{workdir}/orders", "orders")
     orders = landing_stream(spark, landing, "raw_orders", max_files_per_trigger)
     lookup = key_by_id.persist()
 
-    def merge(batch: DataFrame, _: int) -> None:
-        keyed = keyed_orders(batch, lookup, keep=("extract_date", "location"))
-        table.write(replace_newer(table.read(), keyed, "order_key"))
+    def add(batch: DataFrame, _: int) -> None:
+        tables.add(batch, lambda load, rows: load.write("orders", keyed_orders(rows, lookup, keep=("extract_date",))))
 
-    run_until_caught_up(orders, f"{workdir}/_checkpoint", merge)
-    return table.read().drop("extract_date", "location")
+    run_until_caught_up(orders, f"{workdir}/_checkpoint", add)
+    lookup.unpersist()
+    return rows_of_latest_day(tables.read("orders"), "order_key").drop("extract_date")
 
 
 def payment_control_stream(spark: SparkSession, landing: str, orders: DataFrame, workdir: str,
@@ -73,21 +71,16 @@ def payment_control_stream(spark: SparkSession, landing: str, orders: DataFrame,
 
     Orders are loaded in full beforehand and reduced to one row per order id.
     """
-    table = StoredTable(spark, f"{workdir}/payment_control")
-    latest = latest_order_rows(orders).select(
-        F.col("id").alias("_oid"), F.col("order_tstmp").alias("order_dttm"),
-        F.col("checkout_sum").alias("order_checkout_sum"), "order_status").persist()
+    tables = StreamedTables(spark, f"{workdir}/payment_control", "payments")
+    latest = latest_order_rows(orders).drop("extract_date").persist()
     payments = landing_stream(spark, landing, "raw_payments", max_files_per_trigger)
 
-    def merge(batch: DataFrame, _: int) -> None:
-        control = (batch.join(latest, batch["order_id"] == F.col("_oid"), "left")
-                   .select(F.col("payment_tstmp").alias("payment_dttm"), "order_dttm", "payment_amount",
-                           "order_checkout_sum", "order_status", F.col("id").alias("source_system_payment_id"),
-                           "extract_date", "location"))
-        table.write(replace_newer(table.read(), control, "source_system_payment_id"))
+    def add(batch: DataFrame, _: int) -> None:
+        tables.add(batch, lambda load, rows: load.write("payments", beside_orders(rows, latest, keep=("extract_date",))))
 
-    run_until_caught_up(payments, f"{workdir}/_checkpoint", merge)
-    return table.read().drop("extract_date", "location")
+    run_until_caught_up(payments, f"{workdir}/_checkpoint", add)
+    latest.unpersist()
+    return rows_of_latest_day(tables.read("payments"), "source_system_payment_id").drop("extract_date")
 
 
 def _customer_summary_state(keyed: DataFrame) -> DataFrame:
@@ -114,16 +107,18 @@ def customer_summary_stream(spark: SparkSession, landing: str, key_by_id: DataFr
     state store and is checkpointed with the query; each micro-batch emits the groups it
     changed, which replace their stored rows.
     """
-    table = StoredTable(spark, f"{workdir}/customer_summary")
+    tables = LoadedTables(spark, f"{workdir}/customer_summary", {"summary": ["customer_key", "product_cd"]})
     orders = landing_stream(spark, landing, "raw_orders", max_files_per_trigger)
-    state = _customer_summary_state(keyed_orders(orders, key_by_id.persist()))
+    lookup = key_by_id.persist()
 
-    def merge(changed: DataFrame, _: int) -> None:
-        rows = _customer_summary_rows(changed)
-        table.write(upsert_by_key(table.read(), rows, ["customer_key", "product_cd"]))
+    def replace(changed: DataFrame, _: int) -> None:
+        with tables.load() as load:
+            load.write("summary", _customer_summary_rows(changed))
 
-    run_until_caught_up(state, f"{workdir}/_checkpoint", merge, output_mode="update")
-    return table.read()
+    run_until_caught_up(_customer_summary_state(keyed_orders(orders, lookup)), f"{workdir}/_checkpoint", replace,
+                        output_mode="update")
+    lookup.unpersist()
+    return tables.read("summary")
 
 
 def profile_stream(spark: SparkSession, landing: str, keys: DataFrame, key_by_id: DataFrame,
@@ -131,48 +126,39 @@ def profile_stream(spark: SparkSession, landing: str, keys: DataFrame, key_by_id
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the customer profile current while order files stream in.
 
-    Two summaries are kept as stored state between micro-batches: per customer and code (latest
-    order, set of distinct quantities, spend) and per raw product code (order totals). Each
-    micro-batch skips files already applied, folds its rows into both, rebuilds the product
-    summary from the catalogue, recomputes the profile and publishes all of them. Files are
-    recorded as applied in the same micro-batch, so a replay changes nothing.
+    Each micro-batch adds its own partial sums to two summaries: per customer and code (latest order,
+    set of distinct quantities, spend) and per raw product code (order totals). The profile is a view over
+    them, so reading it at any time covers the batches finished so far. Once a run has caught up, the
+    partial sums are folded.
     """
-    state = StateSet(spark, f"{workdir}/state")
-    catalog_rows = product_catalog(catalog).persist()
+    tables = StreamedTables(spark, f"{workdir}/state", "customers", "codes")
     lookup = key_by_id.persist()
     orders = landing_stream(spark, landing, "raw_orders", max_files_per_trigger)
 
-    def merge(batch: DataFrame, _: int) -> None:
-        done = state.read("applied_files")
-        fresh = batch if done is None else batch.join(done, "location", "left_anti")
-        keyed = keyed_orders(fresh, lookup)
-        cust = _fold_customer_state(state.read("customer_state"), _customer_summary_state(keyed)).persist()
-        codes = _fold_code_totals(state.read("code_totals"), summaries.orders_by_code(keyed)).persist()
-        files = fresh.select("location").distinct()
-        applied = files if done is None else done.unionByName(files)
-        product_summary = summaries.product_summary_from_totals(catalog_rows, codes)
-        profile = marts.profile_from_summaries(keys, _customer_summary_rows(cust), product_summary, as_of)
-        state.write({"customer_state": cust, "code_totals": codes, "applied_files": applied,
-                     "profile": profile})
-        cust.unpersist()
-        codes.unpersist()
-
-    run_until_caught_up(orders, f"{workdir}/_checkpoint", merge)
-    return state.read("profile")
-
-
-def _fold_customer_state(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    if stored is None:
-        return batch
-    return (stored.unionByName(batch).groupBy("customer_key", "product_cd")
+    def add(batch: DataFrame, _: int) -> None:
+        def write(load: Load, rows: DataFrame) -> None:
+            keyed = keyed_orders(rows, lookup)
+            load.write("customers", _customer_summary_state(keyed))
+            load.write("codes", summaries.orders_by_code(keyed))
+
+        tables.add(batch, write)
+
+    run_until_caught_up(orders, f"{workdir}/_checkpoint", add)
+    lookup.unpersist()
+    tables.fold({"customers": _add_up_customers, "codes": _add_up_codes})
+    product_summary = summaries.product_summary_from_totals(product_catalog(catalog), _add_up_codes(tables.read("codes")))
+    return marts.profile_from_summaries(
+        keys, _customer_summary_rows(_add_up_customers(tables.read("customers"))), product_summary, as_of)
+
+
+def _add_up_customers(partial: DataFrame) -> DataFrame:
+    return (partial.groupBy("customer_key", "product_cd")
             .agg(F.max("valid_from").alias("valid_from"),
                  F.array_distinct(F.flatten(F.collect_list("_quantities"))).alias("_quantities"),
-                 F.sum("_amt").alias("_amt")))
+                 F.sum("_amt").cast("decimal(28,2)").alias("_amt")))
 
 
-def _fold_code_totals(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    if stored is None:
-        return batch
-    return (stored.unionByName(batch).groupBy("product_cd")
-            .agg(F.sum("_qty").alias("_qty"), F.sum("_nq").alias("_nq"), F.sum("_amt").alias("_amt"),
+def _add_up_codes(partial: DataFrame) -> DataFrame:
+    return (partial.groupBy("product_cd")
+            .agg(F.sum("_qty").alias("_qty"), F.sum("_nq").alias("_nq"), F.sum("_amt").cast("decimal(28,2)").alias("_amt"),
                  F.sum("_na").alias("_na"), F.max("_last").alias("_last")))

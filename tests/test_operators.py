@@ -17,7 +17,6 @@ from lakeloom.operators.ranking_approx import approximate_percent_rank
 from lakeloom.operators.sampling import sample_rows
 from lakeloom.plans.images import status_transitions
 from lakeloom.sources.key_store import KeyStore
-from lakeloom.sources.lake import delete_insert
 from lakeloom.sources.landing import KEY_TABLE_SCHEMA, extract_date_of, scan_landing
 
 END = dt.datetime(9999, 12, 31, 23, 59, 59, 999999)
@@ -127,14 +126,6 @@ def test_sample_rows_is_exact_size_repeatable_and_contained(spark):
     assert sample_rows(df, 1000).count() == 60
 
 
-def test_delete_insert_replaces_by_key_keeps_batch_copies(spark):
-    target = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k int, v string")
-    batch = spark.createDataFrame([(2, "c"), (2, "d"), (3, "e"), (None, "m")], "k int, v string")
-    got = [tuple(r) for r in delete_insert(target, batch, ["k"]).collect()]
-    expected = [(1, "a"), (2, "c"), (2, "d"), (3, "e"), (None, "n"), (None, "m")]
-    assert sorted(got, key=repr) == sorted(expected, key=repr)
-
-
 EVENT_SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
                              T.StructField("batch", T.IntegerType()), T.StructField("s", T.StringType())])
 

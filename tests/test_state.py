@@ -181,33 +181,6 @@ def test_warehouse_stopped_midway_then_rerun_equals_one_run(spark, data_dir, mon
     assert sorted(map(tuple, stopped.keys.read().collect()), key=repr) == expected_keys
 
 
-def test_stream_failing_midway_resumes_without_losing_or_repeating(spark, data_dir):
-    from lakeloom.streaming.feeds import StoredTable, landing_stream, replace_newer, run_until_caught_up
-
-    events = landed(spark, f"{data_dir}/sf0.001", "raw_payments")
-    landing = scratch() + "/landing"
-    events.repartition(8, "extract_date").write.parquet(landing)
-    work = scratch()
-    table = StoredTable(spark, f"{work}/payments")
-    seen = {"batches": 0}
-
-    def merge(batch, _):
-        seen["batches"] += 1
-        if seen["batches"] == 2:
-            raise RuntimeError("made-up stop for the test")
-        table.write(replace_newer(table.read(), batch, "id"))
-
-    stream = landing_stream(spark, landing, "raw_payments", max_files_per_trigger=2)
-    with pytest.raises(Exception):
-        run_until_caught_up(stream, f"{work}/_checkpoint", merge)
-    run_until_caught_up(landing_stream(spark, landing, "raw_payments", max_files_per_trigger=2),
-                        f"{work}/_checkpoint", merge)
-    latest = events.groupBy("id").agg(F.max("extract_date").alias("d"))
-    expected = events.join(latest, "id").where(F.col("extract_date") == F.col("d")).drop("d")
-    assert sorted(map(tuple, table.read().select(*events.columns).collect()), key=repr) == \
-        sorted(map(tuple, expected.select(*events.columns).collect()), key=repr)
-
-
 def test_register_feed_as_catalog_table_over_file_and_day_folders(spark, data_dir):
     from lakeloom.sources.landing import register_feed
 
