@@ -117,22 +117,27 @@ def landed_by_then(rows: DataFrame, day: str = "extract_date") -> list[DataFrame
     return [rows] if first == last else [rows.where(F.col(day) < F.lit(last)), rows]
 
 
-def _load_image(store: HistoryStore, rows: DataFrame) -> DataFrame:
+def _load_image(store: HistoryStore, rows: DataFrame) -> HistoryStore:
     for landed_so_far in landed_by_then(rows):
         store.load_new(landed_so_far)
-    return store.history()
+    return store
 
 
-def customer_source_image_history(spark: SparkSession, root: str) -> DataFrame:
-    """Valid-time versions of each source customer id, stored and merged load by load."""
+def customer_image(spark: SparkSession, root: str) -> HistoryStore:
+    """The stored history of source customers after the backlog and the latest extract."""
     store = plan.customer_image_store(spark, scratch_path(spark, "si_customer_history"))
     return _load_image(store, staged(spark, root, "raw_customers"))
 
 
+def customer_source_image_history(spark: SparkSession, root: str) -> DataFrame:
+    """Valid-time versions of each source customer id, stored and merged load by load."""
+    return customer_image(spark, root).history()
+
+
 def order_source_image_history(spark: SparkSession, root: str) -> DataFrame:
     """Valid-time versions of each source order id, stored and merged load by load."""
     store = plan.order_image_store(spark, scratch_path(spark, "si_order_history"))
-    return _load_image(store, staged(spark, root, "raw_orders"))
+    return _load_image(store, staged(spark, root, "raw_orders")).history()
 
 
 def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:

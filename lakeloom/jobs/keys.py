@@ -9,6 +9,7 @@ from lakeloom.jobs.tables import earlier_keys, issued_keys, landed, staged
 from lakeloom.operators.history import valid_at
 from lakeloom.operators.keys import light_integrate
 from lakeloom.plans.discovery import FAMILIES, RETAIL
+from lakeloom.plans.identity import identity_groups
 from lakeloom.plans.images import customer_image_history
 from lakeloom.plans.marts import AS_OF, customer_reference as reference
 
@@ -42,3 +43,8 @@ def light_integrated_customers(spark: SparkSession, root: str, as_of: str = AS_O
     keys = issued_keys(spark, root, (RETAIL, FAMILIES))
     integrated = light_integrate(current, keys, [RETAIL, FAMILIES])
     return integrated.select("id", "first_name", "email", "customer_key", "family_key")
+
+
+def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind every retail key, found through shared emails, and how many keys they have."""
+    return identity_groups(landed(spark, root, "raw_customers"), issued_keys(spark, root))

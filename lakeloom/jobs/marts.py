@@ -113,12 +113,13 @@ def customer_profile_from_history(spark: SparkSession, root: str) -> DataFrame:
     return plan.profile_from_summaries(m.keys, m.customer_summary, m.product_summary)
 
 
-def publish_customer_profile(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
-    """Publish the profile as a new version of a described lake table and read it back."""
-    path = scratch_path(spark, "cons_customer_profile")
-    if name is None:
-        database = "lakeloom_marts"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{path}_db'")
-        name = f"spark_catalog.{database}.customer_profile_{path.rsplit('-', 1)[-1]}"
-    return publish_table(customer_profile(spark, root), path, name=name,
+def publish_customer_profile(spark: SparkSession, root: str, name: str = "customer_profile",
+                             path: str | None = None) -> DataFrame:
+    """Publish the profile as a new version of a described lake table and read it back.
+
+    ``name`` is looked up in the session's current database unless it names one.
+    """
+    if "." not in name:
+        name = f"{spark.catalog.currentDatabase()}.{name}"
+    return publish_table(customer_profile(spark, root), path or scratch_path(spark, "cons_customer_profile"), name=name,
                          description=PROFILE_DESCRIPTION, column_descriptions=PROFILE_COLUMN_DESCRIPTIONS)

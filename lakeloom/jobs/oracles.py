@@ -541,6 +541,45 @@ sales AS (
 }
 
 
+HISTORY_KEYS = {"customer_source_image_history": ("customer_image", "id"),
+                "customer_product_summary_history": ("cust_history", "customer_key, product_cd"),
+                "product_summary_history": ("prod_history", "product_cd, product_name")}
+REFERENCE_SQL["fold_stored_histories"] = with_ctes(*PIPELINE, HISTORIES, CUSTOMER_IMAGE, select=" UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS version_count,"
+    f" (SELECT count(*) FROM (SELECT DISTINCT {keys} FROM {table})) AS key_count,"
+    f" count(*) FILTER (valid_to = {END}) AS open_count FROM {table}" for name, (table, keys) in HISTORY_KEYS.items()))
+
+REFERENCE_SQL["customer_identity_groups"] = with_ctes("""
+RECURSIVE known AS (SELECT DISTINCT id, trim(email) AS email FROM main.raw_customers WHERE trim(email) <> ''),
+reached AS (
+  SELECT id AS start, id FROM known
+  UNION
+  SELECT r.start, other.id FROM reached r JOIN known own ON own.id = r.id JOIN known other ON other.email = own.email
+),
+persons AS (SELECT id, min(start) AS person_id FROM reached GROUP BY id)""", ISSUED_KEYS, select="""
+SELECT customer_key, person_id, count(*) OVER (PARTITION BY person_id) AS key_count
+FROM (SELECT DISTINCT k.customer_key, p.person_id FROM issued_keys k JOIN known c ON c.email = k.customer_nk
+      JOIN persons p ON p.id = c.id WHERE k.domain_cd = 'retail')""")
+
+RELEASED = {"discover_customers": "disc_customer", "discover_orders": "disc_order", "discover_payments": "raw_payments",
+            "discover_product_catalog": "raw_product_catalog", "customer_reference": "spine",
+            "customer_product_summary": "cust_summary", "product_summary": "prod_summary", "payment_control": "raw_payments",
+            "customer_profile": "spine"}
+
+
+def _release(day: str, until: str, current: str) -> str:
+    """Row counts of one release, over the feeds as they had landed by ``until``."""
+    feeds = ",".join(f"{feed} AS (SELECT * FROM main.{feed} WHERE extract_date <= DATE '{until}')" for _, feed in FEEDS)
+    spine = "spine AS (SELECT 1 FROM issued_keys WHERE domain_cd = 'retail')"
+    return "SELECT * FROM (" + with_ctes(feeds, *PIPELINE, spine, select=" UNION ALL ".join(
+        f"SELECT DATE '{day}' AS release_date, '{name}' AS table_name, count(*) AS row_count, {current} AS is_current"
+        f" FROM {table}" for name, table in RELEASED.items())) + ")"
+
+
+REFERENCE_SQL["warehouse_releases"] = (
+    _release("2024-05-31", "2024-05-31", "false") + " UNION ALL " + _release("2024-07-01", "9999-12-31", "true"))
+
+
 # Streams end in the same table as their batch counterparts once every file is processed.
 # (Which new key a natural key gets from the key stream depends on arrival, so it has none.)
 STREAM_SQL: dict[str, str] = {

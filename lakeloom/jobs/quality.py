@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.jobs.marts import customer_profile
@@ -81,13 +81,20 @@ def quarantine_invalid_orders(spark: SparkSession, root: str, clean: str | None
     ``clean`` and ``quarantine`` are the tables' paths, by default new ones in the shared folder. Both
     tables together must hold as many rows as landed.
     """
+    # The feed is read whole once; the rows that leave are counted while they are written.
     orders = landed(spark, root, "raw_orders")
-    checked = plan.order_violations(orders, landed(spark, root, "raw_customers"))
+    checked = publish_table(plan.order_violations(orders, landed(spark, root, "raw_customers")),
+                            scratch_path(spark, "checked_orders"))
+    written = {"clean": Observation("clean"), "quarantined": Observation("quarantined")}
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.observe(written[name], F.count(F.lit(1)).alias("rows"))
+
     valid = checked.where(F.size("reasons") == 0).drop("reasons")
     invalid = checked.where(F.size("reasons") > 0).select("id", "extract_date", "location", "reasons")
-    cleaned = publish_table(valid, clean or scratch_path(spark, "clean_orders"))
-    quarantined = publish_table(invalid, quarantine or scratch_path(spark, "quarantined_orders"))
-    counts = orders.count(), cleaned.count(), quarantined.count()
+    publish_table(counted(valid, "clean"), clean or scratch_path(spark, "clean_orders"))
+    quarantined = publish_table(counted(invalid, "quarantined"), quarantine or scratch_path(spark, "quarantined_orders"))
+    counts = orders.count(), written["clean"].get["rows"], written["quarantined"].get["rows"]
     if counts[0] != counts[1] + counts[2]:
         raise RuntimeError("landed, clean and quarantined orders do not reconcile: %d, %d, %d" % counts)
     return quarantined

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeloom.functions.columns import natural_key
 from lakeloom.jobs.tables import landed, staged, table_path
 from lakeloom.operators.sampling import limit_rows, sample_rows
 from lakeloom.plans.images import latest_customer_rows
-from lakeloom.sources.landing import landing_inventory, register_feed
+from lakeloom.sources.landing import landing_inventory, register_feed, scan_landing
 
 # Names under which the four landed feeds are registered.
 FEED_NAMES = {"orders": "raw_orders", "payments": "raw_payments", "customers": "raw_customers",
@@ -59,7 +60,9 @@ def preview_orders(spark: SparkSession, root: str, n: int | None = 100) -> DataF
 
 def sample_customers(spark: SparkSession, root: str, n: int = 1000, seed: int = 0) -> DataFrame:
     """A repeatable random sample of ``n`` landed customer rows."""
-    return sample_rows(landed(spark, root, "raw_customers"), n, seed)
+    place = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    customers = scan_landing(spark, table_path(root, "raw_customers"), "raw_customers", *place)
+    return sample_rows(customers, n, seed, ["_file", "_row"])
 
 
 def customer_current_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -79,7 +79,7 @@ def global_rank(df: DataFrame, value: str, ascending: bool = True, out: str = "r
     ranks = (ranged.join(F.broadcast(offsets), _BUCKET)
              .select(F.col(value).alias("_v"),
                      (F.col("_offset") + F.coalesce(F.sum("_cnt").over(local_before), F.lit(0)) + 1)
-                     .cast("int").alias(out), *extra))
+                     .cast("long").alias(out), *extra))
     return df.join(ranks, F.col(value).eqNullSafe(F.col("_v")), "inner").drop("_v")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.columns import code_form, first_non_latin, has_non_latin
-from lakeloom.operators.quality import check_accepted_values, check_not_null, check_unique
+from lakeloom.operators.quality import check_unique, count_failures
 from lakeloom.plans.discovery import latest_order_rows
 
 # Values the source systems are meant to send.
@@ -105,25 +105,19 @@ def order_balance(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def data_test_results(customers: DataFrame, orders: DataFrame, payments: DataFrame,
                       profile: DataFrame) -> DataFrame:
-    """One row per declared data test with its failure count."""
-    tests = [
-        ("customers.id.unique", check_unique(customers, "id")),
-        ("customers.id.not_null", check_not_null(customers, "id")),
-        ("orders.id.unique", check_unique(orders, "id")),
-        ("orders.id.not_null", check_not_null(orders, "id")),
-        ("orders.order_status.accepted", check_accepted_values(orders, "order_status", ORDER_STATUSES)),
-        ("payments.id.unique", check_unique(payments, "id")),
-        ("payments.id.not_null", check_not_null(payments, "id")),
-        ("payments.payment_method.accepted",
-         check_accepted_values(payments, "payment_method", PAYMENT_METHODS)),
-        ("customer_profile.customer_key.unique", check_unique(profile, "customer_key")),
-        ("customer_profile.customer_key.not_null", check_not_null(profile, "customer_key")),
-    ]
+    """One row per declared data test with its failure count; each table is read once."""
+    results = {
+        "customers": count_failures(customers, ["id"], ["id"]),
+        "orders": count_failures(orders, ["id"], ["id"], {"order_status": ORDER_STATUSES}),
+        "payments": count_failures(payments, ["id"], ["id"], {"payment_method": PAYMENT_METHODS}),
+        "customer_profile": count_failures(profile, ["customer_key"], ["customer_key"]),
+    }
     out = None
-    for name, failing in tests:
-        row = failing.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("test_name"), "failures")
-        out = row if out is None else out.unionByName(row)
-    return out.select("test_name", F.col("failures").cast("long"), (F.col("failures") == 0).alias("passed"))
+    for table, counted in results.items():
+        rows = counted.select(F.concat(F.lit(f"{table}."), "test").alias("test_name"), "failures",
+                              (F.col("failures") == 0).alias("passed"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def late_landings(feeds: dict[str, tuple[DataFrame, str]], allowed_days: int = 1) -> DataFrame:

@@ -56,23 +56,28 @@ def recommend_untried(customers: DataFrame, customer_summary: DataFrame, product
     ordered, without forming customers x products. Products get one global rank ``g``. A
     product ranks ``g - b`` among a customer's untried ones, ``b`` being the customer's ordered
     products ranked below ``g``; so only ranks ``g <= m + k`` can qualify, ``m`` being the
-    number of current products the customer ordered. Within a tie only the first ``m`` + 1000
-    names by name order can reach the 1000-character list. Candidates therefore cost about
-    ``m + k`` rank values per customer, joined on the rank.
+    number of current products the customer ordered.
+
+    Any number of products may tie. The list is cut by characters, so of a tie only those names are
+    candidates that start within its length after all names the customer ordered are taken out. Ties are
+    therefore cut into blocks of one list length, and a customer meets the blocks that can count: about
+    ``m + k`` names and two list lengths, however many products tie.
     """
     products = valid_at(product_summary, as_of).select("product_cd", "product_name", "product_order_cnt")
-    ranked = global_rank(products, "product_order_cnt", ascending=not descending, out="_g")
-    tie = Window.partitionBy("_g").orderBy("product_name")
+    ranked = global_rank(products, "product_order_cnt", ascending=not descending, out="_g").withColumn(
+        "_length", F.coalesce(F.length("product_name") + 1, F.lit(0)))
+    earlier = Window.partitionBy("_g").orderBy("product_name").rowsBetween(Window.unboundedPreceding, -1)
     listed = (ranked.where(F.col("product_name").isNotNull())
-              .withColumn("_tie", F.row_number().over(tie)))
+              .withColumn("_block", F.floor(F.coalesce(F.sum("_length").over(earlier), F.lit(0)) / LIST_LENGTH)))
     ordered = customer_summary.select("customer_key", "product_cd").distinct()
-    bought = ordered.join(ranked.select("product_cd", "_g"), "product_cd")
-    m = bought.groupBy("customer_key").agg(F.count(F.lit(1)).alias("_m"))
-    spine = (customers.select("customer_key").join(m, "customer_key", "left")
-             .select("customer_key", F.coalesce("_m", F.lit(0)).alias("_m")))
-    wanted = spine.select("customer_key", "_m", F.explode(F.sequence(F.lit(1), F.col("_m") + k)).alias("_r"))
-    candidates = (wanted.join(listed, (F.col("_r") == F.col("_g"))
-                              & (F.col("_tie") <= F.col("_m") + LIST_LENGTH))
+    bought = ordered.join(ranked.select("product_cd", "_g", "_length"), "product_cd")
+    totals = bought.groupBy("customer_key").agg(F.count(F.lit(1)).alias("_m"), F.sum("_length").alias("_taken"))
+    spine = (customers.select("customer_key").join(totals, "customer_key", "left")
+             .select("customer_key", F.coalesce("_m", F.lit(0)).alias("_m"),
+                     F.floor(F.coalesce("_taken", F.lit(0)) / LIST_LENGTH + 1).alias("_blocks")))
+    wanted = spine.select("customer_key", "_blocks", F.explode(F.sequence(F.lit(1), F.col("_m") + k)).alias("_g"))
+    wanted = wanted.select("customer_key", "_g", F.explode(F.sequence(F.lit(0), F.col("_blocks"))).alias("_block"))
+    candidates = (wanted.join(listed, ["_g", "_block"])
                   .join(ordered, ["customer_key", "product_cd"], "left_anti")
                   .select("customer_key", "_g", "product_name", "product_order_cnt",
                           F.lit(0).alias("_bought")))
@@ -151,4 +156,4 @@ def product_popularity(product_summary: DataFrame, as_of: str = AS_OF) -> DataFr
                          count_out="_n", ties_out="_ties")
     rank_desc = (F.col("_n") + 2 - F.col("rank_asc") - F.col("_ties")).cast("int")
     return ranked.select("product_cd", "product_name", "product_order_cnt", "product_order_amt",
-                         "rank_asc", rank_desc.alias("rank_desc"))
+                         F.col("rank_asc").cast("int").alias("rank_asc"), rank_desc.alias("rank_desc"))

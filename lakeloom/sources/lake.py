@@ -51,6 +51,12 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def named_version(spark: SparkSession, path: str, version: str) -> str | None:
+    """The folder of the committed version ``version`` of a published table, if there is one."""
+    prefix = f"{VERSION_PREFIX}{version}."
+    return next((v for v in committed_versions(spark, path) if v.rsplit("/", 1)[-1].startswith(prefix)), None)
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed version of a published table."""
     version = current_version(spark, path)
@@ -92,10 +98,9 @@ def publish_table(df: DataFrame, path: str | None = None, *, name: str | None =
     if path is None:
         raise ValueError("a path is needed to publish on the session catalog")
     if version is not None:
-        done = [v for v in committed_versions(spark, path)
-                if v.rsplit("/", 1)[-1].startswith(f"{VERSION_PREFIX}{version}.")]
+        done = named_version(spark, path, version)
         if done:
-            return spark.read.parquet(done[0])
+            return spark.read.parquet(done)
         version = f"{path.rstrip('/')}/{VERSION_PREFIX}{version}.{uuid.uuid4().hex[:8]}"
     else:
         version = f"{path.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
@@ -113,21 +118,24 @@ def _is_v2_catalog(name: str) -> bool:
 
 def _point_catalog_table(spark: SparkSession, name: str, version: str, df: DataFrame,
                          description: str | None) -> None:
+    """Let a catalog name mean the new version, with its columns and all descriptions as they are now."""
     name = name.removeprefix("spark_catalog.")
-    if spark.catalog.tableExists(name):
+    columns = [(field.name, field.dataType.simpleString()) for field in df.schema.fields]
+    known = spark.catalog.tableExists(name)
+    if known and [(field.name, field.dataType.simpleString()) for field in spark.table(name).schema.fields] != columns:
+        # An external table: its files stay.
+        spark.sql(f"DROP TABLE {name}")
+        known = False
+    if known:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
         spark.catalog.refreshTable(name)
     else:
-        cols = []
-        for field in df.schema.fields:
-            comment = field.metadata.get("comment")
-            text = f" COMMENT '{_quote(comment)}'" if comment else ""
-            cols.append(f"`{field.name}` {field.dataType.simpleString()}{text}")
-        table_comment = f" COMMENT '{_quote(description)}'" if description else ""
-        spark.sql(f"CREATE TABLE {name} ({', '.join(cols)}) USING parquet "
-                  f"LOCATION '{version}'{table_comment}")
-    if description:
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('comment' = '{_quote(description)}')")
+        spark.sql(f"CREATE TABLE {name} ({', '.join(f'`{column}` {kind}' for column, kind in columns)}) USING parquet "
+                  f"LOCATION '{version}'")
+    for field in df.schema.fields:
+        comment = _quote(field.metadata.get("comment", ""))
+        spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{field.name}` COMMENT '{comment}'")
+    spark.sql(f"COMMENT ON TABLE {name} IS '{_quote(description or '')}'")
 
 
 def _quote(text: str) -> str:
