@@ -561,6 +561,36 @@ SELECT customer_key, person_id, count(*) OVER (PARTITION BY person_id) AS key_co
 FROM (SELECT DISTINCT k.customer_key, p.person_id FROM issued_keys k JOIN known c ON c.email = k.customer_nk
       JOIN persons p ON p.id = c.id WHERE k.domain_cd = 'retail')""")
 
+AUDITED = {
+    "raw_customers": ("main.raw_customers", ["first_name", "last_name", "email", "location"]),
+    "raw_orders": ("main.raw_orders", ["product_code", "order_status", "delivery_address", "location"]),
+    "raw_payments": ("main.raw_payments", ["payment_method", "location"]),
+    "discover_customers": ("main.raw_customers", ["first_name", "last_name", "email", "location"]),
+    "discover_orders": ("(SELECT *, product_code AS product_cd FROM main.raw_orders)",
+                        ["product_cd", "order_status", "delivery_address"]),
+    "light_integrated_customers": (f"(SELECT * FROM customer_image WHERE valid_from <= {RUN} AND {RUN} < valid_to)",
+                                   ["first_name", "email"]),
+    "customer_reference": ("(SELECT regexp_replace(customer_nk, '^(.{3})[^@]*(@.*)$', '\\1***\\2', 's') AS email"
+                           " FROM multi_keys WHERE domain_cd = 'retail')", ["email"])}
+REFERENCE_SQL["personal_data_audit"] = with_ctes(MULTI_KEYS, CUSTOMER_IMAGE, select=" UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, '{column}' AS column_name, '{domain}' AS domain_cd,"
+    f" count(k.customer_key) AS exposed_rows, count(DISTINCT k.customer_key) AS exposed_keys FROM {table} t"
+    f" JOIN multi_keys k ON k.domain_cd = '{domain}' AND k.customer_nk <> '' AND k.customer_nk = trim(t.{column})"
+    for name, (table, columns) in AUDITED.items() for column in columns for domain in ("retail", "families")))
+
+REFERENCE_SQL["erase_customer_data"] = with_ctes(ISSUED_KEYS, STATUS_TIMELINE, f"""
+subjects AS (SELECT customer_id AS id FROM status_timeline WHERE valid_to = {END} AND state = 'closed'),
+own_emails AS (SELECT trim(email) AS email FROM raw_customers WHERE trim(email) <> '' GROUP BY 1
+               HAVING bool_and(id IN (SELECT id FROM subjects)))""", select="""
+SELECT 'raw_customers' AS table_name, 'first_name' AS column_name, count(first_name) AS erased_values
+FROM raw_customers WHERE id IN (SELECT id FROM subjects)
+UNION ALL SELECT 'raw_customers', 'last_name', count(last_name) FROM raw_customers WHERE id IN (SELECT id FROM subjects)
+UNION ALL SELECT 'raw_customers', 'email', count(*) FROM raw_customers WHERE trim(email) IN (SELECT email FROM own_emails)
+UNION ALL SELECT 'raw_orders', 'delivery_address', count(delivery_address)
+FROM raw_orders WHERE customer_id IN (SELECT id FROM subjects)
+UNION ALL SELECT 'customer_keys', 'customer_nk', count(*) FROM issued_keys
+WHERE domain_cd = 'retail' AND customer_nk IN (SELECT email FROM own_emails)""")
+
 RELEASED = {"discover_customers": "disc_customer", "discover_orders": "disc_order", "discover_payments": "raw_payments",
             "discover_product_catalog": "raw_product_catalog", "customer_reference": "spine",
             "customer_product_summary": "cust_summary", "product_summary": "prod_summary", "payment_control": "raw_payments",

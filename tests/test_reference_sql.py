@@ -14,7 +14,7 @@ from tests.conftest import duck, rows_of
 SCALES = os.environ.get("LAKELOOM_TEST_SCALES", "sf0.001,odd").split(",")
 
 JOB_MODULES = ["staging", "keys", "discovery", "summaries", "marts", "quality", "history", "warehouse",
-               "sales"]
+               "sales", "privacy"]
 
 
 def job(name: str):
