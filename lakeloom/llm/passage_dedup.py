@@ -4,7 +4,8 @@ Every text is a sequence of word hashes. From each window of consecutive ``shing
 selected as a fingerprint, so any passage of ``least_words`` words has a fingerprint wherever it
 stands, at line ends or within a line. Fingerprints are joined on their hash to the first place that has
 them, neighbouring matches are merged, matches are extended word by word both ways, and every run but the
-first is deleted. Word hashes rather than whole-line hashes are selected because repeated passages often
+first is deleted. A passage whose fingerprints stood first in different documents may escape that, so the
+passages around fingerprints that no match covers are compared whole, wherever else they occur. Word hashes rather than whole-line hashes are selected because repeated passages often
 begin and end within a line.
 """
 
@@ -51,7 +52,7 @@ def select_minima(marks: np.ndarray, valid: np.ndarray, window: int) -> np.ndarr
 
 
 def fingerprints(docs: DataFrame, shingle: int, window: int) -> DataFrame:
-    """``mark`` and place (``row``, ``id``, ``at``) of every fingerprint of (row, id, text)."""
+    """``mark`` and place (``row``, ``id``, ``at``) of every fingerprint of (row, id, text), and the text's words."""
     kind = docs.schema["id"].dataType.simpleString()
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,9 +65,10 @@ def fingerprints(docs: DataFrame, shingle: int, window: int) -> DataFrame:
                 owner, found = np.searchsorted(ends, at, side="right"), pa.array(marks[at].view(np.int64))
                 owner, at = pa.array(owner), pa.array((at - (ends - counts)[owner]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [found, rows.column("row").take(owner), rows.column("id").take(owner), at], ["mark", "row", "id", "at"])
+                    [found, rows.column("row").take(owner), rows.column("id").take(owner), at,
+                     pa.array(counts.astype(np.int32)).take(owner)], ["mark", "row", "id", "at", "n_words"])
 
-    return docs.mapInArrow(select, f"mark long, row long, id {kind}, at int")
+    return docs.mapInArrow(select, f"mark long, row long, id {kind}, at int, n_words int")
 
 
 def may_hold(rows: DataFrame) -> Column:
@@ -124,6 +126,55 @@ def surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
               "sides array<struct<begin:int,end:int,left:array<int>,right:array<int>>>")
 
 
+def whole_passages(docs: DataFrame, places: DataFrame, least_words: int, shingle: int) -> DataFrame:
+    """``passage`` (a hash of all its words) and place of every passage of ``least_words`` words around ``places``."""
+    wanted = stored(places.groupBy("row").agg(F.collect_set("at").alias("at")), "open-places")
+    kind = docs.schema["id"].dataType.simpleString()
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_slices(batch, "text"):
+                words, counts = hash_words(rows.column("text"))
+                value, valid = shingle_hashes(words, counts, least_words)
+                at = rows.column("at")
+                owner = np.repeat(np.arange(len(counts)), np.diff(at.offsets.to_numpy()))
+                first = np.cumsum(counts) - counts
+                begin = at.flatten().to_numpy()[:, None] + np.arange(shingle - least_words, 1)
+                near = np.unique((begin + first[owner][:, None])[begin >= 0])
+                near = near[valid[near]]
+                owner = np.searchsorted(np.cumsum(counts), near, side="right")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(value[near].view(np.int64)), rows.column("row").take(pa.array(owner)),
+                     rows.column("id").take(pa.array(owner)), pa.array((near - first[owner]).astype(np.int32))],
+                    ["passage", "row", "id", "begin"])
+
+    return docs.filter(may_hold(wanted)).join(wanted, "row").mapInArrow(
+        look, f"passage long, row long, id {kind}, begin int")
+
+
+def escaped_passages(docs: DataFrame, prints: DataFrame, firsts: DataFrame, found: DataFrame, least_words: int,
+                     shingle: int) -> DataFrame:
+    """Later occurrences that ``found`` misses, in the same form.
+
+    Looks at every fingerprint with an earlier place, unless one span covers all passages that it is in.
+    """
+    reach = least_words - shingle
+    covered = found.groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    around = F.greatest(F.col("at") - reach, F.lit(0)), F.least(F.col("at") + least_words, F.col("n_words"))
+    later = prints.join(firsts, "mark").filter((F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at")))
+    open_marks = later.join(covered, "row", "left").filter(~F.coalesce(F.exists(
+        "spans", lambda span: (span["begin"] <= around[0]) & (span["end"] >= around[1])), F.lit(False))).select("mark").distinct()
+    passages = stored(whole_passages(docs, prints.join(open_marks, "mark", "left_semi").select("row", "at"), least_words, shingle),
+                      "whole-passages")
+    place = F.struct(F.col("id").isNull().alias("nameless"), "id", "row", "begin")
+    first = passages.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    # A passage that overlaps its own first occurrence is part of it.
+    repeated = passages.join(first, "passage").filter(
+        (F.col("row") != F.col("first.row")) | (F.col("begin") >= F.col("first.begin") + least_words))
+    span = F.struct("begin", (F.col("begin") + least_words).cast("int").alias("end"))
+    return repeated.groupBy("row", F.col("first.id").alias("source")).agg(F.collect_list(span).alias("spans"))
+
+
 def _common(x: Column, y: Column) -> Column:
     """Length of the common beginning of two arrays."""
     length = F.least(F.size(x), F.size(y))
@@ -158,15 +209,16 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, shingle: int = 25)
     def is_first(side: Column) -> Column:
         return (F.col("row") == F.col("passage.origin")) & (side["begin"] == F.col("passage.begin"))
 
-    firsts = near.filter(F.exists("sides", is_first)).select(
+    there = near.filter(F.exists("sides", is_first)).select(
         "passage", F.filter("sides", is_first)[0].alias("there")).dropDuplicates(["passage"])
     later = near.select("row", "passage", F.filter("sides", lambda side: ~is_first(side)).alias("sides"))
     spans = F.transform("sides", lambda side: F.struct(
         (side["begin"] - _common(side["left"], F.col("there.left"))).alias("begin"),
         (side["end"] + _common(side["right"], F.col("there.right"))).alias("end")))
-    return later.filter(F.size("sides") > 0).join(firsts, "passage").select(
+    found = stored(later.filter(F.size("sides") > 0).join(there, "passage").select(
         "row", "passage.source", F.filter(spans, lambda span: span["end"] - span["begin"] >= least_words).alias("spans")).filter(
-        F.size("spans") > 0)
+        F.size("spans") > 0), "repeated-passages")
+    return found.unionByName(escaped_passages(docs, prints, firsts, found, least_words, shingle))
 
 
 def cut_words(text: str, spans: list[dict]) -> tuple[str, int]:

@@ -51,6 +51,26 @@ def test_passages_repeat_also_in_rows_that_repeat_or_lack_an_id(spark):
     assert all((1 in r["sources"]) == (r["removed"] > 0) for r in got)
 
 
+def test_removed_words_are_those_of_all_repeated_passages(spark):
+    """Made-up documents share pieces of each other, so parts of one passage stood first in different ones."""
+    pick, texts = random.Random(12), {}
+    for i in range(60):
+        own = prose(pick.randint(20, 90), 1000 + i).split()
+        for _ in range(pick.randint(0, 3) if texts else 0):
+            other = texts[pick.choice(list(texts))]
+            at, size = pick.randrange(max(len(other) - 20, 1)), pick.randint(20, 90)
+            own[pick.randrange(len(own)):0] = other[at:at + size]
+        texts[i] = own
+    seen, expected = set(), {}
+    for i, own in texts.items():
+        windows = [tuple(own[k:k + 50]) for k in range(len(own) - 49)]
+        expected[i] = len({k + j for k, window in enumerate(windows) if window in seen for j in range(50)})
+        seen.update(windows)
+    docs = spark.createDataFrame([(i, " ".join(own)) for i, own in texts.items()], "doc_id long, text string")
+    got = {r["id"]: r["removed"] for r in drop_repeated_passages(docs).collect()}
+    assert got == expected and sum(expected.values()) > 500
+
+
 def test_pipeline_over_odd_rows(spark, tmp_path):
     passage = prose(40, 70)
     good = [prose(80, 200 + i) for i in range(150)]
