@@ -13,6 +13,7 @@ backslash goes between its first two characters (and one more where there are so
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,11 @@ ROLES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assist
 TURNS = "array<struct<role: string, text: string>>"
 
 
+def fingerprint_of(paths: Iterable[str]) -> str:
+    """Hash of nested field paths, whatever their order."""
+    return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a record's fields become turns.
@@ -46,7 +52,7 @@ class Layout:
 
     @property
     def fingerprint(self) -> str:
-        return hashlib.sha256("\n".join(self.paths).encode()).hexdigest()
+        return fingerprint_of(self.paths)
 
 
 #: Tried in this order: a layout with more fields comes before one that it contains.
@@ -99,9 +105,11 @@ def canonical_turns(records: DataFrame, id_col: str | None = None, layouts: tupl
     A table with one row per turn gives one row per conversation, its turns in order; turns without a number
     come last, and equal numbers are ordered by role and text. Other tables give one row per row, ``id``
     from ``id_col``. Null texts are empty, null roles are empty roles, fields that no layout names are ignored.
+    A row that fills only some fields of the table's layouts, and so has no fingerprint of its own, gets the
+    first of them that it fills at all, with nothing said in the other fields.
     """
     paths = field_paths(records.schema)
-    known = [layout for layout in layouts if paths.issuperset(layout.paths)]
+    known = [layout for layout in layouts if fingerprint_of(paths.intersection(layout.paths)) == layout.fingerprint]
     if known and known[0].rows:
         conversation, turn, role, text = (F.col(f"`{c}`") for c in known[0].rows)
         said = F.struct(turn.isNull().alias("last"), turn.alias("turn"), F.coalesce(role, F.lit("")).alias("role"),
@@ -110,8 +118,9 @@ def canonical_turns(records: DataFrame, id_col: str | None = None, layouts: tupl
         return records.groupBy(conversation.alias("id")).agg(turns.cast(TURNS).alias("turns")).select(
             "id", F.lit(known[0].name).alias("layout"), "turns")
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
-    for option in reversed(known):
-        chosen = _fingerprint(option) == option.fingerprint
+    partly = [(option, F.coalesce(*(F.col(f"`{path}`") for path in option.paths)).isNotNull()) for option in known if option.parts]
+    filled = [(option, _fingerprint(option) == option.fingerprint) for option in known]
+    for option, chosen in reversed(filled + partly):
         layout = F.when(chosen, F.lit(option.name)).otherwise(layout)
         turns = F.when(chosen, _turns(option)).otherwise(turns)
     key = F.col(id_col) if id_col else F.lit(None).cast("string")

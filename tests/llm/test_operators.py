@@ -290,6 +290,20 @@ def test_chat_layouts_become_the_same_turns_and_read_back(spark):
     assert [s["text"] for s in got[4]["segments"] if s["loss"]] == ["ok"]
 
 
+def test_records_with_null_fields_keep_what_was_said(spark):
+    # Made-up records: each lacks a field of its layout.
+    prompts = spark.createDataFrame([(1, "Hi", None), (2, None, "Yes"), (3, None, None)], "key int, prompt string, completion string")
+    got = {r["id"]: r["turns"] and [tuple(t) for t in r["turns"]] for r in canonical_turns(prompts, "key").collect()}
+    assert got == {1: [("user", "Hi"), ("assistant", "")], 2: [("user", ""), ("assistant", "Yes")], 3: None}
+    tasks = spark.createDataFrame([(1, None, "Add", "1 2", "3"), (2, None, "Add", None, None)],
+                                  "key int, system string, instruction string, input string, output string")
+    got = {r["id"]: (r["layout"], r["turns"][-2]["text"]) for r in canonical_turns(tasks, "key").collect()}
+    assert got == {1: ("instruction and input", "Add\n\n1 2"), 2: ("system, instruction and input", "Add")}
+    assert canonical_turns(prompts.limit(0), "key").count() == 0
+    turns = spark.createDataFrame([], "conv_id int, turn int, role string, text string")
+    assert format_chat(canonical_turns(turns)).count() == 0
+
+
 def test_models_hold_on_unseen_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
