@@ -170,9 +170,14 @@ def escaped_passages(docs: DataFrame, prints: DataFrame, firsts: DataFrame, foun
     first = passages.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
     # A passage that overlaps its own first occurrence is part of it.
     repeated = passages.join(first, "passage").filter(
-        (F.col("row") != F.col("first.row")) | (F.col("begin") >= F.col("first.begin") + least_words))
-    span = F.struct("begin", (F.col("begin") + least_words).cast("int").alias("end"))
-    return repeated.groupBy("row", F.col("first.id").alias("source")).agg(F.collect_list(span).alias("spans"))
+        (F.col("row") != F.col("first.row")) | (F.col("begin") >= F.col("first.begin") + least_words)).select(
+        "row", F.col("first.id").alias("source"), "begin")
+    # Passages that overlap or touch are one span.
+    along = Window.partitionBy("row", "source").orderBy("begin")
+    opens = F.coalesce(F.col("begin") - F.lag("begin").over(along) > least_words, F.lit(True)).cast("int")
+    spans = repeated.withColumn("opens", opens).withColumn("span", F.sum("opens").over(along)).groupBy("row", "source", "span").agg(
+        F.min("begin").alias("begin"), (F.max("begin") + least_words).cast("int").alias("end"))
+    return spans.groupBy("row", "source").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 
 def _common(x: Column, y: Column) -> Column:
