@@ -71,18 +71,18 @@ def fingerprints(docs: DataFrame, shingle: int, window: int) -> DataFrame:
     return docs.mapInArrow(select, f"mark long, row long, id {kind}, at int, n_words int")
 
 
-def may_hold(rows: DataFrame) -> Column:
-    """Whether a ``row`` may be among ``rows``: true for all of them and for few others.
+def may_hold(rows: DataFrame, key: str = "row") -> Column:
+    """Whether a row's ``key`` may be among those of ``rows``: true for all of them and for few others.
 
-    It keeps the texts of all other rows out of a join's shuffle. Only the number's hash goes to Python.
+    It keeps all other rows out of a join's shuffle. Only the key's hash goes to Python.
     """
-    bits = hash_filter(rows.select(F.xxhash64("row").alias("mark")))
+    bits = hash_filter(rows.select(F.xxhash64(key).alias("mark")))
 
     @F.pandas_udf("boolean")
     def test(marks: pd.Series) -> pd.Series:
         return pd.Series(passes(marks.to_numpy(np.int64).view(np.uint64), bits))
 
-    return test(F.xxhash64("row"))
+    return test(F.xxhash64(key))
 
 
 def surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
@@ -167,9 +167,10 @@ def escaped_passages(docs: DataFrame, prints: DataFrame, firsts: DataFrame, foun
     passages = stored(whole_passages(docs, prints.join(open_marks, "mark", "left_semi").select("row", "at"), least_words, shingle),
                       "whole-passages")
     place = F.struct(F.col("id").isNull().alias("nameless"), "id", "row", "begin")
-    first = passages.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    first = stored(passages.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1"),
+                   "first-passages")
     # A passage that overlaps its own first occurrence is part of it.
-    repeated = passages.join(first, "passage").filter(
+    repeated = passages.filter(may_hold(first, "passage")).join(first, "passage").filter(
         (F.col("row") != F.col("first.row")) | (F.col("begin") >= F.col("first.begin") + least_words)).select(
         "row", F.col("first.id").alias("source"), "begin")
     # Passages that overlap or touch are one span.
