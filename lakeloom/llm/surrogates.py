@@ -2,8 +2,9 @@
 
 Email addresses, phone and card numbers, IP addresses, secrets and titled or listed person names are found
 with patterns. What denotes the same entity gets the same surrogate in every document, written in the
-occurrence's own format; different entities get different ones. Surrogates depend on a secret key, so they
-can be made again but not traced back. Everything is expressed with built-in functions.
+occurrence's own format; different entities get different ones. A person named in full is recognised in the
+same document by given name, surname or capitals too. Surrogates depend on a secret key, so they can be made
+again but not traced back. Everything is expressed with built-in functions.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from lakeloom.llm.given_names import ALSO_WORDS, GIVEN_NAMES
 from lakeloom.llm.storage import stored
@@ -64,6 +66,9 @@ PATTERNS = {
               rf"|{any_of(_LISTED - ALSO_WORDS)}(?!\p{{L}}))",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+#: Any word with a capital, which may be part of a name that the text gives in full elsewhere.
+_CAPITAL = r"(?=\p{Lu})(?<!\p{L})\p{Lu}['’]?\p{L}+(?:-\p{Lu}\p{L}+)*(?!\p{L})"
+_FULL_NAME = rf"^(?:{_TITLES})?{_NAME} {_NAME}$"
 
 
 def _kind(value: Column) -> Column:
@@ -184,21 +189,82 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             "attempt", F.col("attempt") + F.coalesce("more", F.lit(0)))
 
 
+def _own_pattern() -> Column:
+    """The patterns, and after them the words of a text's full names that also stand alone in it."""
+    return F.when(F.size("alone") == 0, F.lit(ANY)).otherwise(F.concat(
+        F.lit(rf"{ANY}|(?=\p{{Lu}})(?<!\p{{L}})(?:"), F.array_join("alone", "|"), F.lit(r")(?!\p{L})")))
+
+
+def _with_names_alone(rows: DataFrame) -> DataFrame:
+    """Add ``alone``: words of the text's full names that it also uses alone or in capitals.
+
+    A word that the text writes in lower case as well ("Grace Period", later "period") is not taken for a name.
+    """
+    found = rows.withColumn("values", F.regexp_extract_all("text", F.lit(f"{ANY}|{_CAPITAL}"), F.lit(0)))
+    full = F.filter("values", lambda v: v.contains(" ") & v.rlike(_FULL_NAME))
+    words = F.flatten(F.transform(full, lambda v: F.split(F.regexp_replace(v, f"^{_TITLES}", ""), " ")))
+    named = found.withColumn("names", F.array_distinct(F.coalesce(words, F.array().cast("array<string>"))))
+    either = F.array_union("names", F.transform("names", F.upper))
+    named = named.withColumn("alone", F.when(F.size("names") > 0, F.array_intersect("values", either)).otherwise(F.array()))
+    plain = F.when(F.size("alone") > 0, F.regexp_extract_all("text", F.concat(
+        F.lit(r"(?<![\p{L}\d.@_/-])(?:"), F.lower(F.array_join("alone", "|")), F.lit(r")(?![\p{L}\d@_/-]|\.\w)")), F.lit(0)))
+    named = named.withColumn("plain", F.array_distinct(F.coalesce(plain, F.array().cast("array<string>"))))
+    return named.withColumn("alone", F.filter("alone", lambda v: ~F.array_contains("plain", F.lower(v)))).drop(
+        "values", "names", "plain")
+
+
+def link_names(places: DataFrame) -> DataFrame:
+    """Add ``whole``, the value to find a surrogate for, and ``part`` (0 given name, 1 surname, null all of it).
+
+    A given name or surname alone stands for the person last named in full with it in the same document,
+    or else for the next one.
+    """
+    name = F.regexp_replace("value", f"^{_TITLES}", "")
+    persons = places.withColumn("kind", _kind(F.col("value"))).withColumn("name", F.when(F.col("kind") == "person", name))
+    full = F.when(F.col("name").contains(" "), F.col("name"))
+    words = persons.filter("name is not null").select("id", "version", "place", full.alias("full"), F.posexplode(
+        F.split("name", " ")).alias("part", "word"))
+    same = Window.partitionBy("id", "version", F.lower("word")).orderBy("place", "part")
+    named = F.when(F.col("full").isNotNull(), F.struct("full", "part"))
+    before = F.last(named, True).over(same.rowsBetween(Window.unboundedPreceding, 0))
+    # The next one is the last one before when read from the end.
+    back = Window.partitionBy("id", "version", F.lower("word")).orderBy(F.desc("place"), F.desc("part"))
+    after = F.last(named, True).over(back.rowsBetween(Window.unboundedPreceding, 0))
+    short = words.withColumn("person", F.coalesce(before, after)).filter("full is null and person is not null").select(
+        F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("place").alias("_place"), "person")
+    here = persons["id"].eqNullSafe(short["_id"]) & (F.col("version") == F.col("_version")) & (F.col("place") == F.col("_place"))
+    return persons.join(short, here, "left").select(
+        *places.columns, F.coalesce("person.full", full, "value").alias("whole"), F.col("person.part").alias("part"))
+
+
+def _as_written(value: Column, whole: Column, part: Column, surrogate: Column) -> Column:
+    """The surrogate of a whole name in the form of one mention: its title, its part of the name, its capitals."""
+    title = F.when(value == whole, "").otherwise(F.regexp_extract(value, f"^{_TITLES}", 0))
+    name = F.when(part.isNull(), surrogate).otherwise(F.get(F.split(surrogate, " "), part))
+    capitals = part.isNotNull() & (_from(value, title) == F.upper(_from(value, title)))
+    return F.concat(title, F.when(capitals, F.upper(name)).otherwise(name))
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each row: ``id``, ``text`` with surrogates, and ``entities`` (kind and surrogate, in order).
 
-    Null texts stay null, texts without personal data are unchanged. Rows that repeat an id and its text get
-    the same answer. An empty table stays empty.
+    Within a document "Anna", "Dr. Smith", "Smith" and "ANNA SMITH" follow the surrogate of "Anna Smith"; two
+    full names stay two persons, also where they share a word. Null texts stay null, texts without personal
+    data are unchanged. Rows that repeat an id and its text get the same answer. An empty table stays empty.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
-    values = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    places = stored(rows.select("id", "version", F.posexplode(values).alias("place", "value")).distinct(), "places")
-    surrogates = stored(assign_surrogates(places, key), "surrogates")
-    entity = F.struct("place", "kind", "surrogate")
-    found = places.join(surrogates, "value").groupBy("id", "version").agg(
-        F.array_sort(F.collect_list(entity)).alias("entities"))
-    joined = rows.join(found, ["id", "version"], "left")
-    between = F.split("text", ANY, -1)
+    values = F.regexp_extract_all("text", _own_pattern(), F.lit(0))
+    places = stored(_with_names_alone(rows).select("id", "version", "alone", F.posexplode(values).alias(
+        "place", "value")).distinct(), "places")
+    linked = stored(link_names(places), "linked-names")
+    surrogates = stored(assign_surrogates(linked.select(F.col("whole").alias("value")), key), "surrogates")
+    written = _as_written(F.col("value"), F.col("whole"), F.col("part"), F.col("surrogate"))
+    entity = F.struct("place", "kind", written.alias("surrogate"))
+    found = linked.join(surrogates.withColumnRenamed("value", "whole"), "whole").groupBy("id", "version").agg(
+        F.array_sort(F.collect_list(entity)).alias("entities"), F.first("alone").alias("alone"))
+    found = found.withColumnsRenamed({"id": "_id", "version": "_version"})
+    joined = rows.join(found, rows["id"].eqNullSafe(found["_id"]) & (F.col("version") == F.col("_version")), "left")
+    between = F.split("text", _own_pattern(), -1)
     text = F.array_join(F.zip_with(between, "entities", lambda a, b: F.concat(
         a, F.coalesce(b["surrogate"], F.lit("")))), "")
     none = F.array().cast("array<struct<kind: string, surrogate: string>>")
