@@ -75,6 +75,14 @@ def dart_signatures(elements: np.ndarray, rows: np.ndarray, n_rows: int, k: int,
     return signature
 
 
+def counted(elements: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(element, row, count) of the distinct elements of each row, in row order."""
+    order = np.lexsort((elements, rows))
+    elements, rows = elements[order], rows[order]
+    first = np.flatnonzero(np.append(True, (elements[1:] != elements[:-1]) | (rows[1:] != rows[:-1]))[:len(rows)])
+    return elements[first], rows[first], np.diff(first, append=len(rows))
+
+
 def text_signatures(docs: DataFrame, shingle: int, bands: int, band_rows: int) -> DataFrame:
     """Per row of (id, text): ``content`` (hash of the word sequence, null without words) and ``bands``."""
     kind = docs.schema["id"].dataType.simpleString()
@@ -84,7 +92,8 @@ def text_signatures(docs: DataFrame, shingle: int, bands: int, band_rows: int) -
             for rows in row_slices(batch, "text"):
                 words, counts = hash_words(rows.column("text"))
                 elements, owner = word_shingles(words, counts, shingle)
-                signature = dart_signatures(elements, owner, len(counts), bands * band_rows)
+                elements, owner, uses = counted(elements, owner)
+                signature = dart_signatures(elements, owner, len(counts), bands * band_rows, uses.astype(np.float64))
                 keys = sequence_hashes(signature.reshape(-1), np.full(len(counts) * bands, band_rows))
                 keys = mix(keys + np.tile(np.arange(bands, dtype=np.uint64), len(counts)))
                 content = sequence_hashes(words, counts)
@@ -97,20 +106,24 @@ def text_signatures(docs: DataFrame, shingle: int, bands: int, band_rows: int) -
 
 
 def shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """Per row of (id, text) the distinct shingle hashes."""
+    """Per row of (id, text) the shingle hashes, those of a repeated shingle told apart by number.
+
+    The Jaccard similarity of two such sets is that of the shingles weighted by their counts.
+    """
     kind = docs.schema["id"].dataType.simpleString()
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_slices(batch, "text"):
                 words, counts = hash_words(rows.column("text"))
-                elements, owner = word_shingles(words, counts, shingle)
+                elements, owner, uses = counted(*word_shingles(words, counts, shingle))
+                number = np.arange(uses.sum()) - np.repeat(np.cumsum(uses) - uses, uses)
+                elements, owner = mix(np.repeat(elements, uses) + number.astype(np.uint64) * _STEP), np.repeat(owner, uses)
                 ends = np.searchsorted(owner, np.arange(len(counts) + 1)).astype(np.int32)
                 sets = pa.ListArray.from_arrays(pa.array(ends), pa.array(elements.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([rows.column("id"), sets], ["id", "shingles"])
 
-    return docs.mapInArrow(collect, f"id {kind}, shingles array<long>").withColumn(
-        "shingles", F.array_distinct("shingles"))
+    return docs.mapInArrow(collect, f"id {kind}, shingles array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -152,8 +165,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     shingle: int = 5, bands: int = 24, band_rows: int = 6, pivots: int = 8) -> DataFrame:
     """(``id``, ``class_id``) for each row; near duplicates share a class, named by its least id.
 
-    Two texts are linked when the Jaccard similarity of their sets of ``shingle`` consecutive words is
-    at least ``similarity``; classes are the connected components. A text shorter than a shingle is one
+    Two texts are linked when the Jaccard similarity of their runs of ``shingle`` consecutive words, each
+    weighted by how often the text holds it, is at least ``similarity``; classes are the connected components. A text shorter than a shingle is one
     shingle. Null texts and texts without words are alone in their class. Rows that repeat an id get one
     row each. An empty table gives an empty result.
 

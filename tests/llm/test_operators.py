@@ -7,12 +7,14 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lakeloom.llm import near_dedup
 from lakeloom.llm.bpe import SPLIT_PATTERN, byte_bpe
 from lakeloom.llm.chat import canonical_turns, format_chat, read_back
 from lakeloom.llm.components import connected_components
@@ -115,13 +117,12 @@ def test_signatures_estimate_weighted_similarity():
 
 
 def classes_by_brute_force(texts: dict[int, str]) -> dict[int, int]:
-    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(116)} for i, t in texts.items()}
+    sets = {i: Counter(tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)) for i, t in texts.items()}
     expected = {i: i for i in texts}
-    for a in texts:
-        for b in range(a):
-            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and expected[a] != expected[b]:
-                old, new = max(expected[a], expected[b]), min(expected[a], expected[b])
-                expected = {k: new if v == old else v for k, v in expected.items()}
+    for a, b in combinations(texts, 2):
+        if (sets[a] & sets[b]).total() >= 0.8 * (sets[a] | sets[b]).total() and expected[a] != expected[b]:
+            old, new = max(expected[a], expected[b]), min(expected[a], expected[b])
+            expected = {k: new if v == old else v for k, v in expected.items()}
     return expected
 
 
@@ -137,17 +138,30 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == classes_by_brute_force(texts)
 
 
-def test_near_copies_in_a_family_of_looser_variants_are_found(spark):
+def test_repeated_shingles_weigh_by_their_count(spark):
+    own, line = words(40, 1), words(10, 2)
+    # The same set of shingles, but the repeated line fills much more of the second text.
+    texts = {1: " ".join(own + line * 3), 2: " ".join(own + line * 30), 3: " ".join(["new"] + own + line * 3)}
+    got = {r["id"]: r["class_id"] for r in near_duplicates(frame(spark, texts)).collect()}
+    assert got == classes_by_brute_force(texts) == {1: 1, 2: 2, 3: 1}
+
+
+def test_near_copies_in_a_family_of_looser_variants_are_found(spark, monkeypatch):
     base, texts, pick = words(120, 1), {}, random.Random(4)
     for i in range(0, 240, 2):
         own = list(base)
-        for at in pick.sample(range(5, 115), 3):
+        for at in pick.sample(range(5, 115), 5):
             own[at] = f"w{pick.randrange(10**6)}"
         texts[i] = " ".join(own)
         own[pick.randrange(5, 115)] = "changed"
         texts[i + 1] = " ".join(own)
-    got = {r["id"]: r["class_id"] for r in near_duplicates(frame(spark, texts), pivots=2).collect()}
-    assert got == classes_by_brute_force(texts)
+    # Bands of one coordinate put most of the family into the same few buckets.
+    docs, expected = frame(spark, texts), classes_by_brute_force(texts)
+    find = lambda: {r["id"]: r["class_id"] for r in near_duplicates(docs, bands=8, band_rows=1, pivots=2).collect()}
+    assert find() == expected
+    monkeypatch.setattr(near_dedup, "_pairs_across", lambda sets, apart, similarity: apart.select(
+        F.col("node").alias("a"), F.col("node").alias("b")).limit(0))
+    assert len(set(find().values())) > len(set(expected.values()))
 
 
 def test_components_of_a_chain_and_a_star(spark):
@@ -242,6 +256,24 @@ def test_surrogates_are_distinct_consistent_and_alike(spark):
     assert assign_surrogates(many, "key").select("surrogate").distinct().count() == 20_000
 
 
+def test_short_names_follow_the_person_named_in_full(spark):
+    # Made-up people.
+    texts = {1: "Anna Smith came. Anna spoke; Dr. Smith left. Smith wrote, signed ANNA SMITH.",
+             2: "Mr. John Smith met Anna Smith. Anna and John know Paul Jones. Jones and SMITH agree.",
+             3: "Dr. Smith came alone. A Grace Period ends; the period is over. Period.", 4: "Then Smith met Anna Smith."}
+    docs = frame(spark, texts).unionByName(spark.createDataFrame([(None, texts[1])], "doc_id long, text string"))
+    got = {r["id"]: r["text"] for r in replace_personal_data(docs, "key").collect()}
+    given, family = re.match(r"(\w+) (\w+) came", got[1]).groups()
+    assert family != "Smith" and got[None] == got[1]
+    assert got[1] == (f"{given} {family} came. {given} spoke; Dr. {family} left. {family} wrote, "
+                      f"signed {given.upper()} {family.upper()}.")
+    john, his, paul, jones = re.match(r"Mr\. (\w+) (\w+) met .* know (\w+) (\w+)\.", got[2]).groups()
+    assert his != family and got[2] == (f"Mr. {john} {his} met {given} {family}. {given} and {john} know {paul} {jones}. "
+                                        f"{jones} and {family.upper()} agree.")
+    assert "Smith" not in got[3] and got[3].endswith("the period is over. Period.")
+    assert got[4] == f"Then {family} met {given} {family}."
+
+
 def test_surrogates_do_not_run_out(spark):
     # Made-up addresses and names: more of them than surrogates of the same length.
     letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
