@@ -509,6 +509,27 @@ sales AS (
         "SELECT s.*, CAST(s.sales_amt AS DOUBLE) / nullif(CAST(sum(s.sales_amt) OVER (PARTITION BY s.month) AS DOUBLE), 0)"
         " AS sales_share, b.sales_amt AS previous_amt FROM sales s LEFT JOIN sales b"
         " ON b.product_cd IS NOT DISTINCT FROM s.product_cd AND b.month + INTERVAL 1 MONTH = s.month")),
+    "match_orphan_payments": with_ctes(ORDER_ROWS, """
+paid AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY extract_date DESC NULLS LAST, order_id DESC NULLS LAST,
+      customer_id DESC NULLS LAST, payment_amount DESC NULLS LAST, payment_tstmp DESC NULLS LAST,
+      payment_method DESC NULLS LAST, location DESC NULLS LAST) AS rn
+    FROM raw_payments) WHERE rn = 1
+), open_orders AS (
+  SELECT o.id, o.customer_id, o.order_tstmp, o.checkout_sum - coalesce(sum(p.payment_amount), 0) AS left_amt
+  FROM order_rows o LEFT JOIN paid p ON p.order_id = o.id WHERE o.id IS NOT NULL
+  GROUP BY o.id, o.customer_id, o.order_tstmp, o.checkout_sum
+), orphans AS (
+  SELECT * FROM paid p WHERE NOT EXISTS (SELECT 1 FROM raw_orders o WHERE o.id = p.order_id)
+), fits AS (
+  SELECT p.id AS payment, o.id AS fitting, count(*) OVER (PARTITION BY o.id) AS rivals
+  FROM orphans p JOIN open_orders o ON o.customer_id = p.customer_id AND o.left_amt = p.payment_amount
+    AND o.left_amt > 0 AND o.order_tstmp <= p.payment_tstmp
+)""", select=(
+        "SELECT p.id AS payment_key, any_value(p.customer_id) AS customer_id, any_value(p.payment_amount) AS payment_amount,"
+        " count(f.fitting) AS fitting_orders, CASE WHEN count(f.fitting) = 1 AND max(f.rivals) = 1 THEN max(f.fitting) END"
+        " AS order_key FROM orphans p LEFT JOIN fits f ON f.payment IS NOT DISTINCT FROM p.id GROUP BY p.id")),
     "customer_lifetime_value": with_ctes(ISSUED_KEYS, DISC_CUSTOMER, ORDER_ROWS, select=(
         "SELECT customer_key, t AS valid_from, coalesce(lead(t) OVER w, " + END + ") AS valid_to,"
         " CAST(sum(n) OVER w AS BIGINT) AS order_count, CAST(sum(amt) OVER w AS DECIMAL(28,2)) AS lifetime_amt"

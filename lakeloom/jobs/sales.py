@@ -41,3 +41,8 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     """Orders and spend to date of each customer after every order."""
     keys = customer_key_by_id(keyed_customers(staged(spark, root, "raw_customers"), issued_keys(spark, root)))
     return plan.lifetime_value(landed(spark, root, "raw_orders"), keys)
+
+
+def match_orphan_payments(spark: SparkSession, root: str) -> DataFrame:
+    """The open order that each payment without a valid order id most likely settles."""
+    return plan.match_orphans(landed(spark, root, "raw_payments"), landed(spark, root, "raw_orders"))

@@ -16,6 +16,7 @@ from lakeloom.plans.discovery import RETAIL
 # Of differing rows in an order's latest extract the greatest in these columns counts.
 ORDER_CHOICE = ["extract_date", "order_status", "checkout_sum", "quantity", "customer_id", "product_code",
                 "delivery_address", "unit_price", "order_tstmp", "location"]
+PAYMENT_CHOICE = ["extract_date", "order_id", "customer_id", "payment_amount", "payment_tstmp", "payment_method", "location"]
 DIMENSION_PAYLOAD = ["customer_key", "first_name", "last_name", "email", "state"]
 START_OF_TIME = "0001-01-01 00:00:00"
 LAST_DAY = "9999-12-30"
@@ -115,11 +116,12 @@ def monthly_product_sales(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"), F.sum("quantity").cast("long").alias("quantity"),
         F.sum("checkout_sum").cast("decimal(28,2)").alias("sales_amt"),
         F.count_if(F.col("order_status") == "returned").alias("returned_count"))
-    totals = sales.groupBy("month").agg(F.sum("sales_amt").alias("_total"))
+    totals = sales.groupBy(F.col("month").alias("_month")).agg(F.sum("sales_amt").alias("_total"))
     by_month = Window.partitionBy("product_cd").orderBy("month")
     earlier = F.lag(F.struct("month", "sales_amt")).over(by_month)
     share = F.when(F.col("_total") != 0, F.col("sales_amt").cast("double") / F.col("_total").cast("double"))
-    return sales.withColumn("_earlier", earlier).join(totals, "month").select(
+    # Orders without a time form a month of their own.
+    return sales.withColumn("_earlier", earlier).join(totals, F.col("month").eqNullSafe(F.col("_month"))).select(
         "month", "product_cd", "order_count", "quantity", "sales_amt", "returned_count", share.alias("sales_share"),
         F.when(F.add_months("_earlier.month", 1) == F.col("month"), F.col("_earlier.sales_amt")).alias("previous_amt"))
 
@@ -151,3 +153,35 @@ def lifetime_value(orders: DataFrame, key_by_id: DataFrame) -> DataFrame:
         "customer_key", "valid_from", F.coalesce("_next", "_next_month", at(END_OF_TIME)).alias("valid_to"),
         (F.col("_n") + F.coalesce("_n_before", F.lit(0))).alias("order_count"),
         spent.cast("decimal(28,2)").alias("lifetime_amt"))
+
+
+def match_orphans(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """For each payment without a valid order id, the open order that it most likely settles.
+
+    An order fits when the customer is the same, its open amount equals the payment and it was placed no
+    later. It is assigned only where payment and order fit nothing else; ``fitting_orders`` tells how many
+    orders fit. Orders and payments of a customer and amount are counted along time, never paired.
+    """
+    paid = latest_rows(payments, ["id"], PAYMENT_CHOICE, [c for c in payments.columns if c != "id"])
+    placed = order_rows(orders).where("id is not null").select(
+        F.col("id").alias("_order"), F.col("customer_id").alias("_customer"), "checkout_sum", "order_tstmp")
+    known = paid.join(placed.select("_order"), F.col("order_id") == F.col("_order"), "left")
+    orphans = known.where("_order is null").select(
+        F.col("id").alias("payment_key"), "customer_id", "payment_amount", F.col("payment_tstmp").alias("_at"),
+        F.lit(None).cast("long").alias("_order"), F.lit(True).alias("_orphan"))
+    received = paid.groupBy(F.col("order_id").alias("_paid_order")).agg(F.sum("payment_amount").alias("_paid"))
+    left = (F.col("checkout_sum") - F.coalesce("_paid", F.lit(0))).cast("decimal(28,2)")
+    unpaid = placed.join(received, F.col("_order") == F.col("_paid_order"), "left").select(
+        F.lit(None).cast("long").alias("payment_key"), F.col("_customer").alias("customer_id"), left.alias("payment_amount"),
+        F.col("order_tstmp").alias("_at"), "_order", F.lit(False).alias("_orphan")).where(
+        "payment_amount > 0 and customer_id is not null and _at is not null")
+    same = Window.partitionBy("customer_id", "payment_amount")
+    # Rows of the same time see each other.
+    so_far = same.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = orphans.unionByName(unpaid).withColumns({
+        "fitting_orders": F.count("_order").over(so_far), "_first": F.min("_order").over(so_far)})
+    # A payment that fits one order fits the first; so does every other payment that fits any.
+    rivals = F.count_if(F.col("_orphan") & (F.col("fitting_orders") > 0)).over(same)
+    return counted.withColumn("_rivals", rivals).where("_orphan").select(
+        "payment_key", "customer_id", F.col("payment_amount").cast("decimal(18,2)").alias("payment_amount"), "fitting_orders",
+        F.when((F.col("fitting_orders") == 1) & (F.col("_rivals") == 1), F.col("_first")).alias("order_key"))

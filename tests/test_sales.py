@@ -11,7 +11,7 @@ import pytest
 from lakeloom.functions.columns import END_OF_TIME
 from lakeloom.operators.history import valid_at
 from lakeloom.plans.images import full_extract_history, merge_full_extract
-from lakeloom.plans.sales import price_history
+from lakeloom.plans.sales import match_orphans, monthly_product_sales, price_history
 from lakeloom.plans.summary_store import CustomerSummaryHistory
 from lakeloom.sources.landing import stage_text_feed
 
@@ -87,3 +87,43 @@ def test_reloaded_day_leaves_nothing_of_its_old_delivery(spark):
     store.load(later)
     current = valid_at(store.history(), "2024-02-01 00:00:00").where("customer_key = 1").first()
     assert current["customer_order_cnt"] == 10
+
+
+ORDERS = ("id long, customer_id long, product_code string, order_status string, checkout_sum decimal(18,2), delivery_address string,"
+          " unit_price decimal(18,2), quantity int, order_tstmp timestamp_ntz, extract_date date, location string")
+PAYMENTS = ("id long, order_id long, customer_id long, payment_amount decimal(18,2), payment_tstmp timestamp_ntz,"
+            " payment_method string, extract_date date, location string")
+
+
+def order(key, customer, total, at):
+    at = at and dt.datetime.fromisoformat(at)
+    return key, customer, "p", "placed", total and Decimal(total), "-", Decimal(1), 1, at, DAY("2024-01-31"), "-"
+
+
+def payment(key, order_id, customer, amount, at):
+    at = at and dt.datetime.fromisoformat(at)
+    return key, order_id, customer, amount and Decimal(amount), at, "card", DAY("2024-01-31"), "-"
+
+
+def test_orphan_payments_are_assigned_only_without_doubt(spark):
+    orders = [order(1, 1, "10.00", "2024-01-02"), order(2, 2, "10.00", "2024-01-02"), order(3, 3, "5.00", "2024-01-01"),
+              order(4, 3, "5.00", "2024-01-03"), order(5, 4, "9.00", "2024-01-01"), order(6, None, "7.00", "2024-01-01"),
+              order(7, 5, "8.00", None), order(8, 6, None, "2024-01-01")]
+    payments = [
+        payment(10, None, 1, "10.00", "2024-01-02"),  # placed at the same time: the only candidates
+        payment(11, 99, 2, "10.00", "2024-01-03"), payment(12, None, 2, "10.00", "2024-01-04"),  # two for one order
+        payment(13, None, 3, "5.00", "2024-01-04"),  # two orders for one payment
+        payment(14, 5, 4, "4.00", "2024-01-02"), payment(15, None, 4, "5.00", "2024-01-02"),  # the rest of a part-paid order
+        payment(16, None, 4, "9.00", "2024-01-02"), payment(17, None, None, "7.00", "2024-01-02"),
+        payment(18, None, 5, "8.00", "2024-01-02"), payment(19, None, 6, None, None),
+        payment(20, None, 1, "10.00", "2024-01-01")]  # before the order
+    got = match_orphans(spark.createDataFrame(payments, PAYMENTS), spark.createDataFrame(orders, ORDERS))
+    assert {r["payment_key"]: (r["fitting_orders"], r["order_key"]) for r in got.collect()} == {
+        10: (1, 1), 11: (1, None), 12: (1, None), 13: (2, None), 15: (1, 5), 16: (0, None), 17: (0, None), 18: (0, None),
+        19: (0, None), 20: (0, None)}
+
+
+def test_monthly_report_counts_orders_without_a_time(spark):
+    orders = spark.createDataFrame([order(1, 1, "10.00", "2024-01-02"), order(2, 1, "4.00", None), order(3, 1, "4.00", None)], ORDERS)
+    got = {r["month"]: (r["order_count"], r["sales_share"]) for r in monthly_product_sales(orders).collect()}
+    assert got == {DAY("2024-01-01"): (1, 1.0), None: (2, 1.0)}
