@@ -195,22 +195,27 @@ def _own_pattern() -> Column:
         F.lit(rf"{ANY}|(?=\p{{Lu}})(?<!\p{{L}})(?:"), F.array_join("alone", "|"), F.lit(r")(?!\p{L})")))
 
 
-def _with_names_alone(rows: DataFrame) -> DataFrame:
-    """Add ``alone``: words of the text's full names that it also uses alone or in capitals.
+def _with_values(rows: DataFrame) -> DataFrame:
+    """Add ``values``, what the patterns find, and ``alone``: words of full names that the text also uses alone.
 
     A word that the text writes in lower case as well ("Grace Period", later "period") is not taken for a name.
+    Only texts with a full name are read more than once.
     """
-    found = rows.withColumn("values", F.regexp_extract_all("text", F.lit(f"{ANY}|{_CAPITAL}"), F.lit(0)))
+    none = F.array().cast("array<string>")
+    found = rows.withColumn("values", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
     full = F.filter("values", lambda v: v.contains(" ") & v.rlike(_FULL_NAME))
     words = F.flatten(F.transform(full, lambda v: F.split(F.regexp_replace(v, f"^{_TITLES}", ""), " ")))
-    named = found.withColumn("names", F.array_distinct(F.coalesce(words, F.array().cast("array<string>"))))
+    named = found.withColumn("names", F.array_distinct(F.coalesce(words, none)))
     either = F.array_union("names", F.transform("names", F.upper))
-    named = named.withColumn("alone", F.when(F.size("names") > 0, F.array_intersect("values", either)).otherwise(F.array()))
+    capitals = F.regexp_extract_all("text", F.lit(f"{ANY}|{_CAPITAL}"), F.lit(0))
+    named = named.withColumn("alone", F.when(F.size("names") > 0, F.array_intersect(capitals, either)).otherwise(none))
     plain = F.when(F.size("alone") > 0, F.regexp_extract_all("text", F.concat(
         F.lit(r"(?<![\p{L}\d.@_/-])(?:"), F.lower(F.array_join("alone", "|")), F.lit(r")(?![\p{L}\d@_/-]|\.\w)")), F.lit(0)))
-    named = named.withColumn("plain", F.array_distinct(F.coalesce(plain, F.array().cast("array<string>"))))
-    return named.withColumn("alone", F.filter("alone", lambda v: ~F.array_contains("plain", F.lower(v)))).drop(
-        "values", "names", "plain")
+    named = named.withColumn("plain", F.transform(F.coalesce(plain, none), F.initcap))
+    alone = F.array_except("alone", F.array_union("plain", F.transform("plain", F.upper)))
+    named = named.withColumn("alone", F.when(F.size("alone") > 0, alone).otherwise(none))
+    again = F.regexp_extract_all("text", _own_pattern(), F.lit(0))
+    return named.withColumn("values", F.when(F.size("alone") > 0, again).otherwise(F.col("values")))
 
 
 def link_names(places: DataFrame) -> DataFrame:
@@ -253,9 +258,9 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     data are unchanged. Rows that repeat an id and its text get the same answer. An empty table stays empty.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
-    values = F.regexp_extract_all("text", _own_pattern(), F.lit(0))
-    places = stored(_with_names_alone(rows).select("id", "version", "alone", F.posexplode(values).alias(
-        "place", "value")).distinct(), "places")
+    # Written before it is exploded: Spark would search each text once more to leave out empty lists.
+    found = stored(_with_values(rows).select("id", "version", "alone", "values"), "found-values")
+    places = stored(found.select("id", "version", "alone", F.posexplode("values").alias("place", "value")).distinct(), "places")
     linked = stored(link_names(places), "linked-names")
     surrogates = stored(assign_surrogates(linked.select(F.col("whole").alias("value")), key), "surrogates")
     written = _as_written(F.col("value"), F.col("whole"), F.col("part"), F.col("surrogate"))
