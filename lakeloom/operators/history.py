@@ -195,12 +195,14 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
                 keep: Sequence[str]) -> DataFrame:
     """One row per key: the row greatest in ``order`` (NULL lowest), with columns ``keep``.
 
-    Computed as ``max(struct(...))`` so that partial aggregation combines a hot key map-side.
+    Computed as ``max(struct(...))`` so that partial aggregation combines a hot key map-side. Columns
+    both ordered by and kept are shuffled once.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    fields = [c.alias(f"_o{i}") for i, c in enumerate(order_cols)] + [F.col(k).alias(k) for k in keep]
+    place = {c: f"_o{i}" for i, c in enumerate(order) if isinstance(c, str)}
+    fields = [c.alias(f"_o{i}") for i, c in enumerate(order_cols)] + [F.col(k).alias(k) for k in keep if k not in place]
     return (df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_best"))
-            .select(*keys, *[F.col(f"_best.{k}").alias(k) for k in keep]))
+            .select(*keys, *[F.col(f"_best.{place.get(k, k)}").alias(k) for k in keep]))
 
 
 def rows_of_latest_day(df: DataFrame, key: str, day: str = "extract_date") -> DataFrame:

@@ -55,13 +55,14 @@ def recommend_untried(customers: DataFrame, customer_summary: DataFrame, product
     Equivalent to ranking, for every customer, all current products minus the ones they
     ordered, without forming customers x products. Products get one global rank ``g``. A
     product ranks ``g - b`` among a customer's untried ones, ``b`` being the customer's ordered
-    products ranked below ``g``; so only ranks ``g <= m + k`` can qualify, ``m`` being the
-    number of current products the customer ordered.
+    products ranked below ``g``. Between two ordered products ``b`` stays the same, so the ranks
+    that qualify are read off the ordered ones before any product is joined: about ``k`` ranks a
+    customer, and ``m + k`` at most, ``m`` being the number of current products the customer ordered.
 
     Any number of products may tie. The list is cut by characters, so of a tie only those names are
     candidates that start within its length after all names the customer ordered are taken out. Ties are
     therefore cut into blocks of one list length, and a customer meets the blocks that can count: about
-    ``m + k`` names and two list lengths, however many products tie.
+    one name for each rank and two list lengths, however many products tie.
     """
     products = valid_at(product_summary, as_of).select("product_cd", "product_name", "product_order_cnt")
     ranked = global_rank(products, "product_order_cnt", ascending=not descending, out="_g").withColumn(
@@ -69,25 +70,28 @@ def recommend_untried(customers: DataFrame, customer_summary: DataFrame, product
     earlier = Window.partitionBy("_g").orderBy("product_name").rowsBetween(Window.unboundedPreceding, -1)
     listed = (ranked.where(F.col("product_name").isNotNull())
               .withColumn("_block", F.floor(F.coalesce(F.sum("_length").over(earlier), F.lit(0)) / LIST_LENGTH)))
-    ordered = customer_summary.select("customer_key", "product_cd").distinct()
+    # One shuffle by customer serves all that is read off the ordered products.
+    ordered = (customer_summary.select("customer_key", "product_cd").where(F.col("customer_key").isNotNull())
+               .repartition("customer_key").distinct())
     bought = ordered.join(ranked.select("product_cd", "_g", "_length"), "product_cd")
-    totals = bought.groupBy("customer_key").agg(F.count(F.lit(1)).alias("_m"), F.sum("_length").alias("_taken"))
+    # Past an ordered product, up to and with the next one, as many ordered products rank below.
+    w = Window.partitionBy("customer_key").orderBy("_g")
+    gaps = bought.select("customer_key", "_g", "_length", (F.col("_g") + 1).alias("_from"),
+                         F.least(F.lead("_g").over(w), F.row_number().over(w) + F.lit(k).cast("long")).alias("_to"))
+    totals = gaps.groupBy("customer_key").agg(
+        F.min("_g").alias("_least"), F.sum("_length").alias("_taken"),
+        F.collect_list(F.when(F.col("_from") <= F.col("_to"), F.struct("_from", "_to"))).alias("_gaps"))
+    first = F.array(F.struct(F.lit(1).cast("long").alias("_from"), F.least(F.lit(k).cast("long"), "_least").alias("_to")))
     spine = (customers.select("customer_key").join(totals, "customer_key", "left")
-             .select("customer_key", F.coalesce("_m", F.lit(0)).alias("_m"),
-                     F.floor(F.coalesce("_taken", F.lit(0)) / LIST_LENGTH + 1).alias("_blocks")))
-    wanted = spine.select("customer_key", "_blocks", F.explode(F.sequence(F.lit(1), F.col("_m") + k)).alias("_g"))
+             .select("customer_key", F.floor(F.coalesce("_taken", F.lit(0)) / LIST_LENGTH + 1).alias("_blocks"),
+                     F.explode(F.concat(first, F.coalesce("_gaps", F.array()))).alias("_gap")))
+    wanted = spine.select("customer_key", "_blocks", F.explode(F.sequence("_gap._from", "_gap._to")).alias("_g"))
     wanted = wanted.select("customer_key", "_g", F.explode(F.sequence(F.lit(0), F.col("_blocks"))).alias("_block"))
-    candidates = (wanted.join(listed, ["_g", "_block"])
-                  .join(ordered, ["customer_key", "product_cd"], "left_anti")
-                  .select("customer_key", "_g", "product_name", "product_order_cnt",
-                          F.lit(0).alias("_bought")))
-    below = bought.select("customer_key", "_g", F.lit(None).cast("string").alias("product_name"),
-                          F.lit(None).cast("long").alias("product_order_cnt"), F.lit(1).alias("_bought"))
-    w = Window.partitionBy("customer_key").orderBy("_g").rangeBetween(Window.unboundedPreceding, -1)
-    scored = (candidates.unionByName(below)
-              .withColumn("_rank", F.col("_g") - F.coalesce(F.sum("_bought").over(w), F.lit(0)))
-              .where((F.col("_bought") == 0) & (F.col("_rank") <= k)))
-    return ordered_list(scored, ["customer_key"], "product_name",
+    # Only ordered products of a wanted rank can be among the candidates.
+    near = (bought.withColumn("_seen", F.row_number().over(w)).where(F.col("_g") <= F.col("_seen") + k)
+            .select("customer_key", "product_cd"))
+    candidates = wanted.join(listed, ["_g", "_block"]).join(near, ["customer_key", "product_cd"], "left_anti")
+    return ordered_list(candidates, ["customer_key"], "product_name",
                         order_key("product_order_cnt", descending), "top_ordered_products", LIST_LENGTH)
 
 

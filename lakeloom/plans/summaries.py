@@ -26,11 +26,14 @@ def customer_product_summary(orders: DataFrame) -> DataFrame:
     """Per customer key and normalized code: distinct-quantity sum, spend and latest order.
 
     ``customer_order_cnt`` sums each distinct quantity once (2, 2, 3 gives 5). A NULL customer
-    key is a group of its own. Every row is one period open from the latest order.
+    key is a group of its own. Every row is one period open from the latest order. Quantities are
+    collected as a set, so that orders are shuffled once; ``sum_distinct`` shuffles them twice.
     """
+    quantities = F.collect_set("quantity")
     return (orders.groupBy("customer_key", code_form("product_cd").alias("product_cd"))
             .agg(F.max("order_dttm").alias("valid_from"),
-                 F.sum_distinct("quantity").cast("long").alias("customer_order_cnt"),
+                 F.when(F.size(quantities) > 0, F.aggregate(quantities, F.lit(0).cast("long"), lambda total, q: total + q))
+                 .alias("customer_order_cnt"),
                  F.sum("checkout_sum").cast("decimal(28,2)").alias("customer_order_amt"))
             .select("customer_key", "product_cd", "valid_from", at(END_OF_TIME).alias("valid_to"),
                     "customer_order_cnt", "customer_order_amt"))

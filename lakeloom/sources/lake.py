@@ -104,7 +104,7 @@ def publish_table(df: DataFrame, path: str | None = None, *, name: str | None =
         version = f"{path.rstrip('/')}/{VERSION_PREFIX}{version}.{uuid.uuid4().hex[:8]}"
     else:
         version = f"{path.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(version)
+    df.write.parquet(version, compression="zstd")
     if name:
         _point_catalog_table(spark, name, version, df, description)
         return spark.table(name)

@@ -16,6 +16,7 @@ from lakeloom.operators.components import linked_groups
 from lakeloom.operators.quality import count_failures
 from lakeloom.plans.identity import identity_groups
 from lakeloom.plans.marts import recommend_untried
+from lakeloom.plans.summaries import customer_product_summary
 from lakeloom.sources.lake import committed_versions, publish_table, with_descriptions
 from lakeloom.sources.landing import KEY_TABLE_SCHEMA
 from lakeloom.sources.releases import Releases
@@ -165,3 +166,12 @@ def test_keys_of_one_person_are_found_through_long_chains_and_common_emails(spar
            for r in identity_groups(spark.createDataFrame(rows, "id long, email string"), keys).collect()}
     assert got == {**{i: (100, 41) for i in range(41)}, 41: (1000, 2), 42: (1000, 2), 43: (3, 1), 44: (4, 1)}
     assert linked_groups(spark.createDataFrame([(1, 1), (None, 2)], "a long, b long")).count() == 0
+
+
+def test_customer_summary_shuffles_orders_once(spark, capsys):
+    orders = spark.createDataFrame(
+        [(1, "a", 2), (1, "A", 2), (1, "a", 3), (1, "b", None), (None, "a", 4)], "customer_key long, product_cd string, quantity int"
+    ).withColumns({"checkout_sum": F.lit(1).cast("decimal(18,2)"), "order_dttm": F.lit("2024-01-01").cast("timestamp_ntz")})
+    summary = customer_product_summary(orders)
+    assert plan_of(summary, capsys).count("Exchange hashpartitioning") == 1
+    assert sorted((row.customer_key or 0, row.customer_order_cnt or 0) for row in summary.collect()) == [(0, 4), (1, 0), (1, 5)]
