@@ -4,9 +4,10 @@ Every text is a sequence of word hashes. From each window of consecutive ``shing
 selected as a fingerprint, so any passage of ``least_words`` words has a fingerprint wherever it
 stands, at line ends or within a line. Fingerprints are joined on their hash to the first place that has
 them, neighbouring matches are merged, matches are extended word by word both ways, and every run but the
-first is deleted. A passage whose fingerprints stood first in different documents may escape that, so the
-passages around fingerprints that no match covers are compared whole, wherever else they occur. Word hashes rather than whole-line hashes are selected because repeated passages often
-begin and end within a line.
+first is deleted. A passage whose fingerprints stood first in different documents may escape that. It then
+goes beyond a match, as all its copies do at the same word. So where several matches end alike, the passages
+across that end are compared whole. Word hashes rather than whole-line hashes are selected because repeated
+passages often begin and end within a line.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def select_minima(marks: np.ndarray, valid: np.ndarray, window: int) -> np.ndarr
 
 
 def fingerprints(docs: DataFrame, shingle: int, window: int) -> DataFrame:
-    """``mark`` and place (``row``, ``id``, ``at``) of every fingerprint of (row, id, text), and the text's words."""
+    """``mark`` and place (``row``, ``id``, ``at``) of every fingerprint of (row, id, text)."""
     kind = docs.schema["id"].dataType.simpleString()
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,24 +66,24 @@ def fingerprints(docs: DataFrame, shingle: int, window: int) -> DataFrame:
                 owner, found = np.searchsorted(ends, at, side="right"), pa.array(marks[at].view(np.int64))
                 owner, at = pa.array(owner), pa.array((at - (ends - counts)[owner]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [found, rows.column("row").take(owner), rows.column("id").take(owner), at,
-                     pa.array(counts.astype(np.int32)).take(owner)], ["mark", "row", "id", "at", "n_words"])
+                    [found, rows.column("row").take(owner), rows.column("id").take(owner), at],
+                    ["mark", "row", "id", "at"])
 
-    return docs.mapInArrow(select, f"mark long, row long, id {kind}, at int, n_words int")
+    return docs.mapInArrow(select, f"mark long, row long, id {kind}, at int")
 
 
-def may_hold(rows: DataFrame, key: str = "row") -> Column:
+def may_hold(rows: DataFrame, *key: str) -> Column:
     """Whether a row's ``key`` may be among those of ``rows``: true for all of them and for few others.
 
     It keeps all other rows out of a join's shuffle. Only the key's hash goes to Python.
     """
-    bits = hash_filter(rows.select(F.xxhash64(key).alias("mark")))
+    bits = hash_filter(rows.select(F.xxhash64(*key).alias("mark")))
 
     @F.pandas_udf("boolean")
     def test(marks: pd.Series) -> pd.Series:
         return pd.Series(passes(marks.to_numpy(np.int64).view(np.uint64), bits))
 
-    return test(F.xxhash64(key))
+    return test(F.xxhash64(*key))
 
 
 def surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
@@ -121,14 +122,76 @@ def surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
                     pa.array(passages, rows.schema.field("places").type.value_type.field("passage").type),
                     pa.array(sides, pa.list_(side))], ["row", "passage", "sides"])
 
-    return docs.filter(may_hold(wanted)).join(wanted, "row").mapInArrow(
+    return docs.filter(may_hold(wanted, "row")).join(wanted, "row").mapInArrow(
         look, f"row long, passage {passage}, "
               "sides array<struct<begin:int,end:int,left:array<int>,right:array<int>>>")
 
 
-def whole_passages(docs: DataFrame, places: DataFrame, least_words: int, shingle: int) -> DataFrame:
-    """``passage`` (a hash of all its words) and place of every passage of ``least_words`` words around ``places``."""
-    wanted = stored(places.groupBy("row").agg(F.collect_set("at").alias("at")), "open-places")
+def _common(sides: pa.ListArray, there: pa.ListArray, owner: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """How many words each list of ``sides`` begins with that ``there[owner]`` begins with too, and its next word."""
+    words, others = np.append(sides.values.to_numpy(), np.int32(0)), there.values.to_numpy()
+    begin, size = sides.offsets.to_numpy()[:-1], np.diff(sides.offsets.to_numpy())
+    length = np.minimum(size, np.diff(there.offsets.to_numpy())[owner])
+    place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    unequal = np.flatnonzero(words[np.repeat(begin, length) + place] !=
+                             others[np.repeat(there.offsets.to_numpy()[:-1][owner], length) + place])
+    ended, first = np.unique(np.repeat(np.arange(len(length)), length)[unequal], return_index=True)
+    length[ended] = place[unequal[first]]
+    ends = length == size
+    return length, pa.array(words[np.where(ends, len(words) - 1, begin + length)], mask=ends)
+
+
+def extended_matches(pairs: DataFrame) -> DataFrame:
+    """Every place of (row, passage, sides, there) with the words around it that the first place has too.
+
+    ``at`` and ``until`` bound the match found by fingerprints, ``begin`` and ``end`` the extended one;
+    ``before`` and ``after`` are the words next to it, null at the text's ends. ``origin``, ``source`` and
+    ``first`` tell where the match stands first.
+    """
+    kind = pairs.schema["passage"].dataType["source"].dataType.simpleString()
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides, (there, passage) = batch.column("sides"), (batch.column(c) for c in ("there", "passage"))
+            owner, side = np.repeat(np.arange(len(sides)), np.diff(sides.offsets.to_numpy())), sides.flatten()
+            left, before = _common(side.field("left"), there.field("left"), owner)
+            right, after = _common(side.field("right"), there.field("right"), owner)
+            at, until = side.field("begin").to_numpy(), side.field("end").to_numpy()
+            rows = pa.array(owner)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row").take(rows), *(passage.field(c).take(rows) for c in ("origin", "source", "begin")),
+                 pa.array(at), pa.array(until), pa.array((at - left).astype(np.int32)),
+                 pa.array((until + right).astype(np.int32)), before, after],
+                ["row", "origin", "source", "first", "at", "until", "begin", "end", "before", "after"])
+
+    return pairs.mapInArrow(extend, f"row long, origin long, source {kind}, first int, at int, until int, "
+                                    "begin int, end int, before int, after int")
+
+
+def open_passages(matches: DataFrame, least_words: int, shingle: int) -> DataFrame:
+    """Where passages begin that a match holds in part and another place may hold whole: ``row``, ``low`` to ``high``.
+
+    Copies of such a passage leave the first place of their common fingerprint at the same word and go on
+    with the same word. Ends of matches that no other match shares are left out, but for a few, which do no harm.
+    """
+    shift = F.col("at") - F.col("first")
+    left = matches.select(
+        "row", "origin", "first", F.lit(True).alias("left"), (F.col("begin") - shift).alias("edge"), F.col("before").alias("word"),
+        F.greatest(F.col("at") + shingle - least_words, F.lit(0)).alias("low"), (F.col("begin") - 1).alias("high"))
+    right = matches.select(
+        "row", "origin", "first", F.lit(False).alias("left"), (F.col("end") - shift).alias("edge"), F.col("after").alias("word"),
+        F.greatest(F.col("end") - least_words + 1, F.lit(0)).alias("low"), (F.col("until") - shingle).alias("high"))
+    ends = stored(left.unionByName(right).filter("word is not null and low <= high"), "match-ends")
+    alike = ["origin", "left", "edge", "word"]
+    found = ends.filter(may_hold(ends.groupBy(alike).agg(F.count("*").alias("n")).filter("n > 1"), *alike))
+    # Where one word repeats, a copy's fingerprints may all match the first place at another word.
+    first = found.select(F.col("origin").alias("row"), F.col("first").alias("low"), F.col("first").alias("high"))
+    return found.select("row", "low", "high").unionByName(first)
+
+
+def whole_passages(docs: DataFrame, places: DataFrame, least_words: int) -> DataFrame:
+    """``passage`` (a hash of all its words) and place of every passage of ``least_words`` words that begins in ``places``."""
+    wanted = stored(places.groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("places")), "open-places")
     kind = docs.schema["id"].dataType.simpleString()
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,11 +199,10 @@ def whole_passages(docs: DataFrame, places: DataFrame, least_words: int, shingle
             for rows in row_slices(batch, "text"):
                 words, counts = hash_words(rows.column("text"))
                 value, valid = shingle_hashes(words, counts, least_words)
-                at = rows.column("at")
-                owner = np.repeat(np.arange(len(counts)), np.diff(at.offsets.to_numpy()))
-                first = np.cumsum(counts) - counts
-                begin = at.flatten().to_numpy()[:, None] + np.arange(shingle - least_words, 1)
-                near = np.unique((begin + first[owner][:, None])[begin >= 0])
+                places, first = rows.column("places"), np.cumsum(counts) - counts
+                low, high = (places.flatten().field(c).to_numpy() for c in ("low", "high"))
+                low, size = low + np.repeat(first, np.diff(places.offsets.to_numpy())), high - low + 1
+                near = np.unique(np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum()))
                 near = near[valid[near]]
                 owner = np.searchsorted(np.cumsum(counts), near, side="right")
                 yield pa.RecordBatch.from_arrays(
@@ -148,24 +210,13 @@ def whole_passages(docs: DataFrame, places: DataFrame, least_words: int, shingle
                      rows.column("id").take(pa.array(owner)), pa.array((near - first[owner]).astype(np.int32))],
                     ["passage", "row", "id", "begin"])
 
-    return docs.filter(may_hold(wanted)).join(wanted, "row").mapInArrow(
+    return docs.filter(may_hold(wanted, "row")).join(wanted, "row").mapInArrow(
         look, f"passage long, row long, id {kind}, begin int")
 
 
-def escaped_passages(docs: DataFrame, prints: DataFrame, firsts: DataFrame, found: DataFrame, least_words: int,
-                     shingle: int) -> DataFrame:
-    """Later occurrences that ``found`` misses, in the same form.
-
-    Looks at every fingerprint with an earlier place, unless one span covers all passages that it is in.
-    """
-    reach = least_words - shingle
-    covered = found.groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    around = F.greatest(F.col("at") - reach, F.lit(0)), F.least(F.col("at") + least_words, F.col("n_words"))
-    later = prints.join(firsts, "mark").filter((F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at")))
-    open_marks = later.join(covered, "row", "left").filter(~F.coalesce(F.exists(
-        "spans", lambda span: (span["begin"] <= around[0]) & (span["end"] >= around[1])), F.lit(False))).select("mark").distinct()
-    passages = stored(whole_passages(docs, prints.join(open_marks, "mark", "left_semi").select("row", "at"), least_words, shingle),
-                      "whole-passages")
+def escaped_passages(docs: DataFrame, matches: DataFrame, least_words: int, shingle: int) -> DataFrame:
+    """Later occurrences that go beyond ``matches``: ``row``, ``source``, ``begin``, ``end``."""
+    passages = stored(whole_passages(docs, open_passages(matches, least_words, shingle), least_words), "whole-passages")
     place = F.struct(F.col("id").isNull().alias("nameless"), "id", "row", "begin")
     first = stored(passages.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1"),
                    "first-passages")
@@ -176,22 +227,14 @@ def escaped_passages(docs: DataFrame, prints: DataFrame, firsts: DataFrame, foun
     # Passages that overlap or touch are one span.
     along = Window.partitionBy("row", "source").orderBy("begin")
     opens = F.coalesce(F.col("begin") - F.lag("begin").over(along) > least_words, F.lit(True)).cast("int")
-    spans = repeated.withColumn("opens", opens).withColumn("span", F.sum("opens").over(along)).groupBy("row", "source", "span").agg(
-        F.min("begin").alias("begin"), (F.max("begin") + least_words).cast("int").alias("end"))
-    return spans.groupBy("row", "source").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-
-
-def _common(x: Column, y: Column) -> Column:
-    """Length of the common beginning of two arrays."""
-    length = F.least(F.size(x), F.size(y))
-    unequal = F.array_position(F.zip_with(F.slice(x, 1, length), F.slice(y, 1, length), lambda a, b: a != b), True)
-    return F.when(unequal == 0, length).otherwise(unequal - 1).cast("int")
+    return repeated.withColumn("opens", opens).withColumn("span", F.sum("opens").over(along)).groupBy("row", "source", "span").agg(
+        F.min("begin").alias("begin"), (F.max("begin") + least_words).cast("int").alias("end")).drop("span")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, shingle: int = 25) -> DataFrame:
-    """Later occurrences of repeated passages of (row, id, text): ``row``, ``source``, ``spans``.
+    """Later occurrences of repeated passages of (row, id, text): ``row``, ``source``, ``begin``, ``end``.
 
-    A span's ``begin`` and ``end`` count words; ``source`` is the id of the document with the first
+    ``begin`` and ``end`` count words; ``source`` is the id of the document with the first
     occurrence. Documents come in order of their ids, those without one last.
     """
     window = least_words - shingle + 1
@@ -218,13 +261,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, shingle: int = 25)
     there = near.filter(F.exists("sides", is_first)).select(
         "passage", F.filter("sides", is_first)[0].alias("there")).dropDuplicates(["passage"])
     later = near.select("row", "passage", F.filter("sides", lambda side: ~is_first(side)).alias("sides"))
-    spans = F.transform("sides", lambda side: F.struct(
-        (side["begin"] - _common(side["left"], F.col("there.left"))).alias("begin"),
-        (side["end"] + _common(side["right"], F.col("there.right"))).alias("end")))
-    found = stored(later.filter(F.size("sides") > 0).join(there, "passage").select(
-        "row", "passage.source", F.filter(spans, lambda span: span["end"] - span["begin"] >= least_words).alias("spans")).filter(
-        F.size("spans") > 0), "repeated-passages")
-    return found.unionByName(escaped_passages(docs, prints, firsts, found, least_words, shingle))
+    matches = stored(extended_matches(later.filter(F.size("sides") > 0).join(there, "passage").select(
+        "row", "passage", "sides", "there")), "extended-matches")
+    found = matches.filter(F.col("end") - F.col("begin") >= least_words).select("row", "source", "begin", "end")
+    return found.unionByName(escaped_passages(docs, matches, least_words, shingle))
 
 
 def cut_words(text: str, spans: list[dict]) -> tuple[str, int]:
@@ -254,7 +294,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                               F.col(text_col).alias("text")), "numbered-texts")
     spans = stored(repeated_passages(rows, least_words).groupBy("row").agg(
-        F.flatten(F.collect_set("spans")).alias("spans"), F.collect_set("source").alias("sources")), "repeats")
+        F.collect_set(F.struct("begin", "end")).alias("spans"), F.collect_set("source").alias("sources")), "repeats")
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, text string, removed long, sources array<{kind}>"
 
@@ -269,7 +309,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                     ["id", "text", "removed", "sources"])
 
     none = F.array().cast(f"array<{kind}>")
-    marked = rows.withColumn("marked", may_hold(spans))
+    marked = rows.withColumn("marked", may_hold(spans, "row"))
     repeated = marked.filter("marked").drop("marked").join(spans, "row", "left").select(
         "id", "text", "spans", F.coalesce("sources", none).alias("sources")).mapInArrow(cut, schema)
     return marked.filter("not marked").select(

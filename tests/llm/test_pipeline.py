@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from lakeloom.llm import passage_dedup
 from lakeloom.llm.decontamination import drop_contaminated
 from lakeloom.llm.passage_dedup import drop_repeated_passages
 from lakeloom.llm.quality import keep_good
@@ -71,6 +72,22 @@ def test_removed_words_are_those_of_all_repeated_passages(spark):
     assert got == expected and sum(expected.values()) > 500
 
 
+def test_passages_across_edits_are_compared_only_if_copies_share_the_edit(spark, monkeypatch):
+    """Made-up copies of one text with an edited word in every 70."""
+    tables, stored = {}, passage_dedup.stored
+    monkeypatch.setattr(passage_dedup, "stored", lambda df, name: tables.setdefault(name, stored(df, name)))
+    text = prose(600, 90).split()
+    edited = [f"edit{k}" if k % 70 == 35 else word for k, word in enumerate(text)]
+    for copies, compared in ((1, False), (2, True)):
+        tables.clear()
+        rows = [(i, " ".join(words)) for i, words in enumerate([text] + [edited] * copies)]
+        got = {r["id"]: r for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert (tables["whole-passages"].count() > 0) == compared
+        # Eight stretches between edits are long enough; those at the ends are not.
+        assert got[1]["removed"] == 8 * 69 and got[1]["sources"] == [0]
+    assert got[2]["removed"] == 600 and set(got[2]["sources"]) == {0, 1}
+
+
 def test_pipeline_over_odd_rows(spark, tmp_path):
     passage = prose(40, 70)
     good = [prose(80, 200 + i) for i in range(150)]
