@@ -89,15 +89,15 @@ def may_hold(rows: DataFrame, *key: str) -> Column:
 def surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
     """For each ``passage`` of a document in ``places`` (row, passage, begin, end) the words around it.
 
-    ``sides`` has ``begin``, ``end`` and the word hashes outwards to the ``left`` and to the ``right`` of
-    each place, so a passage that a document repeats is one row. Half of each hash will do, as words are
-    compared one by one.
+    ``sides`` has the word hashes outwards to the ``left`` and to the ``right`` and, in order, the ``places``
+    where the passage begins between them. So a passage that a document repeats is one row, and a phrase
+    repeated over and over has its surroundings once. Half of each hash will do, as words are compared one
+    by one.
     """
     passage = places.schema["passage"].dataType.simpleString()
     wanted = stored(places.groupBy("row").agg(F.collect_set(F.struct("passage", "begin", "end")).alias("places")),
                     "wanted-places")
-    side = pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("left", pa.list_(pa.int32())),
-                      ("right", pa.list_(pa.int32()))])
+    side = pa.struct([("places", pa.list_(pa.int32())), ("left", pa.list_(pa.int32())), ("right", pa.list_(pa.int32()))])
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,15 +108,16 @@ def surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
                 for number, at, n, spans in zip(rows.column("row").to_pylist(), first, counts,
                                              rows.column("places").to_pylist()):
                     own, found = words[at:at + n], {}
-                    for span in spans:
+                    for span in sorted(spans, key=lambda s: s["begin"]):
                         begin, end = span["begin"], span["end"]
-                        found.setdefault(tuple(span["passage"].values()), (span["passage"], []))[1].append({
-                            "begin": begin, "end": end, "left": own[max(0, begin - reach):begin][::-1],
-                            "right": own[end:end + reach]})
+                        left = own[max(0, begin - reach):begin][::-1]
+                        alike = len(left), own[begin - len(left):end + reach].tobytes()
+                        around = found.setdefault(tuple(span["passage"].values()), (span["passage"], {}))[1]
+                        around.setdefault(alike, {"places": [], "left": left, "right": own[end:end + reach]})["places"].append(begin)
                     for shared, around in found.values():
                         numbers.append(number)
                         passages.append(shared)
-                        sides.append(around)
+                        sides.append(list(around.values()))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(numbers, pa.int64()),
                     pa.array(passages, rows.schema.field("places").type.value_type.field("passage").type),
@@ -124,7 +125,7 @@ def surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
 
     return docs.filter(may_hold(wanted, "row")).join(wanted, "row").mapInArrow(
         look, f"row long, passage {passage}, "
-              "sides array<struct<begin:int,end:int,left:array<int>,right:array<int>>>")
+              "sides array<struct<places:array<int>,left:array<int>,right:array<int>>>")
 
 
 def _common(sides: pa.ListArray, there: pa.ListArray, owner: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -141,31 +142,53 @@ def _common(sides: pa.ListArray, there: pa.ListArray, owner: np.ndarray) -> tupl
     return length, pa.array(words[np.where(ends, len(words) - 1, begin + length)], mask=ends)
 
 
-def extended_matches(pairs: DataFrame) -> DataFrame:
-    """Every place of (row, passage, sides, there) with the words around it that the first place has too.
+def series(side: np.ndarray, begin: np.ndarray, end: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last match of each match's series: long enough, of one ``side``, each touching the next."""
+    joins = (side[1:] == side[:-1]) & (begin[1:] <= end[:-1]) & (end[1:] - begin[1:] >= least_words)
+    opens = np.append(True, ~joins)[:len(side)]
+    first, number = np.flatnonzero(opens), np.cumsum(opens) - 1
+    return first[number], np.append(first[1:], len(side))[number] - 1
+
+
+def extended_matches(pairs: DataFrame, least_words: int, shingle: int) -> DataFrame:
+    """The places of (row, passage, sides, there) with the words around them that the first place has too.
 
     ``at`` and ``until`` bound the match found by fingerprints, ``begin`` and ``end`` the extended one;
     ``before`` and ``after`` are the words next to it, null at the text's ends. ``origin``, ``source`` and
-    ``first`` tell where the match stands first.
+    ``first`` tell where the match stands first. The first place itself is left out.
+
+    Where a text repeats a phrase over and over, alike matches follow each other without a gap. ``upto`` is
+    the end of such a series, or of a single match. Matches in its midst are left out: the series covers
+    every passage around them, and its first and last match have the same passages around.
     """
-    kind = pairs.schema["passage"].dataType["source"].dataType.simpleString()
+    kind, reach = pairs.schema["passage"].dataType["source"].dataType.simpleString(), least_words - shingle
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides, (there, passage) = batch.column("sides"), (batch.column(c) for c in ("there", "passage"))
+            row, sides, there, passage = (batch.column(c) for c in ("row", "sides", "there", "passage"))
             owner, side = np.repeat(np.arange(len(sides)), np.diff(sides.offsets.to_numpy())), sides.flatten()
             left, before = _common(side.field("left"), there.field("left"), owner)
             right, after = _common(side.field("right"), there.field("right"), owner)
-            at, until = side.field("begin").to_numpy(), side.field("end").to_numpy()
-            rows = pa.array(owner)
+            places = side.field("places")
+            at, near = places.flatten().to_numpy(), np.repeat(np.arange(len(side)), np.diff(places.offsets.to_numpy()))
+            origin, first, last = (passage.field(c).to_numpy() for c in ("origin", "begin", "end"))
+            later = (row.to_numpy() != origin)[owner[near]] | (at != first[owner[near]])
+            at, near = at[later], near[later]
+            until = at + (last - first)[owner[near]]
+            begin, end = at - left[near], until + right[near]
+            head, tail = series(near, begin, end, least_words)
+            number = np.arange(len(at))
+            kept = np.flatnonzero((number == head) | (number == tail) |
+                                  (at - reach < begin[head]) | (until + reach > end[tail]))
+            rows, near = pa.array(owner[near[kept]]), pa.array(near[kept])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row").take(rows), *(passage.field(c).take(rows) for c in ("origin", "source", "begin")),
-                 pa.array(at), pa.array(until), pa.array((at - left).astype(np.int32)),
-                 pa.array((until + right).astype(np.int32)), before, after],
-                ["row", "origin", "source", "first", "at", "until", "begin", "end", "before", "after"])
+                [row.take(rows), *(passage.field(c).take(rows) for c in ("origin", "source", "begin")),
+                 *(pa.array(values[kept].astype(np.int32)) for values in (at, until, begin, end, end[tail])),
+                 before.take(near), after.take(near)],
+                ["row", "origin", "source", "first", "at", "until", "begin", "end", "upto", "before", "after"])
 
     return pairs.mapInArrow(extend, f"row long, origin long, source {kind}, first int, at int, until int, "
-                                    "begin int, end int, before int, after int")
+                                    "begin int, end int, upto int, before int, after int")
 
 
 def open_passages(matches: DataFrame, least_words: int, shingle: int) -> DataFrame:
@@ -255,15 +278,12 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, shingle: int = 25)
     first = runs.select(F.col("passage.origin").alias("row"), "passage", "passage.begin", "passage.end").distinct()
     near = stored(surroundings(docs, runs.unionByName(first), least_words), "surroundings")
 
-    def is_first(side: Column) -> Column:
-        return (F.col("row") == F.col("passage.origin")) & (side["begin"] == F.col("passage.begin"))
-
-    there = near.filter(F.exists("sides", is_first)).select(
-        "passage", F.filter("sides", is_first)[0].alias("there")).dropDuplicates(["passage"])
-    later = near.select("row", "passage", F.filter("sides", lambda side: ~is_first(side)).alias("sides"))
-    matches = stored(extended_matches(later.filter(F.size("sides") > 0).join(there, "passage").select(
-        "row", "passage", "sides", "there")), "extended-matches")
-    found = matches.filter(F.col("end") - F.col("begin") >= least_words).select("row", "source", "begin", "end")
+    there = near.filter("row = passage.origin").select("passage", F.filter(
+        "sides", lambda side: F.array_contains(side["places"], F.col("passage.begin")))[0].alias("there"))
+    later = near.filter("row <> passage.origin or size(sides) > 1 or size(sides[0].places) > 1")
+    matches = stored(extended_matches(later.join(there, "passage").select("row", "passage", "sides", "there"),
+                                      least_words, shingle), "extended-matches")
+    found = matches.filter(F.col("end") - F.col("begin") >= least_words).select("row", "source", "begin", F.col("upto").alias("end"))
     return found.unionByName(escaped_passages(docs, matches, least_words, shingle))
 
 

@@ -88,6 +88,22 @@ def test_passages_across_edits_are_compared_only_if_copies_share_the_edit(spark,
     assert got[2]["removed"] == 600 and set(got[2]["sources"]) == {0, 1}
 
 
+def test_a_phrase_repeated_over_and_over_makes_few_matches(spark, monkeypatch):
+    """Made-up documents that repeat two words, some four times as often."""
+    tables, stored = {}, passage_dedup.stored
+    monkeypatch.setattr(passage_dedup, "stored", lambda df, name: tables.setdefault(name, stored(df, name)))
+    matches = []
+    for times in (100, 400):
+        tables.clear()
+        rows = [(i, f"{prose(30, 300 + i)} {'over again ' * times}{prose(30, 400 + i)}") for i in range(3)]
+        got = {r["id"]: r for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        # The first document keeps the phrase once, the others not at all.
+        assert {i: r["removed"] for i, r in got.items()} == {0: 2 * times - 2, 1: 2 * times, 2: 2 * times}
+        assert all(r["sources"] == [0] for r in got.values())
+        matches.append(tables["extended-matches"].count())
+    assert matches[0] == matches[1] > 0
+
+
 def test_pipeline_over_odd_rows(spark, tmp_path):
     passage = prose(40, 70)
     good = [prose(80, 200 + i) for i in range(150)]
